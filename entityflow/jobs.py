@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entityflow.operators import analytics
+from entityflow.operators import analytics, quality, sync
+from entityflow.plans import changes as plans_changes
+from entityflow.plans import refresh, report
+from entityflow.plans.snapshots import SnapshotStore
+from entityflow.session import run_folder
 from entityflow.sources import tables
 
 
@@ -99,3 +103,121 @@ def dominant_count_per_tag(spark: SparkSession, folder: str) -> DataFrame:
 def approx_total_quantiles_per_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of entity totals per single tag."""
     return analytics.approx_total_quantiles_per_tag(*_stored(spark, folder))
+
+
+# ---------------------------------------------------------------- feed and sync
+
+
+def _latest_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.latest_records(tables.read_records(spark, folder))
+
+
+def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest whole feed record of every entity id."""
+    return _latest_feed(spark, folder)
+
+
+def unpivot_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed record's attribute map as long rows."""
+    return sync.unpivot_attributes(tables.read_records(spark, folder))
+
+
+def upsert_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The entity table after replacing fed entities' rows."""
+    return sync.upsert_entities(tables.read_entities(spark, folder), _latest_feed(spark, folder))
+
+
+def upsert_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The attribute table after inserting or replacing fed values."""
+    return sync.upsert_attributes(tables.read_attributes(spark, folder), _latest_feed(spark, folder))
+
+
+def stale_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored attribute keys that fed entities no longer carry."""
+    return sync.stale_attributes(tables.read_attributes(spark, folder), _latest_feed(spark, folder))
+
+
+def delete_stale_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The attribute table without the stale keys."""
+    return sync.delete_stale_attributes(tables.read_attributes(spark, folder), _latest_feed(spark, folder))
+
+
+def sync_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The attribute table after the scoped sync of the feed."""
+    return sync.sync_attributes(tables.read_attributes(spark, folder), _latest_feed(spark, folder))
+
+
+def entity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Added, changed or unchanged, for every fed entity."""
+    e, a = _stored(spark, folder)
+    return sync.entity_changes(e, a, _latest_feed(spark, folder))
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and id range of one incremental sync of the feed."""
+    return sync.load_summary(tables.read_attributes(spark, folder), _latest_feed(spark, folder))
+
+
+def sync_feed_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the incrementally synced tables and describe them per id."""
+    work = run_folder(spark, "sync_feed_incremental")
+    store = SnapshotStore(spark, f"{work}/tables")
+    refresh.incremental_sync(spark, store, _latest_feed(spark, folder), seed=_stored(spark, folder), work=work)
+    return sync.table_state(*store.read())
+
+
+def full_refresh_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish tables holding only the feed's latest records and describe them per id."""
+    work = run_folder(spark, "full_refresh_from_feed")
+    store = SnapshotStore(spark, f"{work}/tables")
+    refresh.full_refresh(spark, store, _latest_feed(spark, folder), work=work)
+    return sync.table_state(*store.read())
+
+
+def analytics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the six report queries on the stored tables."""
+    summary, _ = report.run_report(spark, *_stored(spark, folder))
+    return summary
+
+
+def analytics_after_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the six report queries on the incrementally synced tables."""
+    work = run_folder(spark, "analytics_after_sync")
+    store = SnapshotStore(spark, f"{work}/tables")
+    refresh.incremental_sync(spark, store, _latest_feed(spark, folder), seed=_stored(spark, folder), work=work)
+    summary, _ = report.run_report(spark, *store.read())
+    return summary
+
+
+def dominant_changes_after_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities whose dominance label the incremental sync changes."""
+    e, a = _stored(spark, folder)
+    return plans_changes.dominant_changes(e, a, _latest_feed(spark, folder))
+
+
+# ---------------------------------------------------------------- table quality
+
+
+def key_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored entity id paired with every known attribute name."""
+    return quality.key_grid(*_stored(spark, folder))
+
+
+def orphan_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute rows without an entity row."""
+    return quality.orphan_attributes(*_stored(spark, folder))
+
+
+def entities_without_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity rows without any attribute row."""
+    return quality.entities_without_attributes(*_stored(spark, folder))
+
+
+def missing_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected attributes each entity lacks."""
+    return quality.missing_attributes(*_stored(spark, folder))
+
+
+def validate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation counts of the six storage checks."""
+    return quality.validate_stored_tables(*_stored(spark, folder))
