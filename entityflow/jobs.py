@@ -9,10 +9,11 @@ tables or land intermediate stages write under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from entityflow.operators import analytics, quality, sync
+from entityflow.operators import analytics, crawl, quality, sync
 from entityflow.plans import changes as plans_changes
-from entityflow.plans import refresh, report
+from entityflow.plans import ingest, refresh, report
 from entityflow.plans.snapshots import SnapshotStore
 from entityflow.session import run_folder
 from entityflow.sources import tables
@@ -221,3 +222,117 @@ def missing_attributes(spark: SparkSession, folder: str) -> DataFrame:
 def validate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Violation counts of the six storage checks."""
     return quality.validate_stored_tables(*_stored(spark, folder))
+
+
+# ---------------------------------------------------------------- crawl
+
+
+def _fetch_log(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_fetch_log(spark, folder)
+
+
+def latest_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The current response of every fetched url and whether it is a usable document."""
+    return crawl.latest_responses(crawl.current_responses(_fetch_log(spark, folder)))
+
+
+def fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Urls without a document per stage and reason; the failed responses are landed as rejects."""
+    work = run_folder(spark, "fetch_failures")
+    responses = ingest.land_responses(_fetch_log(spark, folder), work)
+    rejects = refresh.land(crawl.failed_responses(responses), f"{work}/rejects")
+    return rejects.groupBy("stage", "reason").agg(F.count(F.lit(1)).alias("url_count"))
+
+
+def list_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow-listed groups named by the catalogue indexes."""
+    log = _fetch_log(spark, folder)
+    return crawl.list_groups(log, crawl.current_responses(log))
+
+
+def expand_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Member links of every allowed group."""
+    log = _fetch_log(spark, folder)
+    responses = ingest.land_responses(log, run_folder(spark, "expand_members"))
+    return crawl.expand_members(crawl.list_groups(log, responses), responses)
+
+
+def resolve_default_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail link of the first default variant of every member link."""
+    log = _fetch_log(spark, folder)
+    work = run_folder(spark, "resolve_default_variants")
+    responses = ingest.land_responses(log, work)
+    members = refresh.land(crawl.expand_members(crawl.list_groups(log, responses), responses), f"{work}/members")
+    return crawl.resolve_default_variants(members, responses)
+
+
+def _normalised_details(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    work = run_folder(spark, job)
+    responses = ingest.land_responses(_fetch_log(spark, folder), work)
+    normalised = refresh.land(crawl.normalise_documents(crawl.detail_documents(responses)), f"{work}/details")
+    refresh.land(crawl.rejected(normalised), f"{work}/rejects")
+    return normalised
+
+
+def normalize_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated records of every fetched detail document."""
+    return crawl.accepted(_normalised_details(spark, folder, "normalize_details"))
+
+
+def rejected_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail documents that fail validation, with the first failed rule."""
+    return crawl.rejected(_normalised_details(spark, folder, "rejected_details"))
+
+
+def _crawl(spark: SparkSession, folder: str, job: str, allowed=crawl.DEFAULT_GROUPS) -> ingest.CrawlStages:
+    return ingest.run_crawl(_fetch_log(spark, folder), run_folder(spark, job), allowed)
+
+
+def crawl_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records reached by crawling the allowed groups."""
+    return _crawl(spark, folder, "crawl_records").records.select(*crawl.RECORD_COLUMNS)
+
+
+def crawl_records_all_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Records reached by crawling every group of every index."""
+    return _crawl(spark, folder, "crawl_records_all_groups", allowed=None).records.select(*crawl.RECORD_COLUMNS)
+
+
+def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, documents and records per crawl level."""
+    return ingest.coverage(_crawl(spark, folder, "crawl_coverage"))
+
+
+def repeated_crawl_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids a crawl reaches more than once."""
+    return crawl.repeated_ids(_crawl(spark, folder, "repeated_crawl_ids").records)
+
+
+def group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every group named by any index with its member count."""
+    log = _fetch_log(spark, folder)
+    responses = ingest.land_responses(log, run_folder(spark, "group_sizes"))
+    return crawl.group_sizes(log, responses)
+
+
+def _ingest(spark: SparkSession, folder: str, job: str, mode: str) -> SnapshotStore:
+    work = run_folder(spark, job)
+    store = SnapshotStore(spark, f"{work}/tables")
+    seed = _stored(spark, folder) if mode == "incremental" else None
+    ingest.ingest(spark, _fetch_log(spark, folder), store, work, mode=mode, seed=seed)
+    return store
+
+
+def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl, sync incrementally into the stored tables, describe the result per id."""
+    return sync.table_state(*_ingest(spark, folder, "ingest_incremental", "incremental").read())
+
+
+def ingest_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl, replace both tables, describe the result per id."""
+    return sync.table_state(*_ingest(spark, folder, "ingest_full_refresh", "full").read())
+
+
+def ingest_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Load summary of one incremental crawl ingest."""
+    return _ingest(spark, folder, "ingest_load_summary", "incremental").read_summary()
