@@ -247,14 +247,14 @@ def fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
 def list_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Allow-listed groups named by the catalogue indexes."""
     log = _fetch_log(spark, folder)
-    return crawl.list_groups(log, crawl.current_responses(log))
+    return crawl.list_groups(crawl.current_responses(log))
 
 
 def expand_members(spark: SparkSession, folder: str) -> DataFrame:
     """Member links of every allowed group."""
     log = _fetch_log(spark, folder)
     responses = ingest.land_responses(log, run_folder(spark, "expand_members"))
-    return crawl.expand_members(crawl.list_groups(log, responses), responses)
+    return crawl.expand_members(crawl.list_groups(responses), responses)
 
 
 def resolve_default_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +262,7 @@ def resolve_default_variants(spark: SparkSession, folder: str) -> DataFrame:
     log = _fetch_log(spark, folder)
     work = run_folder(spark, "resolve_default_variants")
     responses = ingest.land_responses(log, work)
-    members = refresh.land(crawl.expand_members(crawl.list_groups(log, responses), responses), f"{work}/members")
+    members = refresh.land(crawl.expand_members(crawl.list_groups(responses), responses), f"{work}/members")
     return crawl.resolve_default_variants(members, responses)
 
 
@@ -312,7 +312,7 @@ def group_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Every group named by any index with its member count."""
     log = _fetch_log(spark, folder)
     responses = ingest.land_responses(log, run_folder(spark, "group_sizes"))
-    return crawl.group_sizes(log, responses)
+    return crawl.group_sizes(responses)
 
 
 def _ingest(spark: SparkSession, folder: str, job: str, mode: str) -> SnapshotStore:

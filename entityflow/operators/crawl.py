@@ -44,16 +44,28 @@ def current_responses(fetch_log: DataFrame) -> DataFrame:
     is partially aggregated, so a url fetched millions of times still sends
     one candidate per task through the shuffle.
     """
-    latest = fetch_log.groupBy("url").agg(
+    latest = fetch_log.groupBy("url").agg(*response_aggregates())
+    return finish_responses(latest)
+
+
+def response_aggregates() -> list[F.Column]:
+    """Per-url aggregates: the latest response, and whether any fetch was an index fetch."""
+    return [
         F.max_by(
             F.struct("stage", "status", "fetch_id", "fetched_at", "body", "error"),
             F.struct("fetched_at", "fetch_id"),
-        ).alias("r")
-    )
+        ).alias("r"),
+        F.bool_or(F.col("stage") == "index").alias("listed_as_index"),
+    ]
+
+
+def finish_responses(latest: DataFrame) -> DataFrame:
+    """Flatten the per-url aggregates and parse the body of a 2xx response."""
     ok = F.col("r.status").between(200, 299)
     doc = F.when(ok, parse_document(F.col("r.body")))
     return latest.select(
         "url",
+        "listed_as_index",
         F.col("r.stage").alias("stage"),
         F.col("r.status").alias("status"),
         F.col("r.fetch_id").alias("fetch_id"),
@@ -101,14 +113,14 @@ def documents_for(responses: DataFrame, urls: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- link stages
 
 
-def index_urls(fetch_log: DataFrame) -> DataFrame:
-    """Distinct urls fetched as catalogue indexes."""
-    return fetch_log.where(F.col("stage") == "index").select("url").distinct()
+def index_urls(responses: DataFrame) -> DataFrame:
+    """Distinct urls that were fetched as catalogue indexes."""
+    return responses.where("listed_as_index").select("url")
 
 
-def list_groups(fetch_log: DataFrame, responses: DataFrame, allowed: Sequence[str] | None = DEFAULT_GROUPS) -> DataFrame:
+def list_groups(responses: DataFrame, allowed: Sequence[str] | None = DEFAULT_GROUPS) -> DataFrame:
     """``index_url, position, name, group_url`` per allowed ``results`` entry of each index."""
-    docs = documents_for(responses, index_urls(fetch_log))
+    docs = responses.where(F.col("listed_as_index") & F.col("has_document")).select("url", "doc")
     entries = docs.select(
         F.col("url").alias("index_url"), F.posexplode(array_at(F.col("doc"), "$.results")).alias("position", "e")
     )
@@ -221,9 +233,9 @@ def repeated_ids(records: DataFrame) -> DataFrame:
     )
 
 
-def group_sizes(fetch_log: DataFrame, responses: DataFrame) -> DataFrame:
+def group_sizes(responses: DataFrame) -> DataFrame:
     """Every group named by any index with its member count (null when unusable)."""
-    rows = list_groups(fetch_log, responses, allowed=None).where(F.col("group_url").isNotNull())
+    rows = list_groups(responses, allowed=None).where(F.col("group_url").isNotNull())
     firsts = rows.groupBy("index_url", "group_url").agg(F.min_by("name", "position").alias("name"))
     members = group_members(responses, firsts.select(F.col("group_url").alias("url")))
     counts = members.select(

@@ -44,9 +44,15 @@ def run_crawl(
     fetch_log: DataFrame, work: str, allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS
 ) -> CrawlStages:
     """Crawl index -> groups -> members -> default variants -> details, landing each stage."""
-    responses = land_responses(fetch_log, work)
-    indexes = land(crawl.index_urls(fetch_log), f"{work}/indexes")
-    groups = land(crawl.list_groups(fetch_log, responses, allowed), f"{work}/groups")
+    return crawl_responses(land_responses(fetch_log, work), work, allowed)
+
+
+def crawl_responses(
+    responses: DataFrame, work: str, allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS
+) -> CrawlStages:
+    """The crawl over an already landed current-responses table."""
+    indexes = crawl.index_urls(responses)
+    groups = land(crawl.list_groups(responses, allowed), f"{work}/groups")
     members = land(crawl.expand_members(groups, responses), f"{work}/members")
     resolved = land(crawl.resolve_default_variants(members, responses), f"{work}/variants")
     docs = crawl.documents_for(responses, resolved.select(F.col("detail_url").alias("url")))
