@@ -17,6 +17,7 @@ from entityflow.plans import ingest, refresh, report
 from entityflow.plans.snapshots import SnapshotStore
 from entityflow.session import run_folder
 from entityflow.sources import tables
+from entityflow.streaming import feed, fetches
 
 
 def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -336,3 +337,45 @@ def ingest_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Load summary of one incremental crawl ingest."""
     return _ingest(spark, folder, "ingest_load_summary", "incremental").read_summary()
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_dedup_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fetch landed once from the response stream."""
+    work = run_folder(spark, "stream_dedup_fetches")
+    return fetches.dedup_fetches(spark, folder, f"{work}/fetches", f"{work}/checkpoint")
+
+
+def stream_fetch_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct fetches per hour, stage and status from the response stream."""
+    work = run_folder(spark, "stream_fetch_status_hourly")
+    return fetches.fetch_status_hourly(spark, folder, f"{work}/counts", f"{work}/checkpoint")
+
+
+def stream_crawl_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl records kept current from the response stream."""
+    work = run_folder(spark, "stream_crawl_records")
+    return fetches.crawl_stream(spark, folder, f"{work}/crawl", f"{work}/checkpoint")
+
+
+def stream_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities per tag over the latest records of the feed stream."""
+    work = run_folder(spark, "stream_tag_counts")
+    current = feed.latest_changelog(spark, folder, f"{work}/changelog", f"{work}/checkpoint")
+    return feed.tag_counts(current)
+
+
+def stream_dominant_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Current dominance label of every fed id from the feed stream."""
+    work = run_folder(spark, "stream_dominant_labels")
+    current = feed.latest_changelog(spark, folder, f"{work}/changelog", f"{work}/checkpoint")
+    return feed.dominant_labels(current)
+
+
+def stream_sync_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored tables after applying the feed stream batch by batch."""
+    work = run_folder(spark, "stream_sync_feed")
+    store = SnapshotStore(spark, f"{work}/tables")
+    return feed.sync_stream(spark, folder, store, f"{work}/checkpoint", seed=_stored(spark, folder))

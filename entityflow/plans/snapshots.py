@@ -37,24 +37,46 @@ COMMITS = T.StructType(
 )
 
 
+class CommitLog:
+    """An append-only Parquet log of committed version numbers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def latest(self) -> int | None:
+        """The newest committed number, or None before the first commit."""
+        try:
+            commits = self.spark.read.schema(COMMITS).parquet(self.path)
+            row = commits.agg(F.max("snapshot").alias("m")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row["m"]
+
+    def committed(self, number: int) -> bool:
+        latest = self.latest()
+        return latest is not None and latest >= number
+
+    def commit(self, number: int, note: str = "") -> None:
+        row = self.spark.createDataFrame([(number, note)], "snapshot bigint, note string")
+        row = row.select("snapshot", F.current_timestamp().alias("committed_at"), "note")
+        row.coalesce(1).write.mode("append").parquet(self.path)
+
+
 class SnapshotStore:
     """Entity and attribute tables published atomically under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commits = CommitLog(spark, f"{self.root}/commits")
 
     def _folder(self, snapshot: int) -> str:
         return f"{self.root}/snapshots/{snapshot}"
 
     def latest(self) -> int | None:
         """The newest committed snapshot number, or None before the first commit."""
-        try:
-            commits = self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits")
-            row = commits.agg(F.max("snapshot").alias("m")).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row["m"]
+        return self.commits.latest()
 
     def read(self, snapshot: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Both tables of ``snapshot`` (default: the newest committed one)."""
@@ -109,13 +131,9 @@ class SnapshotStore:
         attributes.select("entity_id", "attr", "value").write.mode("overwrite").parquet(f"{folder}/attributes")
         if summary is not None:
             summary.write.mode("overwrite").parquet(f"{folder}/summary")
-        commit = self.spark.createDataFrame(
-            [(snapshot, note)], "snapshot bigint, note string"
-        ).select("snapshot", F.current_timestamp().alias("committed_at"), "note")
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        self.commits.commit(snapshot, note)
         log.info("published snapshot %s under %s", snapshot, self.root)
         return snapshot
 
     def committed(self, snapshot: int) -> bool:
-        latest = self.latest()
-        return latest is not None and latest >= snapshot
+        return self.commits.committed(snapshot)
