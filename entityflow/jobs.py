@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityflow.operators import analytics, crawl, quality, sync
+from entityflow.operators import analytics, crawl, predict, quality, sync
 from entityflow.plans import changes as plans_changes
 from entityflow.plans import ingest, refresh, report
 from entityflow.plans.snapshots import SnapshotStore
@@ -379,3 +379,11 @@ def stream_sync_feed(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "stream_sync_feed")
     store = SnapshotStore(spark, f"{work}/tables")
     return feed.sync_stream(spark, folder, store, f"{work}/checkpoint", seed=_stored(spark, folder))
+
+
+# ---------------------------------------------------------------- prediction
+
+
+def predict_primary_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """First-tag predictions for every entity with attributes, with the held-out split marked."""
+    return predict.train_and_score(*_stored(spark, folder)).scored
