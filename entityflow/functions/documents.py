@@ -100,7 +100,7 @@ def attribute_map(doc: Column) -> Column:
     )
     last = F.filter(
         entries,
-        lambda x: x["k"].isNotNull() & ~F.exists(entries, lambda y: (y["k"] == x["k"]) & (y["i"] > x["i"])),
+        lambda x: x["k"].isNotNull() & ~F.exists(entries, lambda y: y["k"].eqNullSafe(x["k"]) & (y["i"] > x["i"])),
     )
     valued = F.filter(last, lambda x: x["v"].isNotNull())
     return F.map_from_entries(F.transform(valued, lambda x: F.struct(x["k"], x["v"])))
