@@ -4,15 +4,16 @@
 * :func:`fetch_status_hourly` counts distinct fetches per hour, stage, status.
 * :func:`crawl_stream` keeps the crawl's records current as responses land.
 
-Event time and lateness: responses land in order of ``landed_at`` but a
-fetch may land up to days after ``fetched_at``. De-duplication therefore
-watermarks on the landing time (copies of a fetch are identical rows and
-land together), while the hourly counts watermark on ``fetched_at`` with a
-73-hour allowance so that late landings still count.
+Event time and lateness: a fetch may land up to days after ``fetched_at``.
+De-duplication keeps every first copy whatever its delay, checking earlier
+copies in the sink by landing date. The hourly counts watermark on
+``fetched_at`` with a 73-hour allowance, so late landings within it count
+while the de-duplication state stays bounded.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,18 +25,54 @@ from entityflow.plans.snapshots import CommitLog
 from entityflow.sources.tables import FETCH_LOG
 from entityflow.streaming.common import batch_keyed_writer, read_batches, run_available, stream_table
 
-# How far landing may run out of order before a copy is no longer recognised.
-LANDING_DISORDER = "1 hour"
 # How far behind the newest fetch time a landed row may be and still count.
 FETCH_LATENESS = "73 hours"
 
 
-def dedup_fetches(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
-    """Land one row per ``fetch_id`` into the Parquet table ``out``; returns that table."""
-    stream = stream_table(spark, folder, FETCH_LOG, schemas.FETCH_LOG)
-    unique = stream.withWatermark("landed_at", LANDING_DISORDER).dropDuplicatesWithinWatermark(["fetch_id"])
-    run_available(unique.writeStream.format("parquet").option("path", out), checkpoint)
-    return spark.read.schema(schemas.FETCH_LOG).parquet(out)
+def dedup_fetches(
+    spark: SparkSession, folder: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Land one row per ``fetch_id`` into the Parquet table ``out``; returns that table.
+
+    No watermark is involved, so a row is kept however late it lands. Copies
+    of a fetch are identical rows, so they share ``landed_at``: each batch is
+    de-duplicated within itself and then anti-joined only against the sink
+    partitions of the landing dates it contains, which keeps the check
+    proportional to the batch rather than to the whole table. The sink is
+    partitioned by landing date and batch id; a replayed batch replaces its
+    own partitions and ignores them when checking for earlier copies.
+    """
+    stream = stream_table(spark, folder, FETCH_LOG, schemas.FETCH_LOG, max_files_per_trigger)
+    stored = T.StructType(
+        list(schemas.FETCH_LOG.fields)
+        + [T.StructField("landed_date", T.DateType()), T.StructField("batch_id", T.LongType())]
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["fetch_id"]).withColumn("landed_date", F.to_date("landed_at"))
+        dates = [r["landed_date"] for r in rows.select("landed_date").distinct().collect()]
+        try:
+            earlier = (
+                spark.read.schema(stored).parquet(out)
+                .where(F.col("landed_date").isin(dates) & (F.col("batch_id") < batch_id))
+                .select("fetch_id")
+            )
+            rows = rows.join(earlier, "fetch_id", "left_anti")
+        except AnalysisException:
+            pass
+        (
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("landed_date", "batch_id")
+            .parquet(out)
+        )
+
+    run_available(stream.writeStream.foreachBatch(apply), checkpoint)
+    try:
+        return spark.read.schema(stored).parquet(out).select(*schemas.FETCH_LOG.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.FETCH_LOG)
 
 
 HOURLY = T.StructType(
@@ -54,7 +91,9 @@ def _hourly_counts(batch: DataFrame) -> DataFrame:
     )
 
 
-def fetch_status_hourly(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
+def fetch_status_hourly(
+    spark: SparkSession, folder: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Distinct fetches per hour of fetch time, stage and status.
 
     Each micro-batch of first-seen fetches is pre-aggregated to one row per
@@ -62,14 +101,16 @@ def fetch_status_hourly(spark: SparkSession, folder: str, out: str, checkpoint:
     those partial counts, so the stored data stays one small row per key
     and batch however many fetches arrive.
     """
-    stream = stream_table(spark, folder, FETCH_LOG, schemas.FETCH_LOG)
+    stream = stream_table(spark, folder, FETCH_LOG, schemas.FETCH_LOG, max_files_per_trigger)
     first_seen = stream.withWatermark("fetched_at", FETCH_LATENESS).dropDuplicatesWithinWatermark(["fetch_id"])
     run_available(first_seen.writeStream.foreachBatch(batch_keyed_writer(out, _hourly_counts)), checkpoint)
     parts = read_batches(spark, out, HOURLY)
     return parts.groupBy("hour", "stage", "status").agg(F.sum("fetches").cast("bigint").alias("fetches"))
 
 
-def crawl_stream(spark: SparkSession, folder: str, root: str, checkpoint: str) -> DataFrame:
+def crawl_stream(
+    spark: SparkSession, folder: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Crawl records kept current while responses land; returns the newest records.
 
     A streaming aggregation keeps the latest response of every url in its
@@ -80,7 +121,7 @@ def crawl_stream(spark: SparkSession, folder: str, root: str, checkpoint: str) -
     newest committed one.
     """
     versions = CommitLog(spark, f"{root}/commits")
-    stream = stream_table(spark, folder, FETCH_LOG, schemas.FETCH_LOG)
+    stream = stream_table(spark, folder, FETCH_LOG, schemas.FETCH_LOG, max_files_per_trigger)
     latest = stream.groupBy("url").agg(*crawl.response_aggregates())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
