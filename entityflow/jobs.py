@@ -111,7 +111,8 @@ def approx_total_quantiles_per_tag(spark: SparkSession, folder: str) -> DataFram
 
 
 def _latest_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return sync.latest_records(tables.read_records(spark, folder))
+    """The feed reduced to one record per id, checkpointed: most sync steps read it twice."""
+    return sync.latest_records(tables.read_records(spark, folder)).checkpoint()
 
 
 def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ Plan shape, chosen for large inputs:
   joined back, so no single task has to sort every member of a hot group.
 * "Keep every row equal to the maximum" joins against a one-row aggregate that
   is broadcast; its size is fixed at one row.
+* Where one intermediate feeds two branches of a plan, it is checkpointed to
+  the shared checkpoint folder, so the attribute table is aggregated once.
 """
 
 from __future__ import annotations
@@ -107,7 +109,10 @@ def keep_max(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` equals its maximum, ties kept; no rows if all are null.
 
     The maximum is a one-row aggregate, so broadcasting it is always safe.
+    ``df`` is checkpointed first: both the maximum and the filter read it, and
+    without the checkpoint each would recompute it from the base tables.
     """
+    df = df.checkpoint()
     best = df.agg(F.max(column).alias(column))
     return df.join(F.broadcast(best), on=column, how="left_semi")
 
@@ -124,7 +129,9 @@ def rank_desc(rows: DataFrame, group_col: str, score_col: str, rank_col: str) ->
     runs over the pre-aggregated ``(group, score)`` counts, not over the rows,
     which keeps a hot group from landing whole in one task; the join back is a
     plain equi-join that adaptive execution can split when one key is skewed.
+    ``rows`` is checkpointed because both the counts and the join read it.
     """
+    rows = rows.checkpoint()
     counts = rows.groupBy(group_col, score_col).agg(F.count(F.lit(1)).alias("_n"))
     before = (
         Window.partitionBy(group_col)

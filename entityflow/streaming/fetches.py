@@ -38,9 +38,10 @@ def dedup_fetches(
     of a fetch are identical rows, so they share ``landed_at``: each batch is
     de-duplicated within itself and then anti-joined only against the sink
     partitions of the landing dates it contains, which keeps the check
-    proportional to the batch rather than to the whole table. The sink is
-    partitioned by landing date and batch id; a replayed batch replaces its
-    own partitions and ignores them when checking for earlier copies.
+    proportional to the batch rather than to the whole table: rows are sorted
+    by landing date within each file, so Parquet row-group statistics skip
+    the other dates. The sink is partitioned by batch id; a replayed batch
+    replaces its own partition and ignores it when checking for copies.
     """
     stream = stream_table(spark, folder, FETCH_LOG, schemas.FETCH_LOG, max_files_per_trigger)
     stored = T.StructType(
@@ -62,9 +63,10 @@ def dedup_fetches(
             pass
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .sortWithinPartitions("landed_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("landed_date", "batch_id")
+            .partitionBy("batch_id")
             .parquet(out)
         )
 
