@@ -98,7 +98,11 @@ def label_dominant(
     labels: tuple[str, str] = (DOMINANT_LABEL, OTHER_LABEL),
 ) -> DataFrame:
     """Label each participating entity dominant when a focus attribute holds its top value."""
-    p = participants(entities, attributes, focus)
+    return label_dominant_of(participants(entities, attributes, focus), labels)
+
+
+def label_dominant_of(p: DataFrame, labels: tuple[str, str] = (DOMINANT_LABEL, OTHER_LABEL)) -> DataFrame:
+    """:func:`label_dominant` over a :func:`participants` table."""
     return p.select("entity_id", "name", "tags", label_column(F.col("is_dominant"), labels).alias("label"))
 
 
@@ -196,21 +200,24 @@ def split_tags(entities: DataFrame) -> DataFrame:
 
 def rank_by_tags(entities: DataFrame, attributes: DataFrame) -> DataFrame:
     """Rank entities by attribute total within each exact tags string."""
-    p = participants(entities, attributes).select("entity_id", "name", "tags", "total")
-    ranked = rank_desc(p, "tags", "total", "rank_in_tags")
-    return ranked.orderBy(F.asc_nulls_first("tags"), "rank_in_tags", "entity_id")
+    return rank_by_tags_of(participants(entities, attributes))
 
 
-def _tag_rows(entities: DataFrame, attributes: DataFrame) -> DataFrame:
-    p = participants(entities, attributes)
-    return p.select("entity_id", "name", F.explode(tag_tokens("tags")).alias("tag"), "total")
+def rank_by_tags_of(p: DataFrame) -> DataFrame:
+    """:func:`rank_by_tags` over a :func:`participants` table."""
+    ranked = rank_desc(p.select("entity_id", "name", "tags", "total"), "tags", "total", "rank_in_tags")
+    return ranked.orderBy(F.asc_nulls_first("tags"), "rank_in_tags", "entity_id")
 
 
 def rank_by_tag(entities: DataFrame, attributes: DataFrame) -> DataFrame:
     """Rank entities by total within each single tag; a repeated token competes twice."""
-    return rank_desc(_tag_rows(entities, attributes), "tag", "total", "rank_in_tag").select(
-        "entity_id", "name", "tag", "total", "rank_in_tag"
-    )
+    return rank_by_tag_of(participants(entities, attributes))
+
+
+def rank_by_tag_of(p: DataFrame) -> DataFrame:
+    """:func:`rank_by_tag` over a :func:`participants` table."""
+    rows = p.select("entity_id", "name", F.explode(tag_tokens("tags")).alias("tag"), "total")
+    return rank_desc(rows, "tag", "total", "rank_in_tag").select("entity_id", "name", "tag", "total", "rank_in_tag")
 
 
 def top_k_per_tag(entities: DataFrame, attributes: DataFrame, k: int = 3) -> DataFrame:
@@ -226,7 +233,12 @@ def top_dominant_groups(
     entities: DataFrame, attributes: DataFrame, focus: Sequence[str] = FOCUS_ATTRIBUTES
 ) -> DataFrame:
     """Exact tags strings holding the most dominant entities, ties kept."""
-    dominant = participants(entities, attributes, focus).where("is_dominant")
+    return top_dominant_groups_of(participants(entities, attributes, focus))
+
+
+def top_dominant_groups_of(p: DataFrame) -> DataFrame:
+    """:func:`top_dominant_groups` over a :func:`participants` table."""
+    dominant = p.where("is_dominant")
     counts = dominant.groupBy("tags").agg(F.count(F.lit(1)).alias("dominant_count"))
     return keep_max(counts, "dominant_count").select("tags", "dominant_count")
 

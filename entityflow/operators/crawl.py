@@ -29,7 +29,7 @@ from entityflow.functions.documents import (
     typed,
 )
 
-# The group names a default crawl follows; the reference loads only the first group.
+# The group names a default crawl follows: only the first group is loaded.
 DEFAULT_GROUPS = ("group-i",)
 
 
@@ -105,7 +105,7 @@ def documents_for(responses: DataFrame, urls: DataFrame) -> DataFrame:
     """``url, doc, fetch_id, fetched_at`` of the given urls that give a document."""
     return (
         responses.where("has_document")
-        .join(urls.select("url").distinct(), "url", "left_semi")
+        .join(urls.select("url"), "url", "left_semi")
         .select("url", "doc", "fetch_id", "fetched_at")
     )
 
@@ -245,26 +245,49 @@ def group_sizes(responses: DataFrame) -> DataFrame:
     return firsts.join(counts, "group_url", "left").select("index_url", "name", "group_url", "member_count")
 
 
-def link_failures(level: str, links: DataFrame, url_col: str, responses: DataFrame) -> DataFrame:
-    """Links of one crawl level whose url gives no document: the fetch rejects of a crawl."""
+def level_links(levels: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``level, url`` rows of every crawl level, repeats kept."""
+    parts = [links.select(F.lit(level).alias("level"), F.col(col).alias("url")) for level, (links, col) in levels.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def link_failures(links: DataFrame, responses: DataFrame) -> DataFrame:
+    """Links (``level, url``) whose url gives no document: the fetch rejects of a crawl.
+
+    One join of all levels' links against the responses table.
+    """
     r = responses.select("url", "stage", "status", "error", "has_document")
-    j = links.select(F.col(url_col).alias("url")).join(r, "url", "left")
+    j = links.join(r, "url", "left")
     reason = F.when(F.col("has_document").isNull(), "not_fetched").otherwise(failure_reason())
     return j.where(~F.coalesce(F.col("has_document"), F.lit(False))).select(
-        F.lit(level).alias("level"), "url", "stage", "status", "error", reason.alias("reason")
+        "level", "url", "stage", "status", "error", reason.alias("reason")
     )
 
 
-def coverage_row(level: str, links: DataFrame, url_col: str, responses: DataFrame, records: DataFrame | None) -> DataFrame:
+def coverage(
+    links: DataFrame, responses: DataFrame, records: DataFrame, levels: Sequence[str], record_level: str = "detail"
+) -> DataFrame:
+    """One row per level: links, links that give a document, and (at ``record_level``) records.
+
+    Levels come from a fixed literal list, so a level without links still
+    reports zeros; the per-level counts and the record count are one-row-per-
+    level aggregates, so the final joins are against tiny inputs.
+    """
+    spark = links.sparkSession
     r = responses.select("url", "has_document")
-    j = links.select(F.col(url_col).alias("url")).join(r, "url", "left")
-    counts = j.agg(
-        F.count(F.lit(1)).alias("links"), F.count_if(F.coalesce(F.col("has_document"), F.lit(False))).alias("documents")
+    per_level = links.join(r, "url", "left").groupBy("level").agg(
+        F.count(F.lit(1)).alias("_links"),
+        F.count_if(F.coalesce(F.col("has_document"), F.lit(False))).alias("_documents"),
     )
-    if records is None:
-        return counts.select(F.lit(level).alias("level"), "links", "documents", F.lit(None).cast("bigint").alias("records"))
-    n = records.agg(F.count(F.lit(1)).alias("records"))
-    # Two one-row aggregates side by side: a join on a constant key, one row each.
-    return counts.withColumn("_k", F.lit(1)).join(n.withColumn("_k", F.lit(1)), "_k").select(
-        F.lit(level).alias("level"), "links", "documents", "records"
+    n = records.agg(F.count(F.lit(1)).alias("_records")).select(F.lit(record_level).alias("level"), "_records")
+    all_levels = spark.createDataFrame([(lv,) for lv in levels], "level string")
+    joined = all_levels.join(per_level, "level", "left").join(n, "level", "left")
+    return joined.select(
+        "level",
+        F.coalesce("_links", F.lit(0)).cast("bigint").alias("links"),
+        F.coalesce("_documents", F.lit(0)).cast("bigint").alias("documents"),
+        F.when(F.col("level") == record_level, F.coalesce("_records", F.lit(0))).cast("bigint").alias("records"),
     )

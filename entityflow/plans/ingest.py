@@ -58,12 +58,7 @@ def crawl_responses(
     docs = crawl.documents_for(responses, resolved.select(F.col("detail_url").alias("url")))
     normalised = land(crawl.normalise_documents(docs), f"{work}/details")
     records = land(crawl.crawl_records(resolved, normalised), f"{work}/records")
-    failures = (
-        crawl.link_failures("index", indexes, "url", responses)
-        .unionByName(crawl.link_failures("group", groups.where(F.col("group_url").isNotNull()), "group_url", responses))
-        .unionByName(crawl.link_failures("member", members, "member_url", responses))
-        .unionByName(crawl.link_failures("detail", resolved, "detail_url", responses))
-    )
+    failures = crawl.link_failures(_levels(indexes, groups, members, resolved), responses)
     fetch_rejects = land(failures, f"{work}/rejects/fetch")
     rejected_details = land(crawl.rejected(normalised), f"{work}/rejects/details")
     return CrawlStages(
@@ -71,15 +66,24 @@ def crawl_responses(
     )
 
 
+CRAWL_LEVELS = ("index", "group", "member", "detail")
+
+
+def _levels(indexes: DataFrame, groups: DataFrame, members: DataFrame, resolved: DataFrame) -> DataFrame:
+    return crawl.level_links(
+        {
+            "index": (indexes, "url"),
+            "group": (groups.where(F.col("group_url").isNotNull()), "group_url"),
+            "member": (members, "member_url"),
+            "detail": (resolved, "detail_url"),
+        }
+    )
+
+
 def coverage(stages: CrawlStages) -> DataFrame:
     """Links, documents and records per crawl level."""
-    r = stages.responses
-    return (
-        crawl.coverage_row("index", stages.index_urls, "url", r, None)
-        .unionByName(crawl.coverage_row("group", stages.groups.where(F.col("group_url").isNotNull()), "group_url", r, None))
-        .unionByName(crawl.coverage_row("member", stages.members, "member_url", r, None))
-        .unionByName(crawl.coverage_row("detail", stages.resolved, "detail_url", r, stages.records))
-    )
+    links = _levels(stages.index_urls, stages.groups, stages.members, stages.resolved)
+    return crawl.coverage(links, stages.responses, stages.records, CRAWL_LEVELS)
 
 
 def incoming_records(stages: CrawlStages) -> DataFrame:

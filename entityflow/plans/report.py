@@ -1,8 +1,8 @@
 """The analytics report: six questions over the entity and attribute tables.
 
-The report builds all six result DataFrames, then counts their rows in one
-Spark job (a union of six global counts), so the scans and the per-entity
-aggregate exchange are planned once and reused. If that job fails, the
+The report aggregates the attribute table once into a checkpointed
+per-entity table, builds all six result DataFrames on it, then counts their
+rows in one Spark job (a union of six global counts). If that job fails, the
 queries are counted one by one in report order; the failing one is logged
 and the rest are skipped.
 """
@@ -19,14 +19,16 @@ from entityflow.operators import analytics
 
 log = logging.getLogger(__name__)
 
-# The report's queries, in the order they run.
-REPORT_QUERIES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "count_by_tags": lambda e, a: analytics.count_by_tags(e),
-    "count_by_tag": lambda e, a: analytics.count_by_tag(e),
-    "rank_by_tags": analytics.rank_by_tags,
-    "rank_by_tag": analytics.rank_by_tag,
-    "label_dominant": analytics.label_dominant,
-    "top_dominant_groups": analytics.top_dominant_groups,
+# The report's queries, in the order they run. The second argument returns the
+# shared per-entity table, built on first use, so the attribute table is
+# aggregated once for the four queries that need it.
+REPORT_QUERIES: dict[str, Callable[[DataFrame, Callable[[], DataFrame]], DataFrame]] = {
+    "count_by_tags": lambda e, p: analytics.count_by_tags(e),
+    "count_by_tag": lambda e, p: analytics.count_by_tag(e),
+    "rank_by_tags": lambda e, p: analytics.rank_by_tags_of(p()),
+    "rank_by_tag": lambda e, p: analytics.rank_by_tag_of(p()),
+    "label_dominant": lambda e, p: analytics.label_dominant_of(p()),
+    "top_dominant_groups": lambda e, p: analytics.top_dominant_groups_of(p()),
 }
 
 # How many rows of the headline result the log shows.
@@ -34,12 +36,29 @@ SHOWN_ROWS = 50
 
 
 def report_results(entities: DataFrame, attributes: DataFrame) -> dict[str, DataFrame]:
-    """The six result DataFrames, built lazily; analysis errors surface here."""
-    return {name: build(entities, attributes) for name, build in REPORT_QUERIES.items()}
+    """The result DataFrames in report order; a query that fails to build is
+    logged and the remaining ones are skipped."""
+    shared: list[DataFrame] = []
+
+    def per_entity() -> DataFrame:
+        if not shared:
+            shared.append(analytics.participants(entities, attributes).checkpoint())
+        return shared[0]
+
+    results: dict[str, DataFrame] = {}
+    for name, build in REPORT_QUERIES.items():
+        try:
+            results[name] = build(entities, per_entity)
+        except Exception:
+            log.exception("query %s failed; skipping the remaining queries", name)
+            break
+    return results
 
 
 def _counts_one_job(results: dict[str, DataFrame]) -> list[tuple[str, int]]:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("query"), "row_count") for n, df in results.items()]
+    if not parts:
+        return []
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -130,3 +130,18 @@ def test_entity_changes(spark):
     latest = sync.latest_records(spark.createDataFrame(rows, schemas.RECORDS))
     got = {r["id"]: r["change"] for r in sync.entity_changes(e, a, latest).collect()}
     assert got == {1: "unchanged", 2: "changed", 3: "changed", 9: "added"}
+
+
+def test_report_counts_and_stops_at_a_failing_query(spark):
+    from entityflow.plans import report
+
+    e, a = stored(spark)
+    summary, results = report.run_report(spark, e, a)
+    got = {r["query"]: r["row_count"] for r in summary.collect()}
+    assert got == {"count_by_tags": 3, "count_by_tag": 3, "rank_by_tags": 3, "rank_by_tag": 3,
+                   "label_dominant": 3, "top_dominant_groups": 2}
+    # Attribute values that are text make the per-entity sum fail: only the
+    # two tag counts, which do not read attributes, are reported.
+    bad = a.selectExpr("entity_id", "attr", "'x' AS value")
+    summary, _ = report.run_report(spark, e, bad)
+    assert [r["query"] for r in summary.collect()] == ["count_by_tags", "count_by_tag"]
