@@ -87,8 +87,13 @@ HOURLY = T.StructType(
 )
 
 
+def utc_hour(ts: str) -> F.Column:
+    """The UTC hour of an instant, independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(F.col(ts)) / 3_600_000_000) * 3600)
+
+
 def _hourly_counts(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"), "stage", "status").agg(
+    return batch.groupBy(utc_hour("fetched_at").alias("hour"), "stage", "status").agg(
         F.count(F.lit(1)).alias("fetches")
     )
 
