@@ -388,3 +388,8 @@ def stream_sync_feed(spark: SparkSession, folder: str) -> DataFrame:
 def predict_primary_tag(spark: SparkSession, folder: str) -> DataFrame:
     """First-tag predictions for every entity with attributes, with the held-out split marked."""
     return predict.train_and_score(*_stored(spark, folder)).scored
+
+
+def attribute_profile_per_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per single tag and expected attribute: entities, mean, min and max value."""
+    return analytics.attribute_profile_per_tag(*_stored(spark, folder))

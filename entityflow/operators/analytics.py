@@ -277,3 +277,23 @@ def approx_total_quantiles_per_tag(
     q = F.percentile_approx("total", [0.5, 0.9], accuracy)
     out = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("tag", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def attribute_profile_per_tag(
+    entities: DataFrame, attributes: DataFrame, names: Sequence[str] = ("hp", "attack", "defense", "special-attack", "special-defense", "speed")
+) -> DataFrame:
+    """Per single tag and attribute: entities with a value, and the mean, min and max value.
+
+    Attribute rows are joined to distinct ``(entity, tag)`` pairs on the
+    entity id, then aggregated with a partial aggregate, so a hot tag is
+    combined before the shuffle.
+    """
+    pairs = distinct_tag_pairs(entities, "id").withColumnRenamed("id", "entity_id")
+    values = attributes.where(F.col("attr").isin(*names) & F.col("value").isNotNull())
+    joined = values.join(pairs, "entity_id", "inner")
+    return joined.groupBy("tag", "attr").agg(
+        F.count(F.lit(1)).alias("entities"),
+        F.round(F.avg("value"), 6).alias("mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
