@@ -59,7 +59,7 @@ def in_holdout(id_col: str = "entity_id") -> F.Column:
 
 
 def train_and_score(
-    entities: DataFrame, attributes: DataFrame, num_trees: int = 40, max_depth: int = 8, seed: int = 7
+    entities: DataFrame, attributes: DataFrame, num_trees: int = 20, max_depth: int = 6, seed: int = 7
 ) -> TagModel:
     """Fit on the training ids, score all participating entities."""
     data = attribute_features(entities, attributes).withColumn("holdout", in_holdout())

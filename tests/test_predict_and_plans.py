@@ -25,7 +25,7 @@ def test_model_learns_a_planted_rule(spark):
         attributes += [(i, a, v) for a, v in zip(ATTRS, values)]
     e = spark.createDataFrame(entities, "id bigint, name string, tags string")
     a = spark.createDataFrame(attributes, "entity_id bigint, attr string, value bigint")
-    model = predict.train_and_score(e, a, num_trees=30, max_depth=8)
+    model = predict.train_and_score(e, a)
     acc = predict.holdout_accuracy(model.scored).first()
     assert acc["entities"] > 150
     assert acc["accuracy"] > 0.6
