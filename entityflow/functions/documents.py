@@ -106,13 +106,18 @@ def attribute_map(doc: Column) -> Column:
     return F.map_from_entries(F.transform(valued, lambda x: F.struct(x["k"], x["v"])))
 
 
+def entity_id(doc: Column) -> Column:
+    """The ``id`` when it is a JSON integer; strings, booleans and fractions give null."""
+    return F.when(F.schema_of_variant(field(doc, "$.id")) == "BIGINT", typed(doc, "$.id", "bigint"))
+
+
 def reject_reason(doc: Column) -> Column:
     """The first rule a detail document breaks, or null when it makes a record."""
-    entity_id = typed(doc, "$.id", "bigint")
+    entity_id_value = entity_id(doc)
     name = typed(doc, "$.name", "string")
     return (
         F.when(bad_stats(doc), "bad_stats")
         .when(bad_types(doc), "bad_types")
-        .when(entity_id.isNull() | (entity_id == 0), "bad_id")
+        .when(entity_id_value.isNull() | (entity_id_value == 0), "bad_id")
         .when(name.isNull() | (name == ""), "bad_name")
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from entityflow.functions.documents import (
     array_at,
     attribute_map,
+    entity_id,
     field,
     is_json_true,
     joined_tags,
@@ -185,7 +186,7 @@ def normalise_documents(docs: DataFrame) -> DataFrame:
         "fetch_id",
         "fetched_at",
         reject_reason(doc).alias("reason"),
-        typed(doc, "$.id", "bigint").alias("id"),
+        entity_id(doc).alias("id"),
         typed(doc, "$.name", "string").alias("name"),
         joined_tags(doc).alias("tags"),
         attribute_map(doc).alias("attrs"),

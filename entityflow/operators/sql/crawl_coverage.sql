@@ -54,7 +54,7 @@ bad AS (
            OR EXISTS (SELECT 1 FROM range(CAST(coalesce(json_array_length(body, '$.types'), 0) AS BIGINT)) r(i)
                       WHERE json_type(body, '$.types[' || i || ']') <> 'OBJECT'
                          OR coalesce(json_type(body, '$.types[' || i || '].type') NOT IN ('OBJECT'), false)) AS bad_types,
-           coalesce(TRY_CAST(json_extract_string(body, '$.id') AS BIGINT), 0) = 0 AS bad_id,
+           coalesce(CASE WHEN json_type(body, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(body, '$.id') AS BIGINT) END, 0) = 0 AS bad_id,
            coalesce(json_extract_string(body, '$.name'), '') = '' AS bad_name
     FROM docs
 ),

@@ -171,3 +171,9 @@ def test_index_without_results_lists_nothing(spark):
 def test_all_groups_crawl(spark):
     stages = run_crawl(_site(spark), run_folder(spark, "test-crawl"), allowed=None)
     assert sorted(r["id"] for r in stages.records.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("bad_id", ['"7"', "true", "7.5"])
+def test_id_must_be_a_json_integer(spark, bad_id):
+    body = '{"id": %s, "name": "e7"}' % bad_id
+    assert normalise(spark, [body])[0]["reason"] == "bad_id"
