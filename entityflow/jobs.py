@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entityflow import schemas
 from entityflow.operators import analytics, crawl, predict, quality, sync
 from entityflow.plans import changes as plans_changes
 from entityflow.plans import ingest, refresh, report
@@ -24,6 +25,13 @@ def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return tables.read_entities(spark, folder), tables.read_attributes(spark, folder)
 
 
+def _stored_or_empty(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stored tables, or empty typed ones where a table does not exist yet."""
+    return tables.read_or_empty(spark, folder, tables.STORED_ENTITIES, schemas.ENTITIES), tables.read_or_empty(
+        spark, folder, tables.STORED_STATS, schemas.ATTRIBUTES
+    )
+
+
 # ---------------------------------------------------------------- analytics
 
 
@@ -165,7 +173,7 @@ def sync_feed_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the incrementally synced tables and describe them per id."""
     work = run_folder(spark, "sync_feed_incremental")
     store = SnapshotStore(spark, f"{work}/tables")
-    refresh.incremental_sync(spark, store, _latest_feed(spark, folder), seed=_stored(spark, folder), work=work)
+    refresh.incremental_sync(spark, store, _latest_feed(spark, folder), seed=_stored_or_empty(spark, folder), work=work)
     return sync.table_state(*store.read())
 
 
@@ -187,7 +195,7 @@ def analytics_after_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the six report queries on the incrementally synced tables."""
     work = run_folder(spark, "analytics_after_sync")
     store = SnapshotStore(spark, f"{work}/tables")
-    refresh.incremental_sync(spark, store, _latest_feed(spark, folder), seed=_stored(spark, folder), work=work)
+    refresh.incremental_sync(spark, store, _latest_feed(spark, folder), seed=_stored_or_empty(spark, folder), work=work)
     summary, _ = report.run_report(spark, *store.read())
     return summary
 
@@ -320,7 +328,7 @@ def group_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def _ingest(spark: SparkSession, folder: str, job: str, mode: str) -> SnapshotStore:
     work = run_folder(spark, job)
     store = SnapshotStore(spark, f"{work}/tables")
-    seed = _stored(spark, folder) if mode == "incremental" else None
+    seed = _stored_or_empty(spark, folder) if mode == "incremental" else None
     ingest.ingest(spark, _fetch_log(spark, folder), store, work, mode=mode, seed=seed)
     return store
 
@@ -379,7 +387,7 @@ def stream_sync_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The stored tables after applying the feed stream batch by batch."""
     work = run_folder(spark, "stream_sync_feed")
     store = SnapshotStore(spark, f"{work}/tables")
-    return feed.sync_stream(spark, folder, store, f"{work}/checkpoint", seed=_stored(spark, folder))
+    return feed.sync_stream(spark, folder, store, f"{work}/checkpoint", seed=_stored_or_empty(spark, folder))
 
 
 # ---------------------------------------------------------------- prediction

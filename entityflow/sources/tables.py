@@ -7,6 +7,7 @@ pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,6 +27,14 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def read_or_empty(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """The table, or an empty typed DataFrame when it does not exist yet."""
+    try:
+        return read_table(spark, folder, name, schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The stored parent table: ``id, name, tags``."""
     return read_table(spark, folder, STORED_ENTITIES, schemas.ENTITIES)

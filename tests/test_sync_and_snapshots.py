@@ -145,3 +145,14 @@ def test_report_counts_and_stops_at_a_failing_query(spark):
     bad = a.selectExpr("entity_id", "attr", "'x' AS value")
     summary, _ = report.run_report(spark, e, bad)
     assert [r["query"] for r in summary.collect()] == ["count_by_tags", "count_by_tag"]
+
+
+def test_sync_job_starts_from_empty_tables_when_none_are_stored(spark, data_root):
+    from entityflow import jobs
+    from entityflow.sources import tables
+
+    folder = run_folder(spark, "test-no-tables")
+    tables.read_records(spark, f"{data_root}/sf0.001").write.parquet(f"{folder}/record_feed.parquet")
+    synced = state(jobs.sync_feed_incremental(spark, folder))
+    refreshed = state(jobs.full_refresh_from_feed(spark, folder))
+    assert synced == refreshed and len(synced) > 0
