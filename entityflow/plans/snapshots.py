@@ -9,6 +9,10 @@ snapshot folder and only then appends one row to a commit log::
     <root>/snapshots/<n>/summary/      Parquet, optional load summary
     <root>/commits/                    Parquet, one row per published snapshot
 
+Both tables are bucketed by entity id (see :class:`SnapshotStore`), so jobs
+that read a published snapshot aggregate attributes per entity and join them
+to entities without shuffling either table.
+
 Readers take the largest committed snapshot number, so they see both tables
 of one snapshot or neither. A job that fails before its commit row leaves
 the previous snapshot current; its partial folder is never read. One writer
@@ -17,6 +21,7 @@ at a time is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.errors import AnalysisException
@@ -63,17 +68,57 @@ class CommitLog:
         row.coalesce(1).write.mode("append").parquet(self.path)
 
 
+# Buckets of a published table: both tables are bucketed by entity id into the
+# same number of buckets, so the per-entity aggregate and the entity join of
+# later reads need no shuffle. Size it so one bucket holds ~128-512 MB.
+DEFAULT_BUCKETS = 64
+
+
 class SnapshotStore:
-    """Entity and attribute tables published atomically under ``root``."""
+    """Entity and attribute tables published atomically under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``buckets`` set, both tables are written bucketed and sorted by the
+    entity id and read back through the session catalog with that bucket
+    spec; with ``buckets=None`` they are plain Parquet folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.commits = CommitLog(spark, f"{self.root}/commits")
+        self._prefix = "entityflow_" + hashlib.sha1(self.root.encode()).hexdigest()[:16]
 
     def _folder(self, snapshot: int) -> str:
         return f"{self.root}/snapshots/{snapshot}"
 
+    def _table(self, snapshot: int, part: str) -> str:
+        return f"{self._prefix}_{snapshot}_{part}"
+
+    def _write(self, df: DataFrame, path: str, key: str, table: str) -> None:
+        if not self.buckets:
+            df.write.mode("overwrite").parquet(path)
+            return
+        (
+            df.repartition(self.buckets, key)
+            .write.mode("overwrite")
+            .bucketBy(self.buckets, key)
+            .sortBy(key)
+            .option("path", path)
+            .saveAsTable(table)
+        )
+
+    def _read(self, path: str, schema: T.StructType, key: str, table: str) -> DataFrame:
+        if not self.buckets:
+            return self.spark.read.schema(schema).parquet(path)
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+            )
+        return self.spark.table(table)
+
     def latest(self) -> int | None:
         """The newest committed snapshot number, or None before the first commit."""
         return self.commits.latest()
@@ -84,8 +129,10 @@ class SnapshotStore:
         if snapshot is None:
             raise LookupError(f"no committed snapshot under {self.root}")
         folder = self._folder(snapshot)
-        entities = self.spark.read.schema(schemas.ENTITIES).parquet(f"{folder}/entities")
-        attributes = self.spark.read.schema(schemas.ATTRIBUTES).parquet(f"{folder}/attributes")
+        entities = self._read(f"{folder}/entities", schemas.ENTITIES, "id", self._table(snapshot, "entities"))
+        attributes = self._read(
+            f"{folder}/attributes", schemas.ATTRIBUTES, "entity_id", self._table(snapshot, "attributes")
+        )
         return entities, attributes
 
     def current(self, seed: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -127,8 +174,13 @@ class SnapshotStore:
             previous = self.latest()
             snapshot = 0 if previous is None else previous + 1
         folder = self._folder(snapshot)
-        entities.select("id", "name", "tags").write.mode("overwrite").parquet(f"{folder}/entities")
-        attributes.select("entity_id", "attr", "value").write.mode("overwrite").parquet(f"{folder}/attributes")
+        self._write(entities.select("id", "name", "tags"), f"{folder}/entities", "id", self._table(snapshot, "entities"))
+        self._write(
+            attributes.select("entity_id", "attr", "value"),
+            f"{folder}/attributes",
+            "entity_id",
+            self._table(snapshot, "attributes"),
+        )
         if summary is not None:
             summary.write.mode("overwrite").parquet(f"{folder}/summary")
         self.commits.commit(snapshot, note)

@@ -61,3 +61,24 @@ def test_scans_read_only_needed_columns(spark, data_root):
     df = jobs.count_by_tags(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<tags:string>" in plan
+
+
+def test_published_snapshot_joins_without_shuffle(spark, data_root):
+    from entityflow.operators import analytics
+    from entityflow.plans.snapshots import SnapshotStore
+    from entityflow.session import run_folder
+
+    path = f"{data_root}/sf0.001"
+    store = SnapshotStore(spark, run_folder(spark, "test-buckets"), buckets=4)
+    store.publish(tables.read_entities(spark, path), tables.read_attributes(spark, path))
+    e, a = store.read()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = analytics.label_dominant(e, a)
+        plan = _plan(df)
+        assert "Exchange" not in plan and "Bucketed: true" in plan
+        want = analytics.label_dominant(tables.read_entities(spark, path), tables.read_attributes(spark, path))
+        assert sorted(df.collect()) == sorted(want.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
