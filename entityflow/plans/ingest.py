@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from entityflow.operators import crawl, sync
 from entityflow.plans import refresh
-from entityflow.plans.refresh import land
+from entityflow.plans.refresh import land, land_bucketed
 from entityflow.plans.snapshots import SnapshotStore
 
 
@@ -36,8 +36,14 @@ class CrawlStages:
     rejected_details: DataFrame
 
 
-def land_responses(fetch_log: DataFrame, work: str) -> DataFrame:
-    return land(crawl.current_responses(fetch_log), f"{work}/responses")
+# Buckets of the landed current-responses table, by url: each crawl stage
+# looks documents up by url, and the buckets spare that table a shuffle.
+RESPONSE_BUCKETS = 64
+
+
+def land_responses(fetch_log: DataFrame, work: str, buckets: int = RESPONSE_BUCKETS) -> DataFrame:
+    """The current response of every url, landed bucketed by url."""
+    return land_bucketed(crawl.current_responses(fetch_log), f"{work}/responses", "url", buckets)
 
 
 def run_crawl(

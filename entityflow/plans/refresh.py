@@ -13,6 +13,7 @@ tables visible together or not at all.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,25 @@ def land(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def land_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` bucketed and sorted by ``key`` and read it back as a catalog table.
+
+    Later joins and aggregations on ``key`` use the buckets instead of
+    shuffling this table; only the other side of a join is shuffled.
+    """
+    spark = df.sparkSession
+    table = "entityflow_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+    (
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return spark.table(table)
+
+
 def _log_summary(summary: DataFrame) -> None:
     row = summary.first()
     if row is not None:

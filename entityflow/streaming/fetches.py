@@ -139,10 +139,10 @@ def crawl_stream(
         if previous is None:
             merged = changed
         else:
-            base = spark.read.parquet(f"{root}/versions/{previous}/responses")
+            base = spark.read.parquet(f"{root}/versions/{previous}/responses").drop("batch_id")
             merged = base.join(changed.select("url"), "url", "left_anti").unionByName(changed)
         work = f"{root}/versions/{batch_id}"
-        responses = ingest.refresh.land(merged, f"{work}/responses")
+        responses = ingest.refresh.land_bucketed(merged, f"{work}/responses", "url", ingest.RESPONSE_BUCKETS)
         ingest.crawl_responses(responses, work)
         versions.commit(batch_id)
 
