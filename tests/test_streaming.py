@@ -48,10 +48,14 @@ def test_sync_stream_in_batches_equals_one_sync(spark, landed):
 
 def test_changelog_in_batches(spark, landed):
     work = run_folder(spark, "test-stream-changelog")
-    current = feed.latest_changelog(spark, landed, f"{work}/log", f"{work}/ck", max_files_per_trigger=1)
+    current = feed.latest_changelog(
+        spark, landed, f"{work}/log", f"{work}/ck", max_files_per_trigger=1, compact_every=2
+    )
     assert spark_rows(feed.tag_counts(current)) == spark_rows(jobs.stream_tag_counts(spark, landed))
     assert spark_rows(feed.dominant_labels(current)) == spark_rows(jobs.stream_dominant_labels(spark, landed))
-    again = feed.latest_changelog(spark, landed, f"{work}/log", f"{work}/ck", max_files_per_trigger=1)
+    again = feed.latest_changelog(
+        spark, landed, f"{work}/log", f"{work}/ck", max_files_per_trigger=1, compact_every=2
+    )
     assert spark_rows(feed.tag_counts(again)) == spark_rows(feed.tag_counts(current))
 
 
