@@ -58,10 +58,15 @@ def unpivot_attributes(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- upserts and deletes
 
 
+def entity_parts(entities: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The upserted entity table as two parts: stored rows kept, and the new rows."""
+    new = latest.select("id", "name", "tags")
+    return entities.join(new.select("id"), "id", "left_anti"), new
+
+
 def upsert_entities(entities: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace whole entity rows by id; stored ids absent from ``latest`` stay."""
-    new = latest.select("id", "name", "tags")
-    kept = entities.join(new.select("id"), "id", "left_anti")
+    kept, new = entity_parts(entities, latest)
     return kept.unionByName(new)
 
 
@@ -93,8 +98,14 @@ def sync_attributes(attributes: DataFrame, latest: DataFrame) -> DataFrame:
     Equal to :func:`delete_stale_attributes` followed by :func:`upsert_attributes`,
     but needs a single anti join on the id.
     """
+    kept, new = attribute_parts(attributes, latest)
+    return kept.unionByName(new)
+
+
+def attribute_parts(attributes: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The synced attribute table as two parts: rows of ids not fed, and the fed rows."""
     kept = attributes.join(latest.select(F.col("id").alias("entity_id")), "entity_id", "left_anti")
-    return kept.unionByName(incoming_attributes(latest))
+    return kept, incoming_attributes(latest)
 
 
 # ---------------------------------------------------------------- reporting

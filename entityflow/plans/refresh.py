@@ -77,11 +77,19 @@ def incremental_sync(
     """
     if work is not None:
         latest = land(latest.select("id", "name", "tags", "attrs"), f"{work}/incoming")
+    from_store = store.latest() is not None
     entities, attributes = store.current(seed)
     summary = sync.load_summary(attributes, latest)
-    new_entities = sync.upsert_entities(entities, latest)
-    new_attributes = sync.sync_attributes(attributes, latest)
-    number = store.publish(new_entities, new_attributes, summary=summary, note="incremental", snapshot=snapshot)
+    kept_entities, new_entities = sync.entity_parts(entities, latest)
+    kept_attributes, new_attributes = sync.attribute_parts(attributes, latest)
+    # Rows kept from a bucketed snapshot stay in their buckets; only new rows move.
+    number = store.publish(
+        [(kept_entities, from_store), (new_entities, False)],
+        [(kept_attributes, from_store), (new_attributes, False)],
+        summary=summary,
+        note="incremental",
+        snapshot=snapshot,
+    )
     _log_summary(store.read_summary(number))
     return number
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,18 +96,22 @@ class SnapshotStore:
     def _table(self, snapshot: int, part: str) -> str:
         return f"{self._prefix}_{snapshot}_{part}"
 
-    def _write(self, df: DataFrame, path: str, key: str, table: str) -> None:
-        if not self.buckets:
-            df.write.mode("overwrite").parquet(path)
-            return
-        (
-            df.repartition(self.buckets, key)
-            .write.mode("overwrite")
-            .bucketBy(self.buckets, key)
-            .sortBy(key)
-            .option("path", path)
-            .saveAsTable(table)
-        )
+    def _write(self, parts: Sequence[tuple[DataFrame, bool]], path: str, key: str, table: str) -> None:
+        """Write the parts of one table; a part flagged as bucketed is already laid
+        out by this store's buckets and is written without a shuffle."""
+        for n, (df, bucketed) in enumerate(parts):
+            mode = "overwrite" if n == 0 else "append"
+            if not self.buckets:
+                df.write.mode(mode).parquet(path)
+                continue
+            laid_out = df if bucketed else df.repartition(self.buckets, key)
+            (
+                laid_out.write.mode(mode)
+                .bucketBy(self.buckets, key)
+                .sortBy(key)
+                .option("path", path)
+                .saveAsTable(table)
+            )
 
     def _read(self, path: str, schema: T.StructType, key: str, table: str) -> DataFrame:
         if not self.buckets:
@@ -159,24 +164,36 @@ class SnapshotStore:
 
     def publish(
         self,
-        entities: DataFrame,
-        attributes: DataFrame,
+        entities: DataFrame | Sequence[tuple[DataFrame, bool]],
+        attributes: DataFrame | Sequence[tuple[DataFrame, bool]],
         summary: DataFrame | None = None,
         note: str = "",
         snapshot: int | None = None,
     ) -> int:
         """Write both tables as the next snapshot, then commit it; returns its number.
 
+        Each table is a DataFrame or a list of ``(part, bucketed)`` pairs, where
+        ``bucketed`` says the part comes straight from a bucketed read of this
+        store (rows kept from the previous snapshot) and needs no shuffle.
         ``snapshot`` fixes the number (a streaming batch uses its batch id so
         that a replayed batch writes the same snapshot again).
         """
+        if isinstance(entities, DataFrame):
+            entities = [(entities, False)]
+        if isinstance(attributes, DataFrame):
+            attributes = [(attributes, False)]
         if snapshot is None:
             previous = self.latest()
             snapshot = 0 if previous is None else previous + 1
         folder = self._folder(snapshot)
-        self._write(entities.select("id", "name", "tags"), f"{folder}/entities", "id", self._table(snapshot, "entities"))
         self._write(
-            attributes.select("entity_id", "attr", "value"),
+            [(df.select("id", "name", "tags"), b) for df, b in entities],
+            f"{folder}/entities",
+            "id",
+            self._table(snapshot, "entities"),
+        )
+        self._write(
+            [(df.select("entity_id", "attr", "value"), b) for df, b in attributes],
             f"{folder}/attributes",
             "entity_id",
             self._table(snapshot, "attributes"),
