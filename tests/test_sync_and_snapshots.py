@@ -156,3 +156,14 @@ def test_sync_job_starts_from_empty_tables_when_none_are_stored(spark, data_root
     synced = state(jobs.sync_feed_incremental(spark, folder))
     refreshed = state(jobs.full_refresh_from_feed(spark, folder))
     assert synced == refreshed and len(synced) > 0
+
+
+def test_command_line_sync_then_report(spark, data_root, capsys):
+    from entityflow.__main__ import main
+
+    work = run_folder(spark, "test-cli")
+    assert main(["sync-feed", f"{data_root}/sf0.001", "--store", f"{work}/store"]) == 0
+    assert main(["report", "--store", f"{work}/store"]) == 0
+    assert main(["run", "count_by_tags", f"{data_root}/sf0.001", "--out", f"{work}/out"]) == 0
+    assert spark.read.parquet(f"{work}/out").count() > 0
+    assert SnapshotStore(spark, f"{work}/store").latest() == 0
