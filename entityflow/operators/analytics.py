@@ -297,3 +297,27 @@ def attribute_profile_per_tag(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+
+
+# Splits tags one piece per recursion step with string functions; a cross-check
+# of the array-based split. Spark caps recursive CTEs (spark.sql.cteRecursionLevelLimit,
+# spark.sql.cteRecursionRowLimit), so large tables need those raised.
+SPLIT_TAGS_RECURSIVE_SQL = """
+WITH RECURSIVE parts(id, position, piece, rest) AS (
+    SELECT id, -1, CAST(NULL AS STRING), tags || '/'
+    FROM {entities}
+    WHERE tags IS NOT NULL
+    UNION ALL
+    SELECT id, position + 1, substr(rest, 1, instr(rest, '/') - 1), substr(rest, instr(rest, '/') + 1)
+    FROM parts
+    WHERE rest <> ''
+)
+SELECT id, CAST(position AS INT) AS position, lower(trim(piece)) AS tag
+FROM parts
+WHERE position >= 0 AND lower(trim(piece)) <> ''
+"""
+
+
+def split_tags_recursive(entities: DataFrame) -> DataFrame:
+    """:func:`split_tags` computed by a recursive query instead of ``split``/``explode``."""
+    return entities.sparkSession.sql(SPLIT_TAGS_RECURSIVE_SQL, entities=entities.select("id", "tags"))
