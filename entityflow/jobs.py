@@ -401,3 +401,8 @@ def predict_primary_tag(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_profile_per_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Per single tag and expected attribute: entities, mean, min and max value."""
     return analytics.attribute_profile_per_tag(*_stored(spark, folder))
+
+
+def count_by_tag_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities per normalised tag set, whatever the order, case or repeats of the tags."""
+    return analytics.count_by_tag_set(tables.read_entities(spark, folder))

@@ -321,3 +321,16 @@ WHERE position >= 0 AND lower(trim(piece)) <> ''
 def split_tags_recursive(entities: DataFrame) -> DataFrame:
     """:func:`split_tags` computed by a recursive query instead of ``split``/``explode``."""
     return entities.sparkSession.sql(SPLIT_TAGS_RECURSIVE_SQL, entities=entities.select("id", "tags"))
+
+
+def count_by_tag_set(entities: DataFrame) -> DataFrame:
+    """Entities per normalised tag set: tokens de-duplicated, sorted and joined by '/'.
+
+    ``a/b``, ``B/a`` and ``a/ b/a`` fall into one group ``a/b``; an entity
+    without tokens (null, '' or only empty pieces) counts under ''.
+    """
+    tag_set = F.array_join(F.array_sort(F.array_distinct(tag_tokens("tags"))), "/")
+    counts = entities.groupBy(F.coalesce(tag_set, F.lit("")).alias("tag_set")).agg(
+        F.count(F.lit(1)).alias("entity_count")
+    )
+    return counts.orderBy(F.desc("entity_count"), "tag_set")
