@@ -12,14 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON text whose first non-blank character opens an object.
-_OBJECT_START = r"^[ \t\n\r]*\{"
+# JSON whitespace, which may precede the opening brace of an object.
+_JSON_BLANKS = " \t\n\r"
 
 
 def parse_document(body: Column) -> Column:
-    """The body as a VARIANT when it is a JSON object, else null."""
-    doc = F.try_parse_json(body)
-    return F.when(body.rlike(_OBJECT_START) & doc.isNotNull(), doc)
+    """The body as a VARIANT when it is a JSON object, else null.
+
+    The object test looks at the first non-blank character only (a prefix
+    test, not a regular expression, which would scan whole bodies), and the
+    body is parsed once: ``try_parse_json`` is null for malformed text.
+    """
+    opens_object = F.ltrim(body, F.lit(_JSON_BLANKS)).startswith("{")
+    return F.when(opens_object, F.try_parse_json(body))
 
 
 def field(doc: Column, path: str) -> Column:
