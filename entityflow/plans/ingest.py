@@ -36,13 +36,19 @@ class CrawlStages:
     rejected_details: DataFrame
 
 
-# Buckets of the landed current-responses table, by url: each crawl stage
-# looks documents up by url, and the buckets spare that table a shuffle.
-RESPONSE_BUCKETS = 64
+def response_buckets(spark: SparkSession) -> int:
+    """Buckets of the landed current-responses table: the session's shuffle
+    partition count, which the cluster sizes to its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def land_responses(fetch_log: DataFrame, work: str, buckets: int = RESPONSE_BUCKETS) -> DataFrame:
-    """The current response of every url, landed bucketed by url."""
+def land_responses(fetch_log: DataFrame, work: str, buckets: int | None = None) -> DataFrame:
+    """The current response of every url, landed bucketed by url.
+
+    Each crawl stage looks documents up by url, and the buckets spare this
+    table a shuffle in every lookup.
+    """
+    buckets = buckets or response_buckets(fetch_log.sparkSession)
     return land_bucketed(crawl.current_responses(fetch_log), f"{work}/responses", "url", buckets)
 
 

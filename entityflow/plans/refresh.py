@@ -77,7 +77,7 @@ def incremental_sync(
     """
     if work is not None:
         latest = land(latest.select("id", "name", "tags", "attrs"), f"{work}/incoming")
-    from_store = store.latest() is not None
+    from_store = store.latest() is not None and store.laid_out_like_this_store()
     entities, attributes = store.current(seed)
     summary = sync.load_summary(attributes, latest)
     kept_entities, new_entities = sync.entity_parts(entities, latest)

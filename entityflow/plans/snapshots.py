@@ -39,6 +39,7 @@ COMMITS = T.StructType(
         T.StructField("snapshot", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("note", T.StringType()),
+        T.StructField("buckets", T.LongType()),
     ]
 )
 
@@ -63,11 +64,17 @@ class CommitLog:
         latest = self.latest()
         return latest is not None and latest >= number
 
-    def commit(self, number: int, note: str = "") -> None:
-        row = self.spark.createDataFrame([(number, note)], "snapshot bigint, note string")
-        row = row.select("snapshot", F.current_timestamp().alias("committed_at"), "note")
+    def commit(self, number: int, note: str = "", buckets: int | None = None) -> None:
+        row = self.spark.createDataFrame([(number, note, buckets)], "snapshot bigint, note string, buckets bigint")
+        row = row.select("snapshot", F.current_timestamp().alias("committed_at"), "note", "buckets")
         row.coalesce(1).write.mode("append").parquet(self.path)
 
+    def buckets_of(self, number: int) -> int | None:
+        """The bucket count a committed version was written with (None: not bucketed)."""
+        commits = self.spark.read.schema(COMMITS).parquet(self.path)
+        row = commits.where(F.col("snapshot") == number).orderBy(F.desc("committed_at")).first()
+        return None if row is None or row["buckets"] is None else int(row["buckets"])
+
 
 # Buckets of a published table: both tables are bucketed by entity id into the
 # same number of buckets, so the per-entity aggregate and the entity join of
@@ -113,17 +120,23 @@ class SnapshotStore:
                 .saveAsTable(table)
             )
 
-    def _read(self, path: str, schema: T.StructType, key: str, table: str) -> DataFrame:
-        if not self.buckets:
+    def _read(self, path: str, schema: T.StructType, key: str, table: str, buckets: int | None) -> DataFrame:
+        """Read one table with the bucket count it was written with."""
+        if not buckets:
             return self.spark.read.schema(schema).parquet(path)
         if not self.spark.catalog.tableExists(table):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
             )
         return self.spark.table(table)
 
+    def laid_out_like_this_store(self, snapshot: int | None = None) -> bool:
+        """True when ``snapshot`` (default: newest) is bucketed the way this store writes."""
+        snapshot = self.latest() if snapshot is None else snapshot
+        return bool(self.buckets) and snapshot is not None and self.commits.buckets_of(snapshot) == self.buckets
+
     def latest(self) -> int | None:
         """The newest committed snapshot number, or None before the first commit."""
         return self.commits.latest()
@@ -134,9 +147,10 @@ class SnapshotStore:
         if snapshot is None:
             raise LookupError(f"no committed snapshot under {self.root}")
         folder = self._folder(snapshot)
-        entities = self._read(f"{folder}/entities", schemas.ENTITIES, "id", self._table(snapshot, "entities"))
+        buckets = self.commits.buckets_of(snapshot)
+        entities = self._read(f"{folder}/entities", schemas.ENTITIES, "id", self._table(snapshot, "entities"), buckets)
         attributes = self._read(
-            f"{folder}/attributes", schemas.ATTRIBUTES, "entity_id", self._table(snapshot, "attributes")
+            f"{folder}/attributes", schemas.ATTRIBUTES, "entity_id", self._table(snapshot, "attributes"), buckets
         )
         return entities, attributes
 
@@ -200,7 +214,7 @@ class SnapshotStore:
         )
         if summary is not None:
             summary.write.mode("overwrite").parquet(f"{folder}/summary")
-        self.commits.commit(snapshot, note)
+        self.commits.commit(snapshot, note, self.buckets or None)
         log.info("published snapshot %s under %s", snapshot, self.root)
         return snapshot
 

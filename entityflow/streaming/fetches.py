@@ -142,7 +142,7 @@ def crawl_stream(
             base = spark.read.parquet(f"{root}/versions/{previous}/responses").drop("batch_id")
             merged = base.join(changed.select("url"), "url", "left_anti").unionByName(changed)
         work = f"{root}/versions/{batch_id}"
-        responses = ingest.refresh.land_bucketed(merged, f"{work}/responses", "url", ingest.RESPONSE_BUCKETS)
+        responses = ingest.refresh.land_bucketed(merged, f"{work}/responses", "url", ingest.response_buckets(spark))
         ingest.crawl_responses(responses, work)
         versions.commit(batch_id)
 

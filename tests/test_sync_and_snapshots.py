@@ -167,3 +167,23 @@ def test_command_line_sync_then_report(spark, data_root, capsys):
     assert main(["run", "count_by_tags", f"{data_root}/sf0.001", "--out", f"{work}/out"]) == 0
     assert spark.read.parquet(f"{work}/out").count() > 0
     assert SnapshotStore(spark, f"{work}/store").latest() == 0
+
+
+def test_snapshot_is_read_with_its_own_bucket_count(spark):
+    e, a = stored(spark)
+    root = run_folder(spark, "test-buckets")
+    SnapshotStore(spark, root, buckets=4).publish(e, a)
+    # A store configured differently must still read the earlier snapshot correctly
+    # and must not treat it as laid out its own way.
+    other = SnapshotStore(spark, root, buckets=8)
+    assert not other.laid_out_like_this_store()
+    assert sorted(other.read()[1].collect()) == sorted(a.collect())
+    latest = sync.latest_records(incoming(spark))
+    refresh.incremental_sync(spark, other, latest)
+    assert other.laid_out_like_this_store()
+    assert state(sync.table_state(*other.read())) == {
+        1: ("e1", "grass/poison", True, {"hp": 11, "attack": 5}),
+        2: ("e2", "water", True, {"hp": 30}),
+        3: ("e3", "rock", True, {}),
+        4: ("e4", "ice", True, {"defense": 50}),
+    }
