@@ -26,10 +26,10 @@ from entityflow.llm.tables import land
 SIMILAR_PERCENT = 75
 SUBSET_SIZE = 2
 LARGEST_BOUNDARY = 256
-COMMON_SHINGLES = 1_000_000
-LEAST_COMMON = 16
-COUNTED_TOGETHER = 2_000_000
-STAR_ROUNDS = 3
+SKETCH_CELLS = 1 << 23
+COUNTED_TOGETHER = 5_000_000
+BITMAP_WORDS = 32
+WORTHWHILE_PAIRS = 4
 
 
 def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,29 +53,34 @@ def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield repeats()
 
 
-def common_shingles(texts: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted, with their counts; ``most`` of them at the most.
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(20)).astype(np.int64) & (SKETCH_CELLS - 1)
 
-    They only put the global order right where it matters, so it does no harm
-    that shingles which no task sees twice go uncounted.
+
+def frequency_sketch(texts: DataFrame) -> np.ndarray:
+    """For each cell that shingles hash to, the power of two of the largest count among them.
+
+    It has a fixed size. Only the most frequent shingles enter it, at most one
+    for every four cells. They put the global order right where it matters, so
+    it does no harm that others go uncounted or share a cell.
     """
     counts = land(
-        texts.mapInArrow(_count_repeats, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COMMON),
-        "common_shingles",
+        texts.mapInArrow(_count_repeats, "shingle long, n long")
+        .groupBy("shingle")
+        .agg(F.floor(F.log2(F.sum("n"))).cast("byte").alias("power")),
+        "shingle_powers",
     )
-    sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
     total, least = 0, None
-    for row in sizes:
+    for row in counts.groupBy("power").count().orderBy(F.desc("power")).collect():
         total += row["count"]
-        if total > most:
+        if total > SKETCH_CELLS // 4:
             break
-        least = 2 ** row["power"]
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    found = counts.where(F.col("n") >= least).toPandas()
-    shingles = found["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], found["n"].to_numpy()[order]
+        least = row["power"]
+    sketch = np.zeros(SKETCH_CELLS, np.uint8)
+    if least is not None:
+        found = counts.where(F.col("power") >= least).toPandas()
+        np.maximum.at(sketch, _cell(found["shingle"].to_numpy().view(np.uint64)), found["power"].to_numpy().astype(np.uint8))
+    return sketch
 
 
 def least_shared(size: int, percent: int) -> int:
@@ -88,34 +93,34 @@ def _set_id(found: np.ndarray) -> int:
     return int(mix(np.array([total ^ np.bitwise_xor.reduce(mix(found + np.uint64(1)))]))[0].view(np.int64)) if len(found) else 0
 
 
+def _bitmap(found: np.ndarray) -> np.ndarray:
+    """A bit for each place that elements hash to."""
+    flags = np.zeros(64 * BITMAP_WORDS, np.uint8)
+    flags[(found >> np.uint64(5)).astype(np.int64) & (len(flags) - 1)] = 1
+    return np.packbits(flags).view(np.int64)
+
+
 def set_starts(texts: DataFrame, percent: int) -> DataFrame:
     """Per document: set size and id, the first elements in the global order, and the length of the lists they are in."""
-    shared = texts.sparkSession.sparkContext.broadcast(common_shingles(texts.select("text")))
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long, start array<long>, listed long"
+    shared = texts.sparkSession.sparkContext.broadcast(frequency_sketch(texts.select("text")))
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long, start array<long>, listed long, bits array<long>"
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, counts = shared.value
+        sketch = shared.value
         for batch in batches:
-            sizes, ids, ends, listed, kept = [], [], [0], [], []
+            sizes, ids, ends, listed, kept, bits = [], [], [0], [], [], []
             for _, found in shingle_sets(batch.column("text")):
                 n = len(found)
                 length = min(n, n - least_shared(n, percent) + SUBSET_SIZE) if n else 0
-                scan = 0
-                first = found[:length]
-                if n and len(common):
-                    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-                    frequent = common[at] == found
-                    if frequent.any():
-                        n_lists = counts[at[frequent]]
-                        by_count = np.argsort(n_lists, kind="stable")
-                        rare = n - len(n_lists)
-                        first = np.concatenate([found[~frequent], found[frequent][by_count]])[:length]
-                        scan = int(n_lists[by_count][: max(0, length - rare)].sum())
+                power = sketch[_cell(found)]
+                order = np.argsort(power, kind="stable")[:length]
+                first = found[order]
+                bits.append(_bitmap(found))
                 sizes.append(n)
                 ids.append(_set_id(found))
                 kept.append(first)
                 ends.append(ends[-1] + len(first))
-                listed.append(scan)
+                listed.append(int((1 << power[order].astype(np.int64)).sum()) - length)
             flat = np.concatenate([*kept, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -125,8 +130,9 @@ def set_starts(texts: DataFrame, percent: int) -> DataFrame:
                     pa.array(ids, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
                     pa.array(listed, pa.int64()),
+                    pa.array(bits, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_key", "n_shingles", "set_id", "start", "listed"],
+                ["doc_id", "text_key", "n_shingles", "set_id", "start", "listed", "bits"],
             )
 
     return texts.mapInArrow(starts, schema)
@@ -156,41 +162,99 @@ def cheapest_boundary(sets: DataFrame, percent: int) -> int:
 
 
 def _keys(boundary: int, percent: int) -> Column:
-    """What a set is matched on: pairs from its start if it is small, single elements if it may meet a large one."""
+    """What a set is matched on, each with its place in the set's order.
+
+    Small sets have pairs from their start, and sets that may meet a large one have single elements.
+    """
     pairs = F.flatten(
-        F.transform("start", lambda x, i: F.transform(F.slice("start", i + 2, F.size("start")), lambda y: F.xxhash64(x, y)))
+        F.transform(
+            "start",
+            lambda x, i: F.transform(
+                F.slice("start", i + 2, F.size("start")), lambda y: F.struct(F.xxhash64(x, y).alias("key"), i.alias("at"))
+            ),
+        )
     )
     # One element less than for subsets of two is enough to share one.
-    single = F.when(F.size("start") < 2, F.col("start")).otherwise(F.slice("start", 1, F.greatest(F.size("start") - 1, F.lit(1))))
-    none = F.array().cast("array<long>")
+    single = F.transform(
+        F.slice("start", 1, F.greatest(F.size("start") - 1, F.lit(1))), lambda x, i: F.struct(x.alias("key"), i.alias("at"))
+    )
+    none = F.array().cast("array<struct<key: bigint, at: int>>")
     return F.concat(
         F.when(F.col("n_shingles") <= boundary, pairs).otherwise(none),
         F.when(100 * F.col("n_shingles") > percent * boundary, single).otherwise(none),
     )
 
 
+def _promising(lists: DataFrame, group: str, percent: int) -> DataFrame:
+    """The rows of lists that may still link to another group in their list.
+
+    If the key is the first element that two similar sets share, all they share
+    stands at or after it. That bounds the size of the other set by ``most``.
+    """
+    by_key = Window.partitionBy("key")
+    bounded = lists.withColumn("most", (F.col("size") - F.col("at")) * (100 + percent) / percent - F.col("size") + 1e-6)
+    spans = bounded.withColumns(
+        {
+            "low": F.min(group).over(by_key),
+            "high": F.max(group).over(by_key),
+            "smallest": F.min("size").over(by_key),
+            "widest": F.max("most").over(by_key),
+        }
+    )
+    return spans.where("low < high and smallest <= most and size <= widest").drop("low", "high", "smallest", "widest")
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` without those that cannot be similar.
+
+    A bit that only one set has stands for an element that the other lacks. The
+    elements left after those bound what the two can share.
+    """
+    first = sets.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("bits").alias("bits_a"))
+    second = sets.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("bits").alias("bits_b"))
+
+    def alone(mine: str, other: str) -> Column:
+        bits = F.zip_with(mine, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+    most = F.least(F.col("size_a") - alone("bits_a", "bits_b"), F.col("size_b") - alone("bits_b", "bits_a"))
+    joined = pairs.join(first, "a").join(second, "b")
+    return joined.where(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)).select("a", "b")
+
+
 def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id`` and all its shingles, for the documents named in ``wanted``."""
+    """``set_id`` and all shingles of the wanted sets (columns ``set_id``, ``text_key``).
+
+    A fixed number of flags, one for each cell that wanted texts hash to, spares most other texts the work.
+    """
+    cell = F.col("text_key").bitwiseAND(SKETCH_CELLS - 1)
+    flags = np.zeros(SKETCH_CELLS, bool)
+    flags[wanted.select(cell.cast("int").alias("cell")).distinct().toPandas()["cell"].to_numpy()] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(flags))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            for _, found in shingle_sets(batch.column("text")):
+            near = flags[batch.column("text_key").to_numpy() & (SKETCH_CELLS - 1)]
+            for _, found in shingle_sets(batch.column("text").filter(pa.array(near))):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_set_id(found)], pa.int64()), pa.array([found.view(np.int64)], pa.list_(pa.int64()))], ["set_id", "shingles"]
                 )
 
-    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
-    found = texts.join(wanted, same, "left_semi").select("text")
-    return found.mapInArrow(whole, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    found = texts.select("text_key", "text").mapInArrow(whole, "set_id long, shingles array<long>")
+    return found.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar."""
-    first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
+    pairs = land(_possible(pairs, sets, percent), "possible_pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    whole = land(_whole_sets(texts, sets.join(ends, "set_id", "left_semi")), "whole_sets")
+    first = whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
+    second = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * union).select("a", "b")
+    return land(pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * union).select("a", "b"), "links")
 
 
 def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -205,47 +269,58 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
     Repeated rows are equal sets and so in one group. An empty table gives an
     empty result; other columns are ignored.
 
-    Matched sets are first compared with one set of each list, which joins
-    large groups of near copies without looking at all their pairs. What is
-    still unconnected after a few such rounds is compared pair by pair.
+    Matched sets are first compared with one set of each list: the one with the
+    most common start, which in a group of near copies is closest to all. That
+    joins large groups without looking at all their pairs. It is repeated with
+    other sets while it finds links and many pairs are open; then all pairs of
+    a list that are still unconnected are compared.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(content).alias("text_key"), content.alias("text"))
     rows = land(set_starts(texts, percent), "set_starts")
     boundary = cheapest_boundary(rows, percent)
 
+    listed = rows.where("n_shingles > 0").select(
+        "set_id", F.col("n_shingles").cast("int").alias("size"), F.inline(_keys(boundary, percent))
+    )
+    lists = land(_promising(listed, "set_id", percent).drop("most").distinct(), "shared_lists")
+    matched = rows.join(lists.select("set_id").distinct(), "set_id", "left_semi")
+    sets = land(
+        matched.groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles", "listed", "bits")).alias("set")).select("set_id", "set.*"),
+        "matched_sets",
+    )
+    lists = lists.join(sets.select("set_id", "listed"), "set_id")
+
     by_key = Window.partitionBy("key")
-    listed = rows.where("n_shingles > 0").select("set_id", F.explode(_keys(boundary, percent)).alias("key"))
-    listed = listed.withColumns({"low": F.min("set_id").over(by_key), "high": F.max("set_id").over(by_key)})
-    lists = land(listed.where("low < high").select("key", "set_id").distinct(), "shared_lists")
-
-    one_each = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-    wanted = one_each.join(lists.select("set_id").distinct(), "set_id", "left_semi").select("row.*")
-    sets = land(_whole_sets(texts, wanted), "matched_sets")
-
-    links = None
-    open_lists = lists.withColumn("group", F.col("set_id"))
-    for turn in range(STAR_ROUNDS + 1):
-        if turn < STAR_ROUNDS:
-            order = F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "group")
-            centre = open_lists.withColumn("centre", F.min(order).over(by_key))
-            pairs = centre.where(F.col("group") != F.col("centre.group")).select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b"))
+    links = groups = None
+    still_open, turn, last = lists.withColumn("group", F.col("set_id")), 0, False
+    while True:
+        if last:
+            other = still_open.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "group", "size", "most")])
+            pairs = still_open.join(other, "key").where("group < group_b and size_b <= most and size <= most_b")
+            pairs = pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
         else:
-            other = open_lists.select("key", F.col("set_id").alias("b"), F.col("group").alias("group_b"))
-            pairs = open_lists.join(other, "key").where("group < group_b").select(F.col("set_id").alias("a"), "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = land(_links(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
-        if turn == STAR_ROUNDS:
+            order = F.struct(*[-F.col("listed")] * (turn == 0), F.xxhash64("set_id", F.lit(turn)).alias("any"), "set_id", "group")
+            centre = still_open.withColumn("centre", F.min(order).over(by_key))
+            pairs = centre.where(F.col("group") != F.col("centre.group")).select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b"))
+        found = _links(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, sets, percent)
+        fruitless = found.isEmpty()
+        if not fruitless or groups is None:
+            links = found if links is None else links.unionByName(found)
+            groups = connected_components(links)
+        if last:
             break
         grouped = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "key", "set_id", F.coalesce("component", "set_id").alias("group")
+            "key", "set_id", "listed", "size", "at", F.coalesce("component", "set_id").alias("group")
         )
-        apart = grouped.withColumns({"low": F.min("group").over(by_key), "high": F.max("group").over(by_key)}).where("low < high")
-        open_lists = land(apart.drop("low", "high"), "open_lists")
-        if open_lists.isEmpty():
+        still_open = land(_promising(grouped, "group", percent), "open_lists")
+        members = still_open.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
+        members = members.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        rows_left, pairs_left = members.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()
+        if not rows_left:
             break
+        turn += 1
+        last = fruitless or pairs_left <= WORTHWHILE_PAIRS * rows_left
 
     named = rows.select("doc_id", "text_key", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left"
