@@ -85,16 +85,14 @@ def mix_sources(
     of their own; an empty table gives an empty mix.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    rows = land(
-        documents.select(
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col(doc_id).alias("doc_id"),
-            F.col(source).cast("string").alias("source"),
-            F.regexp_count(content, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_tokens"),
-            *([F.struct("*").alias("document")] if with_document else []),
-        ),
-        "mix_documents",
+    uses = documents.select(
+        F.col(doc_id).alias("doc_id"),
+        F.col(source).cast("string").alias("source"),
+        F.regexp_count(content, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_tokens"),
+        F.xxhash64(F.col(doc_id), content).alias("key"),
+        *([F.struct("*").alias("document")] if with_document else []),
     )
+    rows = land(uses.select("source", "n_tokens", "key"), "mix_tokens")
     totals = [(r["source"], r["tokens"]) for r in rows.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).collect()]
     full = [(name, tokens) for name, tokens in totals if tokens]
     everything = sum(tokens for _, tokens in full)
@@ -108,32 +106,37 @@ def mix_sources(
     plan = documents.sparkSession.createDataFrame(
         plan, "source string, weight double, token_budget double, tokens long, passes int, blocks long"
     )
-    # One row per source, collected above: as small as the list of sources.
-    rows = rows.withColumnRenamed("source", "_source").join(
-        F.broadcast(plan), F.col("_source").eqNullSafe(F.col("source"))
-    ).drop("_source")
-    rest = F.col("token_budget") - F.col("passes") * F.col("tokens")
 
-    last = rows.where(rest >= 0.5).withColumns(
-        {"block": F.pmod(F.xxhash64("row_id", "passes", F.lit(seed)), F.col("blocks")), "rest": rest}
-    )
-    order = Window.partitionBy("source").orderBy(F.xxhash64("block", "passes", F.lit(seed)), "block")
-    blocks = (
-        last.groupBy("source", "block", "passes").agg(F.sum("n_tokens").alias("in_block"))
-        .withColumn("before_block", F.sum("in_block").over(order) - F.col("in_block"))
-        .select(F.col("source").alias("_source"), F.col("block").alias("_block"), "in_block", "before_block")
-    )
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
-    last = last.join(blocks, same).where(F.col("before_block") < F.col("rest"))
-    within = Window.partitionBy("source", "block").orderBy(F.xxhash64("row_id", F.lit(seed)), "row_id")
-    whole = F.col("before_block") + F.col("in_block") <= F.col("rest")
-    cut = last.where(~whole).withColumn("before", F.col("before_block") + F.sum("n_tokens").over(within) - F.col("n_tokens"))
-    columns = ["doc_id", "source", "n_tokens", "epoch", "block", "weight", "token_budget"] + ["document"] * with_document
-    part = last.where(whole).unionByName(cut.where(F.col("before") < F.col("rest")).drop("before"))
-    passes = rows.where("passes > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("passes") - 1))).withColumn(
-        "block", F.pmod(F.xxhash64("row_id", "epoch", F.lit(seed)), F.col("blocks"))
+    def planned(frame: DataFrame, plan: DataFrame) -> DataFrame:
+        """``frame`` with the plan of its source, which has one row for each source, and the place in the last pass."""
+        named = frame.withColumnRenamed("source", "_source")
+        joined = named.join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
+        block = F.pmod(F.xxhash64("key", "passes", F.lit(seed)), F.col("blocks"))
+        return joined.withColumns(
+            {"turn": F.struct(F.xxhash64(block, "passes", F.lit(seed)).alias("turn"), block.alias("block")), "place": F.xxhash64("key", F.lit(seed))}
+        )
+
+    rest = F.col("token_budget") - F.col("passes") * F.col("tokens")
+    last = planned(rows, plan).where(rest >= 0.5).withColumn("rest", rest)
+    in_turn, by_place = Window.partitionBy("source").orderBy("turn"), Window.partitionBy("source").orderBy("place")
+    blocks = last.groupBy("source", "turn", "rest").agg(F.sum("n_tokens").alias("n")).withColumn("upto", F.sum("n").over(in_turn))
+    # The block in which a source's budget ends, then the document in it.
+    ends = blocks.where("upto >= rest").groupBy("source", "rest").agg(F.min(F.struct("turn", F.expr("upto - n").alias("before"))).alias("end"))
+    ends = ends.select(F.col("source").alias("_source"), F.col("end.turn").alias("_turn"), "end.before")
+    within = last.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("_source")) & (F.col("turn") == F.col("_turn")))
+    within = within.withColumn("upto", F.col("before") + F.sum("n_tokens").over(by_place))
+    ends = within.where("upto >= rest").groupBy("source").agg(F.min(F.struct("turn", "place")).alias("end"))
+    plan = plan.join(F.broadcast(ends.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+
+    once_more = F.coalesce(F.struct("turn", "place") <= F.col("end"), F.lit(False)).cast("int")
+    return (
+        planned(uses, plan)
+        .withColumn("uses", F.col("passes") + once_more)
+        .where("uses > 0")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("uses") - 1)))
+        .withColumn("block", F.pmod(F.xxhash64("key", "epoch", F.lit(seed)), F.col("blocks")))
+        .select("doc_id", "source", "n_tokens", "epoch", "block", "weight", "token_budget", *["document"] * with_document)
     )
-    return passes.select(columns).unionByName(part.withColumn("epoch", F.col("passes")).select(columns))
 
 
 def mixed_documents(documents: DataFrame, **settings: object) -> DataFrame:
