@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from entityflow.llm.tables import land
 from entityflow.llm.tokens import encoder
@@ -140,17 +141,18 @@ def tokenised_pieces(
     Each document ends with ``END_OF_DOCUMENT``. Columns: ``doc_id``, ``start``
     (tokens of the document before the piece), ``length``, ``ids_crc32`` (of the
     ids as unsigned 32-bit integers), ``doc_tokens``, the length class, the
-    task and the piece's rank in both, and ``ids`` if asked for.
+    task, the piece's rank in both, and the compressed ``packed_ids`` if asked for.
     """
     kind = documents.schema[doc_id].dataType.simpleString()
-    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, class int, task int, rank long" + ", ids array<int>" * with_ids
+    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, class long, task long, rank long"
+    schema += ", packed_ids binary" * with_ids
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), Counter()
         words = encoder(tokenizer)
         for batch in batches:
             rows: list[tuple] = []
-            held: list[np.ndarray] = []
+            packed: list[bytes] = []
             for row, ids in enumerate(words.encode(batch.column("text"))):
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), SEQUENCE_TOKENS):
@@ -159,19 +161,36 @@ def tokenised_pieces(
                     rows.append((row, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), size, task, seen[size]))
                     seen[size] += 1
                     if with_ids:
-                        held.append(piece)
-            row, *numbers = (np.array(x, np.int64) for x in zip(*rows, strict=True)) if rows else [np.zeros(0, np.int64)] * 8
-            columns = [batch.column("doc_id").take(pa.array(row))]
-            columns += [pa.array(x, pa.int32() if i in (4, 5) else pa.int64()) for i, x in enumerate(numbers)]
-            if with_ids:
-                ends = np.cumsum([0, *map(len, held)])
-                flat = np.concatenate([*held, np.zeros(0, "<u4")]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
+                        packed.append(_pack_ids(piece))
+            numbers = np.array(rows, np.int64).reshape(-1, 8)
+            columns = [batch.column("doc_id").take(pa.array(numbers[:, 0])), *(pa.array(x) for x in numbers[:, 1:].T)]
+            columns += [pa.array(packed, pa.binary())] * with_ids
             yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in schema.split(", ")])
 
     return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(pieces, schema)
 
 
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """The ids' low bytes, then their next ones and so on, compressed: alike bytes compress better together."""
+    return pa.compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_ids(pieces: DataFrame) -> DataFrame:
+    """``packed_ids`` replaced with the array ``ids``."""
+    plain = [f for f in pieces.schema.fields if f.name != "packed_ids"]
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("length").to_numpy()
+            raw = [pa.decompress(x.as_buffer(), int(4 * n), "zstd") for x, n in zip(batch.column("packed_ids"), sizes, strict=True)]
+            ids = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(4, -1).T).view("<i4").ravel() for x in raw]
+            flat = pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), flat)
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in plain), lists], [*(f.name for f in plain), "ids"])
+
+    return pieces.mapInArrow(unpacked, T.StructType([*plain, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+
+
 def pack_documents(
     documents: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "doc_id", with_ids: bool = True
 ) -> DataFrame:
@@ -192,18 +211,17 @@ def pack_documents(
             segments.append((size, ranked[size], ranked[size] + each * times, each, sequences))
             ranked[size] += each * times
         sequences += times
-    plan = documents.sparkSession.createDataFrame(segments, "class int, first long, last long, each int, sequence long")
+    plan = documents.sparkSession.createDataFrame(segments, "class long, first long, last long, each long, sequence long")
 
     before = F.sum("n").over(Window.partitionBy("class").orderBy("task")) - F.col("n")
-    ranked_pieces = pieces.join(counts.select("class", "task", before.alias("before")), ["class", "task"]).withColumn(
-        "rank", F.col("rank") + F.col("before")
-    )
+    # Places are found on narrow rows; the ids then move once.
+    narrow = pieces.select("class", "task", "rank", "length").join(counts.select("class", "task", before.alias("before")), ["class", "task"])
+    narrow = narrow.withColumn("in_class", F.col("rank") + F.col("before"))
     # The plan has a few rows per length class, whatever the number of documents.
-    here = (ranked_pieces["class"] == plan["class"]) & F.col("rank").between(F.col("first"), F.col("last") - 1)
-    placed = ranked_pieces.join(F.broadcast(plan), here).withColumn(
-        "sequence_id", F.col("sequence") + F.floor((F.col("rank") - F.col("first")) / F.col("each"))
-    )
-    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
-    return placed.withColumn("offset", F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids
-    )
+    placed = narrow.join(F.broadcast(plan.withColumnRenamed("class", "_class")), F.expr("class = _class and in_class between first and last - 1"))
+    placed = placed.withColumn("sequence_id", F.col("sequence") + F.floor((F.col("in_class") - F.col("first")) / F.col("each")))
+    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "in_class").rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.select("class", "task", "rank", "sequence_id", (F.sum("length").over(in_order) - F.col("length")).alias("offset"))
+    found = pieces.join(placed, ["class", "task", "rank"]).drop("class", "task", "rank")
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return _unpack_ids(found).select(*columns, "ids") if with_ids else found.select(columns)
