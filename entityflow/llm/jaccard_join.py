@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from entityflow.llm.components import connected_components
 from entityflow.llm.shingles import mix, shingle_sets
-from entityflow.llm.tables import land
+from entityflow.llm.tables import Scratch, land
 
 SIMILAR_PERCENT = 75
 SUBSET_SIZE = 2
@@ -29,7 +29,7 @@ LARGEST_BOUNDARY = 256
 SKETCH_CELLS = 1 << 23
 COUNTED_TOGETHER = 5_000_000
 BITMAP_WORDS = 32
-WORTHWHILE_PAIRS = 4
+WORTHWHILE_PAIRS = 1000
 
 
 def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,14 +57,14 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(20)).astype(np.int64) & (SKETCH_CELLS - 1)
 
 
-def frequency_sketch(texts: DataFrame) -> np.ndarray:
+def frequency_sketch(texts: DataFrame, scratch: Scratch) -> np.ndarray:
     """For each cell that shingles hash to, the power of two of the largest count among them.
 
     It has a fixed size. Only the most frequent shingles enter it, at most one
     for every four cells. They put the global order right where it matters, so
     it does no harm that others go uncounted or share a cell.
     """
-    counts = land(
+    counts = scratch.land(
         texts.mapInArrow(_count_repeats, "shingle long, n long")
         .groupBy("shingle")
         .agg(F.floor(F.log2(F.sum("n"))).cast("byte").alias("power")),
@@ -100,9 +100,9 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(flags).view(np.int64)
 
 
-def set_starts(texts: DataFrame, percent: int) -> DataFrame:
+def set_starts(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Per document: set size and id, the first elements in the global order, and the length of the lists they are in."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequency_sketch(texts.select("text")))
+    shared = texts.sparkSession.sparkContext.broadcast(frequency_sketch(texts.select("text"), scratch))
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long, start array<long>, listed long, bits array<long>"
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,16 +245,16 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar."""
-    pairs = land(_possible(pairs, sets, percent), "possible_pairs")
+    pairs = scratch.land(_possible(pairs, sets, percent), "possible_pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    whole = land(_whole_sets(texts, sets.join(ends, "set_id", "left_semi")), "whole_sets")
+    whole = scratch.land(_whole_sets(texts, sets.join(ends, "set_id", "left_semi")), "whole_sets")
     first = whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     second = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return land(pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * union).select("a", "b"), "links")
+    return scratch.land(pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * union).select("a", "b"), "links")
 
 
 def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -277,15 +277,16 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
     """
     content = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(content).alias("text_key"), content.alias("text"))
-    rows = land(set_starts(texts, percent), "set_starts")
+    scratch = Scratch(documents.sparkSession, "similar_sets")
+    rows = scratch.land(set_starts(texts, percent, scratch), "set_starts")
     boundary = cheapest_boundary(rows, percent)
 
     listed = rows.where("n_shingles > 0").select(
         "set_id", F.col("n_shingles").cast("int").alias("size"), F.inline(_keys(boundary, percent))
     )
-    lists = land(_promising(listed, "set_id", percent).drop("most").distinct(), "shared_lists")
+    lists = scratch.land(_promising(listed, "set_id", percent).drop("most").distinct(), "shared_lists")
     matched = rows.join(lists.select("set_id").distinct(), "set_id", "left_semi")
-    sets = land(
+    sets = scratch.land(
         matched.groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles", "listed", "bits")).alias("set")).select("set_id", "set.*"),
         "matched_sets",
     )
@@ -303,17 +304,17 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
             order = F.struct(*[-F.col("listed")] * (turn == 0), F.xxhash64("set_id", F.lit(turn)).alias("any"), "set_id", "group")
             centre = still_open.withColumn("centre", F.min(order).over(by_key))
             pairs = centre.where(F.col("group") != F.col("centre.group")).select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b"))
-        found = _links(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, sets, percent)
+        found = _links(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, sets, percent, scratch)
         fruitless = found.isEmpty()
         if not fruitless or groups is None:
             links = found if links is None else links.unionByName(found)
             groups = connected_components(links)
         if last:
             break
-        grouped = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        grouped = still_open.drop("group", "most").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "key", "set_id", "listed", "size", "at", F.coalesce("component", "set_id").alias("group")
         )
-        still_open = land(_promising(grouped, "group", percent), "open_lists")
+        still_open = scratch.land(_promising(grouped, "group", percent), "open_lists")
         members = still_open.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
         members = members.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
         rows_left, pairs_left = members.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()
@@ -327,9 +328,12 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
     )
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_key"
+    lowest = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    result = land(
+        named.join(smallest, "component", "left").select("doc_id", "n_shingles", lowest.alias("component_id"), "text_key"), "similar_groups"
     )
+    scratch.remove()
+    return result
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from entityflow.session import run_folder
@@ -12,6 +14,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+class Scratch:
+    """Landed tables of one computation, removed when it has landed its result."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, run_folder(spark, name)
+
+    def land(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def land(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the cluster's shared folder and read back.
 
