@@ -19,12 +19,13 @@ _JSON_BLANKS = " \t\n\r"
 def parse_document(body: Column) -> Column:
     """The body as a VARIANT when it is a JSON object, else null.
 
-    The object test looks at the first non-blank character only (a prefix
-    test, not a regular expression, which would scan whole bodies), and the
-    body is parsed once: ``try_parse_json`` is null for malformed text.
+    The parser stops after the first value and ignores what follows it. The
+    body is therefore parsed as the first of two elements of a list: text after
+    the object then makes the list malformed or longer.
     """
     opens_object = F.ltrim(body, F.lit(_JSON_BLANKS)).startswith("{")
-    return F.when(opens_object, F.try_parse_json(body))
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(opens_object & (F.size(items) == 2), F.get(items, F.lit(0)))
 
 
 def field(doc: Column, path: str) -> Column:
@@ -116,10 +117,15 @@ def entity_id(doc: Column) -> Column:
     return F.when(F.schema_of_variant(field(doc, "$.id")) == "BIGINT", typed(doc, "$.id", "bigint"))
 
 
+def entity_name(doc: Column) -> Column:
+    """The ``name`` when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(field(doc, "$.name")) == "STRING", typed(doc, "$.name", "string"))
+
+
 def reject_reason(doc: Column) -> Column:
     """The first rule a detail document breaks, or null when it makes a record."""
     entity_id_value = entity_id(doc)
-    name = typed(doc, "$.name", "string")
+    name = entity_name(doc)
     return (
         F.when(bad_stats(doc), "bad_stats")
         .when(bad_types(doc), "bad_types")

@@ -22,6 +22,7 @@ from entityflow.functions.documents import (
     array_at,
     attribute_map,
     entity_id,
+    entity_name,
     field,
     is_json_true,
     joined_tags,
@@ -187,7 +188,7 @@ def normalise_documents(docs: DataFrame) -> DataFrame:
         "fetched_at",
         reject_reason(doc).alias("reason"),
         entity_id(doc).alias("id"),
-        typed(doc, "$.name", "string").alias("name"),
+        entity_name(doc).alias("name"),
         joined_tags(doc).alias("tags"),
         attribute_map(doc).alias("attrs"),
     )
