@@ -61,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     feed.add_argument("folder")
     feed.add_argument("--store", required=True)
 
+    for command in (ing, feed):
+        command.add_argument("--buckets", type=int, help="buckets of the published tables; default: the session's shuffle partitions")
+
     rep = sub.add_parser("report", help="row counts of the six report queries on the newest snapshot")
     rep.add_argument("--store", required=True)
 
@@ -76,14 +79,14 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
     elif args.command == "ingest":
-        store = SnapshotStore(spark, args.store)
+        store = SnapshotStore(spark, args.store, args.buckets)
         allowed = None if args.groups == "*" else tuple(g for g in args.groups.split(",") if g)
         seed = _seed(spark, store, args.folder) if args.mode == "incremental" else None
         log = tables.read_fetch_log(spark, args.folder)
         number = ingest.ingest(spark, log, store, run_folder(spark, "ingest"), args.mode, seed, allowed)
         store.read_summary(number).show(truncate=False)
     elif args.command == "sync-feed":
-        store = SnapshotStore(spark, args.store)
+        store = SnapshotStore(spark, args.store, args.buckets)
         latest = sync.latest_records(tables.read_records(spark, args.folder))
         number = refresh.incremental_sync(
             spark, store, latest, seed=_seed(spark, store, args.folder), work=run_folder(spark, "sync-feed")
@@ -93,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         summary, results = report.run_report(spark, *SnapshotStore(spark, args.store).read())
         summary.show(truncate=False)
         if "top_dominant_groups" in results:
-            results["top_dominant_groups"].show(truncate=False)
+            for row in results["top_dominant_groups"].toLocalIterator():
+                print(f"{row['tags']}\t{row['dominant_count']}")
     return 0
 
 

@@ -68,15 +68,17 @@ def incremental_sync(
     latest: DataFrame,
     seed: tuple[DataFrame, DataFrame] | None = None,
     work: str | None = None,
-    snapshot: int | None = None,
+    note: str = "incremental",
 ) -> int:
     """Sync ``latest`` (one record per id) into the store; returns the new snapshot.
 
     Before the first commit the store starts from ``seed`` (the tables of an
-    earlier load) or from empty typed tables.
+    earlier load) or from empty typed tables. If records have a ``seq``, the
+    store remembers it for each id.
     """
+    ordered = "seq" in latest.columns
     if work is not None:
-        latest = land(latest.select("id", "name", "tags", "attrs"), f"{work}/incoming")
+        latest = land(latest.select("id", "name", "tags", "attrs", *["seq"] * ordered), f"{work}/incoming")
     from_store = store.latest() is not None and store.laid_out_like_this_store()
     entities, attributes = store.current(seed)
     summary = sync.load_summary(attributes, latest)
@@ -87,8 +89,8 @@ def incremental_sync(
         [(kept_entities, from_store), (new_entities, False)],
         [(kept_attributes, from_store), (new_attributes, False)],
         summary=summary,
-        note="incremental",
-        snapshot=snapshot,
+        note=note,
+        applied=latest.select("id", "seq") if ordered else None,
     )
     _log_summary(store.read_summary(number))
     return number

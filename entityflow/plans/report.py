@@ -31,9 +31,6 @@ REPORT_QUERIES: dict[str, Callable[[DataFrame, Callable[[], DataFrame]], DataFra
     "top_dominant_groups": lambda e, p: analytics.top_dominant_groups_of(p()),
 }
 
-# How many rows of the headline result the log shows.
-SHOWN_ROWS = 50
-
 
 def report_results(entities: DataFrame, attributes: DataFrame) -> dict[str, DataFrame]:
     """The result DataFrames in report order; a query that fails to build is
@@ -88,7 +85,7 @@ def run_report(spark: SparkSession, entities: DataFrame, attributes: DataFrame)
     for name, n in counts:
         log.info("%s returned %d rows", name, n)
     if any(name == "top_dominant_groups" for name, _ in counts):
-        for row in results["top_dominant_groups"].take(SHOWN_ROWS):
+        for row in results["top_dominant_groups"].toLocalIterator():
             log.info("top dominant group: %s", row.asDict())
     summary = spark.createDataFrame(counts, "query string, row_count bigint")
     return summary, results

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entityflow import schemas
+from entityflow.session import path_missing
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,9 @@ class CommitLog:
         try:
             commits = self.spark.read.schema(COMMITS).parquet(self.path)
             row = commits.agg(F.max("snapshot").alias("m")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return None
         return None if row is None else row["m"]
 
@@ -64,6 +67,10 @@ class CommitLog:
         latest = self.latest()
         return latest is not None and latest >= number
 
+    def noted(self, note: str) -> bool:
+        """Whether a version with this note is committed."""
+        return self.latest() is not None and not self.spark.read.schema(COMMITS).parquet(self.path).where(F.col("note") == note).isEmpty()
+
     def commit(self, number: int, note: str = "", buckets: int | None = None) -> None:
         row = self.spark.createDataFrame([(number, note, buckets)], "snapshot bigint, note string, buckets bigint")
         row = row.select("snapshot", F.current_timestamp().alias("committed_at"), "note", "buckets")
@@ -76,24 +83,25 @@ class CommitLog:
         return None if row is None or row["buckets"] is None else int(row["buckets"])
 
 
-# Buckets of a published table: both tables are bucketed by entity id into the
-# same number of buckets, so the per-entity aggregate and the entity join of
-# later reads need no shuffle. Size it so one bucket holds ~128-512 MB.
-DEFAULT_BUCKETS = 64
+APPLIED = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("snapshot", T.LongType())]
+)
 
 
 class SnapshotStore:
     """Entity and attribute tables published atomically under ``root``.
 
-    With ``buckets`` set, both tables are written bucketed and sorted by the
-    entity id and read back through the session catalog with that bucket
-    spec; with ``buckets=None`` they are plain Parquet folders.
+    Both tables are written bucketed and sorted by the entity id and read back
+    through the session catalog with that bucket spec, so the per-entity
+    aggregate and the entity join of later reads need no shuffle. ``buckets``
+    defaults to the session's shuffle partitions, which a cluster sizes to its
+    data; with ``buckets=0`` the tables are plain Parquet folders.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if buckets is None else buckets
         self.commits = CommitLog(spark, f"{self.root}/commits")
         self._prefix = "entityflow_" + hashlib.sha1(self.root.encode()).hexdigest()[:16]
 
@@ -183,14 +191,15 @@ class SnapshotStore:
         summary: DataFrame | None = None,
         note: str = "",
         snapshot: int | None = None,
+        applied: DataFrame | None = None,
     ) -> int:
         """Write both tables as the next snapshot, then commit it; returns its number.
 
         Each table is a DataFrame or a list of ``(part, bucketed)`` pairs, where
         ``bucketed`` says the part comes straight from a bucketed read of this
         store (rows kept from the previous snapshot) and needs no shuffle.
-        ``snapshot`` fixes the number (a streaming batch uses its batch id so
-        that a replayed batch writes the same snapshot again).
+        ``applied`` (``id``, ``seq``) records which record of each id went in, for
+        :meth:`applied_sequences`.
         """
         if isinstance(entities, DataFrame):
             entities = [(entities, False)]
@@ -214,9 +223,28 @@ class SnapshotStore:
         )
         if summary is not None:
             summary.write.mode("overwrite").parquet(f"{folder}/summary")
+        if applied is not None:
+            (
+                applied.select("id", "seq", F.lit(snapshot).cast("bigint").alias("snapshot"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("snapshot")
+                .parquet(f"{self.root}/applied")
+            )
         self.commits.commit(snapshot, note, self.buckets or None)
         log.info("published snapshot %s under %s", snapshot, self.root)
         return snapshot
 
+    def applied_sequences(self) -> DataFrame:
+        """``id`` and the largest ``seq`` that any committed sync applied for it."""
+        latest = self.latest()
+        try:
+            applied = self.spark.read.schema(APPLIED).parquet(f"{self.root}/applied")
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
+            applied = self.spark.createDataFrame([], APPLIED)
+        return applied.where(F.col("snapshot") <= F.lit(latest)).groupBy("id").agg(F.max("seq").alias("seq"))
+
     def committed(self, snapshot: int) -> bool:
         return self.commits.committed(snapshot)

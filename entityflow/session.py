@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +29,8 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/entityflow/{job}/{uuid.uuid4().hex}"
+
+
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"

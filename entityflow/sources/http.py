@@ -66,7 +66,7 @@ def _fetch_slice(pool: ThreadPoolExecutor, fetcher: Fetcher, urls: list) -> pd.D
 
 def _guarded(fetcher: Fetcher):
     def call(url: str) -> tuple:
-        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        at = dt.datetime.now(dt.timezone.utc)
         try:
             status, body, error = fetcher(url)
         except Exception as exc:

@@ -10,20 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from entityflow.session import path_missing
+
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream ``<folder>/<name>.parquet`` (a file or a folder of landed files) in arrival order."""
+    """Stream ``<folder>/<name>.parquet`` (a file or a folder of landed files) in arrival order.
+
+    A stream can read a single file only through a pattern, so the name is given as one that matches nothing else.
+    """
     reader = spark.readStream.schema(schema).option("basePath", folder).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -57,5 +63,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.createDataFrame([], full)

@@ -22,11 +22,12 @@ from entityflow import schemas
 from entityflow.operators import crawl
 from entityflow.plans import ingest
 from entityflow.plans.snapshots import CommitLog
+from entityflow.session import path_missing
 from entityflow.sources.tables import FETCH_LOG
 from entityflow.streaming.common import batch_keyed_writer, read_batches, run_available, stream_table
 
-# How far behind the newest fetch time a landed row may be and still count.
-FETCH_LATENESS = "73 hours"
+# How far behind the newest fetch time a landed row may be and still count: 73 hours, that moment included.
+FETCH_LATENESS = "73 hours 1 second"
 
 
 def dedup_fetches(
@@ -59,8 +60,9 @@ def dedup_fetches(
                 .select("fetch_id")
             )
             rows = rows.join(earlier, "fetch_id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .sortWithinPartitions("landed_date")
@@ -73,7 +75,9 @@ def dedup_fetches(
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)
     try:
         return spark.read.schema(stored).parquet(out).select(*schemas.FETCH_LOG.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.createDataFrame([], schemas.FETCH_LOG)
 
 
