@@ -221,9 +221,13 @@ def rank_by_tag_of(p: DataFrame) -> DataFrame:
 
 
 def top_k_per_tag(entities: DataFrame, attributes: DataFrame, k: int = 3) -> DataFrame:
-    """Rows of :func:`rank_by_tag` ranked at most ``k``, ties at the cut kept."""
-    ranked = rank_by_tag(entities, attributes)
-    return ranked.where(F.col("rank_in_tag") <= k)
+    """Rows of :func:`rank_by_tag` ranked at most ``k``, ties at the cut kept.
+
+    The filter on the rank lets each task drop all but its own first ranks before the shuffle.
+    """
+    rows = participants(entities, attributes).select("entity_id", "name", F.explode(tag_tokens("tags")).alias("tag"), "total")
+    by_total = Window.partitionBy("tag").orderBy(F.desc_nulls_last("total"))
+    return rows.withColumn("rank_in_tag", F.rank().over(by_total)).where(F.col("rank_in_tag") <= k)
 
 
 # ---------------------------------------------------------------- dominance
@@ -299,30 +303,6 @@ def attribute_profile_per_tag(
     )
 
 
-# Splits tags one piece per recursion step with string functions; a cross-check
-# of the array-based split. Spark caps recursive CTEs (spark.sql.cteRecursionLevelLimit,
-# spark.sql.cteRecursionRowLimit), so large tables need those raised.
-SPLIT_TAGS_RECURSIVE_SQL = """
-WITH RECURSIVE parts(id, position, piece, rest) AS (
-    SELECT id, -1, CAST(NULL AS STRING), tags || '/'
-    FROM {entities}
-    WHERE tags IS NOT NULL
-    UNION ALL
-    SELECT id, position + 1, substr(rest, 1, instr(rest, '/') - 1), substr(rest, instr(rest, '/') + 1)
-    FROM parts
-    WHERE rest <> ''
-)
-SELECT id, CAST(position AS INT) AS position, lower(trim(piece)) AS tag
-FROM parts
-WHERE position >= 0 AND lower(trim(piece)) <> ''
-"""
-
-
-def split_tags_recursive(entities: DataFrame) -> DataFrame:
-    """:func:`split_tags` computed by a recursive query instead of ``split``/``explode``."""
-    return entities.sparkSession.sql(SPLIT_TAGS_RECURSIVE_SQL, entities=entities.select("id", "tags"))
-
-
 def count_by_tag_set(entities: DataFrame) -> DataFrame:
     """Entities per normalised tag set: tokens de-duplicated, sorted and joined by '/'.
 

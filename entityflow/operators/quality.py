@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from entityflow.operators.sync import EXPECTED_ATTRIBUTES
 
-# Largest number of distinct attribute names key_grid broadcasts to every task.
-KEY_GRID_BROADCAST_LIMIT = 100_000
-
 
 def orphan_attributes(entities: DataFrame, attributes: DataFrame) -> DataFrame:
     """Attribute rows whose entity id has no entity row."""
@@ -40,14 +37,10 @@ def missing_attributes(
 def key_grid(entities: DataFrame, attributes: DataFrame) -> DataFrame:
     """Every distinct entity id paired with every distinct attribute name.
 
-    The result is a product by definition. The name list is broadcast only
-    after its size is counted and found under the limit; beyond it the
-    product is left to Spark's distributed cartesian product.
+    The result is a product by definition; Spark chooses how to form it from the sizes.
     """
     ids = entities.select(F.col("id").alias("entity_id")).distinct()
     names = attributes.select("attr").distinct()
-    if names.count() <= KEY_GRID_BROADCAST_LIMIT:
-        names = F.broadcast(names)
     return ids.crossJoin(names)
 
 

@@ -203,19 +203,3 @@ def test_approx_quantiles_close_to_exact(spark, data_root):
             target = math.ceil(q * n)
             assert ranks, (tag, col, value)
             assert min(ranks) <= target + 0.01 * n and max(ranks) >= target - 0.01 * n
-
-
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_recursive_split_matches_split(spark, data_root, folder):
-    from entityflow.sources import tables
-
-    e = tables.read_entities(spark, f"{data_root}/{folder}")
-    assert sorted(analytics.split_tags_recursive(e).collect()) == sorted(analytics.split_tags(e).collect())
-
-
-def test_recursive_split_edge_cases(spark):
-    e = spark.createDataFrame(
-        [(1, "x", " Fire //fire"), (2, "y", None), (3, "z", ""), (4, "w", "a/"), (5, "v", "/b")],
-        "id bigint, name string, tags string",
-    )
-    assert sorted(analytics.split_tags_recursive(e).collect()) == sorted(analytics.split_tags(e).collect())
