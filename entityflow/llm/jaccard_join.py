@@ -27,6 +27,7 @@ SIMILAR_PERCENT = 75
 SUBSET_SIZE = 2
 LARGEST_BOUNDARY = 256
 SKETCH_CELLS = 1 << 23
+CHUNK_CELLS = 1 << 16
 COUNTED_TOGETHER = 5_000_000
 BITMAP_WORDS = 32
 WORTHWHILE_PAIRS = 1000
@@ -57,6 +58,23 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(20)).astype(np.int64) & (SKETCH_CELLS - 1)
 
 
+def _collect_cells(cells: DataFrame) -> np.ndarray:
+    """The largest ``value`` of each ``cell``, 0 for cells without one; the cluster packs them into bytes."""
+
+    def packed(rows: pa.Table) -> pa.Table:
+        cells = rows.column("cell").to_numpy()
+        values = np.zeros(CHUNK_CELLS, np.uint8)
+        values[cells % CHUNK_CELLS] = rows.column("value").to_numpy()
+        return pa.table({"chunk": [int(cells[0]) // CHUNK_CELLS], "packed": [values.tobytes()]})
+
+    largest = cells.groupBy("cell").agg(F.max("value").cast("int").alias("value"))
+    chunks = largest.groupBy(F.floor(F.col("cell") / CHUNK_CELLS)).applyInArrow(packed, "chunk long, packed binary")
+    table = np.zeros(SKETCH_CELLS, np.uint8)
+    for row in chunks.toLocalIterator():
+        table[row["chunk"] * CHUNK_CELLS :][:CHUNK_CELLS] = np.frombuffer(row["packed"], np.uint8)
+    return table
+
+
 def frequency_sketch(texts: DataFrame, scratch: Scratch) -> np.ndarray:
     """For each cell that shingles hash to, the power of two of the largest count among them.
 
@@ -76,11 +94,9 @@ def frequency_sketch(texts: DataFrame, scratch: Scratch) -> np.ndarray:
         if total > SKETCH_CELLS // 4:
             break
         least = row["power"]
-    sketch = np.zeros(SKETCH_CELLS, np.uint8)
-    if least is not None:
-        found = counts.where(F.col("power") >= least).toPandas()
-        np.maximum.at(sketch, _cell(found["shingle"].to_numpy().view(np.uint64)), found["power"].to_numpy().astype(np.uint8))
-    return sketch
+    cell = F.shiftright("shingle", 20).bitwiseAND(SKETCH_CELLS - 1)
+    frequent = counts.where(F.col("power") >= F.lit(least))
+    return _collect_cells(frequent.select(cell.alias("cell"), F.col("power").alias("value")))
 
 
 def least_shared(size: int, percent: int) -> int:
@@ -228,12 +244,10 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     A fixed number of flags, one for each cell that wanted texts hash to, spares most other texts the work.
     """
     cell = F.col("text_key").bitwiseAND(SKETCH_CELLS - 1)
-    flags = np.zeros(SKETCH_CELLS, bool)
-    flags[wanted.select(cell.cast("int").alias("cell")).distinct().toPandas()["cell"].to_numpy()] = True
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(flags))
+    shared = texts.sparkSession.sparkContext.broadcast(_collect_cells(wanted.select(cell.alias("cell"), F.lit(1).alias("value"))))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.unpackbits(shared.value).astype(bool)
+        flags = shared.value.astype(bool)
         for batch in batches:
             near = flags[batch.column("text_key").to_numpy() & (SKETCH_CELLS - 1)]
             for _, found in shingle_sets(batch.column("text").filter(pa.array(near))):
