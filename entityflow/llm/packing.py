@@ -32,6 +32,7 @@ CLASS_TOKENS = 8
 END_OF_DOCUMENT = 2
 WORST_EXCESS = 0.002
 MOST_PATTERNS = 4000
+UNPACKED_TOGETHER = 500
 
 
 def _best_pattern(prices: np.ndarray, classes: np.ndarray, capacity: int) -> tuple[float, Counter]:
@@ -180,7 +181,7 @@ def _unpack_ids(pieces: DataFrame) -> DataFrame:
     plain = [f for f in pieces.schema.fields if f.name != "packed_ids"]
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, UNPACKED_TOGETHER) for whole in batches for i in range(0, len(whole), UNPACKED_TOGETHER)):
             sizes = batch.column("length").to_numpy()
             raw = [pa.decompress(x.as_buffer(), int(4 * n), "zstd") for x, n in zip(batch.column("packed_ids"), sizes, strict=True)]
             ids = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(4, -1).T).view("<i4").ravel() for x in raw]

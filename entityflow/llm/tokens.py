@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 from entityflow.llm import shingles
 from entityflow.llm.shingles import document_runs, text_slices, word_hashes
 
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
+WORDS_TOGETHER = 20_000
 WORD_END = "</w>"
 
 # The vocabulary's own rule for cutting text into pieces; a zero byte, which stands between words, is one too.
@@ -37,12 +38,10 @@ def _byte_names() -> dict[str, int]:
     return names | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> list[bytes]:
-    """The chosen words, given where all words start."""
+def _word_spans(offsets: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chosen words begin and end, white space after them included, given where all words start."""
     begin = starts[chosen]
-    stop = np.minimum(np.append(starts, len(data))[chosen + 1], offsets[np.searchsorted(offsets, begin, "right")])
-    raw = data.tobytes()
-    return [raw[a:b].strip() for a, b in zip(begin.tolist(), stop.tolist(), strict=True)]
+    return begin, np.minimum(np.append(starts, offsets[-1])[chosen + 1], offsets[np.searchsorted(offsets, begin, "right")])
 
 
 class WordEncoder:
@@ -78,19 +77,29 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in order; a null text has none."""
         for _, data, offsets in text_slices(column, SLICE_BYTES):
-            parts = []
+            # Each run keeps only its distinct words and small numbers for the rest, so a large slice needs little memory.
+            runs, found = [], []
             for first, last in document_runs(offsets, shingles.SLICE_BYTES):
                 own = offsets[first : last + 1] - offsets[first]
                 hashes, at, starts = word_hashes(data[offsets[first] : offsets[last]], own)
-                parts.append((hashes, at, starts + offsets[first]))
-            starts = np.concatenate([x[2] for x in parts])
-            _, first, which = np.unique(np.concatenate([x[0] for x in parts]), return_index=True, return_inverse=True)
-            ids, ends = self._encode_words(_cut(data, offsets, starts, first))
-            counts = np.diff(ends, prepend=0)
+                distinct, chosen, which = np.unique(hashes, return_index=True, return_inverse=True)
+                begin, stop = _word_spans(own, starts, chosen)
+                runs.append((at, which.astype(np.int32)))
+                found.append((distinct, begin + offsets[first], stop + offsets[first]))
+            hashes, begin, stop = (np.concatenate(x) for x in zip(*found, strict=True))
+            _, chosen, word = np.unique(hashes, return_index=True, return_inverse=True)
+            encoded, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+            for some in np.split(chosen, range(WORDS_TOGETHER, len(chosen), WORDS_TOGETHER)):
+                spans = zip(begin[some].tolist(), stop[some].tolist(), strict=True)
+                ids, ends = self._encode_words([data[a:b].tobytes().strip() for a, b in spans])
+                encoded.append(ids)
+                counts.append(np.diff(ends, prepend=0))
+            ids, counts = np.concatenate(encoded), np.concatenate(counts)
+            ends = np.cumsum(counts)
             done = 0
-            for hashes, at, _ in parts:
-                rows = which[done : done + len(hashes)]
-                done += len(hashes)
+            for (at, which), (distinct, _, _) in zip(runs, found, strict=True):
+                rows = word[done : done + len(distinct)][which]
+                done += len(distinct)
                 sizes = counts[rows]
                 upto = np.append(0, np.cumsum(sizes))
                 places = np.repeat(ends[rows] - upto[1:], sizes) + np.arange(upto[-1])
