@@ -2,6 +2,7 @@
 
     python -m entityflow run QUERY FOLDER [--out PATH] [--show N]
     python -m entityflow ingest FOLDER --store STORE [--mode incremental|full] [--groups a,b]
+    python -m entityflow ingest-live URL --store STORE [--mode incremental|full] [--groups a,b]
     python -m entityflow sync-feed FOLDER --store STORE
     python -m entityflow report --store STORE
 
@@ -21,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from entityflow import jobs, schemas
 from entityflow.operators import crawl, sync
-from entityflow.plans import ingest, refresh, report
+from entityflow.plans import ingest, live, refresh, report
 from entityflow.plans.snapshots import SnapshotStore
 from entityflow.session import run_folder
 from entityflow.sources import tables
@@ -41,6 +42,10 @@ def _seed(spark: SparkSession, store: SnapshotStore, folder: str):
     )
 
 
+def _allowed(groups: str) -> tuple[str, ...] | None:
+    return None if groups == "*" else tuple(g for g in groups.split(",") if g)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="entityflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,14 +59,22 @@ def main(argv: list[str] | None = None) -> int:
     ing = sub.add_parser("ingest", help="crawl landed responses and publish the tables")
     ing.add_argument("folder")
     ing.add_argument("--store", required=True)
-    ing.add_argument("--mode", choices=["incremental", "full"], default="incremental")
-    ing.add_argument("--groups", default=",".join(crawl.DEFAULT_GROUPS), help="allowed group names; '*' for all")
+
+    live_ing = sub.add_parser("ingest-live", help="crawl the API from its index url and publish the tables")
+    live_ing.add_argument("url")
+    live_ing.add_argument("--store", required=True)
+    live_ing.add_argument("--partitions", type=int, default=8, help="tasks that fetch at the same time")
+    live_ing.add_argument("--concurrency", type=int, default=4, help="requests at the same time in each task")
+
+    for command in (ing, live_ing):
+        command.add_argument("--mode", choices=["incremental", "full"], default="incremental")
+        command.add_argument("--groups", default=",".join(crawl.DEFAULT_GROUPS), help="allowed group names; '*' for all")
 
     feed = sub.add_parser("sync-feed", help="sync the record feed into the store incrementally")
     feed.add_argument("folder")
     feed.add_argument("--store", required=True)
 
-    for command in (ing, feed):
+    for command in (ing, live_ing, feed):
         command.add_argument("--buckets", type=int, help="buckets of the published tables; default: the session's shuffle partitions")
 
     rep = sub.add_parser("report", help="row counts of the six report queries on the newest snapshot")
@@ -80,11 +93,26 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
     elif args.command == "ingest":
         store = SnapshotStore(spark, args.store, args.buckets)
-        allowed = None if args.groups == "*" else tuple(g for g in args.groups.split(",") if g)
+        allowed = _allowed(args.groups)
         seed = _seed(spark, store, args.folder) if args.mode == "incremental" else None
         log = tables.read_fetch_log(spark, args.folder)
         number = ingest.ingest(spark, log, store, run_folder(spark, "ingest"), args.mode, seed, allowed)
         store.read_summary(number).show(truncate=False)
+    elif args.command == "ingest-live":
+        store = SnapshotStore(spark, args.store, args.buckets)
+        empty = (spark.createDataFrame([], schemas.ENTITIES), spark.createDataFrame([], schemas.ATTRIBUTES))
+        number = live.ingest_live(
+            spark,
+            args.url,
+            store,
+            run_folder(spark, "ingest-live"),
+            args.mode,
+            empty if store.latest() is None else None,
+            allowed=_allowed(args.groups),
+            partitions=args.partitions,
+            concurrency=args.concurrency,
+        )
+        store.read_summary(number).show(truncate=False)
     elif args.command == "sync-feed":
         store = SnapshotStore(spark, args.store, args.buckets)
         latest = sync.latest_records(tables.read_records(spark, args.folder))

@@ -1,8 +1,7 @@
 """Predicting an entity's first tag from its six attribute values (Spark ML).
 
-Features are the six expected attributes pivoted into columns with an
-explicit value list (no extra pass to discover pivot values; a missing or
-null attribute counts as 0). Entities are split into training and held-out
+Features are the six expected attributes, one column each from a single
+aggregate per entity (a missing or null attribute counts as 0). Entities are split into training and held-out
 sets by a hash of the id, so the split is stable across runs and cluster
 sizes. A random forest is trained with Spark ML's distributed tree learner
 and every participating entity is scored.
@@ -36,18 +35,11 @@ class TagModel:
 
 def attribute_features(entities: DataFrame, attributes: DataFrame, names: Sequence[str] = EXPECTED_ATTRIBUTES) -> DataFrame:
     """``entity_id, tag, <one column per attribute>`` for entities with attribute rows."""
-    wide = (
-        attributes.where(F.col("attr").isin(*names))
-        .groupBy("entity_id")
-        .pivot("attr", list(names))
-        .agg(F.first("value", ignorenulls=True))
-    )
-    has_rows = attributes.select("entity_id").distinct()
+    values = [F.first(F.when(F.col("attr") == n, F.col("value")), ignorenulls=True).alias(_feature(n)) for n in names]
+    wide = attributes.groupBy("entity_id").agg(*values)
     e = entities.select(F.col("id").alias("entity_id"), first_tag("tags").alias("tag"))
-    out = e.join(has_rows, "entity_id", "left_semi").join(wide, "entity_id", "left")
-    return out.select(
-        "entity_id", "tag", *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("double").alias(_feature(n)) for n in names]
-    )
+    features = [F.coalesce(_feature(n), F.lit(0)).cast("double").alias(_feature(n)) for n in names]
+    return e.join(wide, "entity_id").select("entity_id", "tag", *features)
 
 
 def _feature(name: str) -> str:
@@ -62,7 +54,8 @@ def train_and_score(
     entities: DataFrame, attributes: DataFrame, num_trees: int = 20, max_depth: int = 6, seed: int = 7
 ) -> TagModel:
     """Fit on the training ids, score all participating entities."""
-    data = attribute_features(entities, attributes).withColumn("holdout", in_holdout())
+    # The indexer, every level of the forest and the scoring read these rows.
+    data = attribute_features(entities, attributes).withColumn("holdout", in_holdout()).checkpoint()
     features = [_feature(n) for n in EXPECTED_ATTRIBUTES]
     train = data.where(~F.col("holdout") & F.col("tag").isNotNull())
     indexer = StringIndexer(inputCol="tag", outputCol="label", handleInvalid="keep").fit(train)

@@ -114,7 +114,18 @@ def ingest(
     allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS,
 ) -> int:
     """Crawl, then sync incrementally (default) or refresh fully; returns the snapshot."""
-    stages = run_crawl(fetch_log, f"{work}/crawl", allowed)
+    return publish_crawl(spark, run_crawl(fetch_log, f"{work}/crawl", allowed), store, work, mode, seed)
+
+
+def publish_crawl(
+    spark: SparkSession,
+    stages: CrawlStages,
+    store: SnapshotStore,
+    work: str,
+    mode: str = "incremental",
+    seed: tuple[DataFrame, DataFrame] | None = None,
+) -> int:
+    """Publish a crawl's records, synced into the newest snapshot or in place of it; returns the snapshot."""
     latest = incoming_records(stages)
     if mode == "incremental":
         return refresh.incremental_sync(spark, store, latest, seed=seed, work=work)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from entityflow import schemas
 from entityflow.operators import crawl
-from entityflow.plans.ingest import CrawlStages, run_crawl
+from entityflow.plans.ingest import CrawlStages, publish_crawl, run_crawl
 from entityflow.plans.refresh import land
+from entityflow.plans.snapshots import SnapshotStore
 from entityflow.sources.http import Fetcher, fetch_urls, http_get
 
 
@@ -67,3 +68,20 @@ def crawl_live(
     resolved = land(crawl.resolve_default_variants(members, crawl.current_responses(log)), f"{work}/links/variants")
     log = fetch(resolved.select(F.col("detail_url").alias("url")).distinct(), "detail")
     return run_crawl(log, f"{work}/crawl", allowed)
+
+
+def ingest_live(
+    spark: SparkSession,
+    index_url: str,
+    store: SnapshotStore,
+    work: str,
+    mode: str = "incremental",
+    seed: tuple[DataFrame, DataFrame] | None = None,
+    fetcher: Fetcher = http_get,
+    allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS,
+    partitions: int = 8,
+    concurrency: int = 4,
+) -> int:
+    """Crawl the API and publish its records in one run; returns the snapshot."""
+    stages = crawl_live(spark, index_url, work, fetcher, allowed, partitions, concurrency)
+    return publish_crawl(spark, stages, store, work, mode, seed)

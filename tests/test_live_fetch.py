@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import json
 
-from entityflow.plans.live import crawl_live, fetch_urls_live
+from entityflow.plans.live import crawl_live, fetch_urls_live, ingest_live
+from entityflow.plans.snapshots import SnapshotStore
 from entityflow.session import run_folder
 
 B = "https://api.test"
@@ -55,3 +56,21 @@ def test_crawl_live_reaches_records(spark):
     assert records == [(1, 1), (2, 2), (3, 3), (4, 4)]
     rejects = {(r["level"], r["url"], r["reason"]) for r in stages.fetch_rejects.collect()}
     assert rejects == {("detail", f"{B}/entity/5/", "http_error")}
+
+
+def test_ingest_live_publishes_and_then_syncs(spark):
+    store = SnapshotStore(spark, run_folder(spark, "test-live-store"))
+    site = fake_site()
+    ingest_live(spark, f"{B}/index/", store, run_folder(spark, "test-live"), "full", fetcher=make_fetcher(site), partitions=2)
+    assert sorted((r["entity_id"], r["attr"], r["value"]) for r in store.read()[1].collect()) == [(i, "hp", i) for i in range(1, 5)]
+
+    # Entity 1 changes, entity 5 answers at last, and entity 4 fails: its rows stay.
+    site[f"{B}/entity/1/"][1]["stats"] = [{"base_stat": 9, "stat": {"name": "speed"}}]
+    site[f"{B}/entity/5/"] = (200, site[f"{B}/entity/4/"][1] | {"id": 5, "name": "e5"})
+    site[f"{B}/entity/4/"] = (503, None)
+    ingest_live(spark, f"{B}/index/", store, run_folder(spark, "test-live"), fetcher=make_fetcher(site), partitions=2)
+    entities, attributes = store.read()
+    assert sorted((r["id"], r["name"]) for r in entities.collect()) == [(i, f"e{i}") for i in range(1, 6)]
+    assert sorted((r["entity_id"], r["attr"], r["value"]) for r in attributes.collect()) == [
+        (1, "speed", 9), (2, "hp", 2), (3, "hp", 3), (4, "hp", 4), (5, "hp", 4),
+    ]
