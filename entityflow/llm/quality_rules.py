@@ -78,13 +78,37 @@ def _text_statistics(rows: DataFrame) -> DataFrame:
     )
 
 
+def _letters(line: Column) -> Column:
+    """A line's letters in lower case; the line itself if it has none, so that rows of numbers stay different."""
+    letters = F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " "))
+    return F.when(letters == "", F.trim(line)).otherwise(letters)
+
+
 def _line_hashes(lines: str) -> Column:
-    """Per line: the hash of its letters in lower case, and its number of words."""
+    """Per line: the hash of its letters, its number of words, and its smallest piece.
+
+    A piece is the hash of three words in a row, or of three letters in a line
+    without spaces. A line in which a word was changed mostly keeps its smallest one.
+    """
+    split = F.transform(
+        F.transform(lines, lambda line: F.struct(_letters(line).alias("letters"), F.regexp_count(line, F.lit(f"{WORD}+")).alias("words"))),
+        lambda x: F.struct(
+            F.xxhash64(x["letters"]).alias("hash"),
+            x["words"].alias("words"),
+            F.split(x["letters"], F.when(x["letters"].contains(" "), " ").otherwise("")).alias("parts"),
+        ),
+    )
     return F.transform(
-        lines,
-        lambda line: F.struct(
-            F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " "))).alias("hash"),
-            F.regexp_count(line, F.lit(f"{WORD}+")).alias("words"),
+        split,
+        lambda x: F.struct(
+            x["hash"].alias("hash"),
+            x["words"].alias("words"),
+            F.array_min(
+                F.transform(
+                    F.sequence(F.lit(0), F.greatest(F.size(x["parts"]) - 3, F.lit(0))),
+                    lambda i: F.xxhash64(*[F.get(x["parts"], i + k) for k in range(3)]),
+                )
+            ).alias("piece"),
         ),
     )
 
@@ -92,19 +116,37 @@ def _line_hashes(lines: str) -> Column:
 def common_lines(rows: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_HOST) -> DataFrame:
     """``host`` and ``hash`` of lines that more than ``most_documents`` different documents of a host hold.
 
-    Copies and near copies of one document share nearly all their lines and
-    must not make each other look like boilerplate. Documents are therefore
-    told apart by their smallest other line hash, and a line's document count
-    is the effective number of those identities: (sum of sizes) squared over
-    the sum of squared sizes. A thousand near copies count as a few documents,
-    a thousand unrelated ones as a thousand.
+    Pages of one template share most lines and have others of their own; they
+    are different documents. Copies and near copies of one document also share
+    most lines, but must not make each other look like boilerplate: the rest of
+    their lines are edited versions of shared ones. So a document is known by
+    the smallest piece of its own lines, or, if a quarter or more of the lines
+    that are not shared resemble shared ones, by its rarest shared line.
+
+    A line's document count is the effective number of those identities: (sum
+    of sizes) squared over the sum of squared sizes. It stays small if a few of
+    many near copies are taken for documents of their own.
     """
-    hashes = F.array_sort(F.array_distinct("lines.hash"))
-    held = rows.select("host", hashes.alias("hashes")).select(
-        "host", F.explode("hashes").alias("hash"), F.get("hashes", F.lit(0)).alias("first"), F.get("hashes", F.lit(1)).alias("second")
+    held = rows.select("row_id", "host", F.inline(F.array_distinct(F.transform("lines", lambda x: x.dropFields("words")))))
+    frequent = land(
+        held.groupBy("host", "hash").agg(F.min("piece").alias("piece"), F.count(F.lit(1)).alias("n")).where(F.col("n") > most_documents),
+        "frequent_lines",
+    )
+    pieces = frequent.groupBy("host", "piece").agg(F.min("n").alias("n"))
+    lines = held.join(frequent.select("host", "hash", F.lit(True).alias("shared")), ["host", "hash"], "left").join(pieces, ["host", "piece"], "left")
+    own, edited = F.col("n").isNull(), F.col("n").isNotNull() & F.col("shared").isNull()
+    identity = F.struct("n", "piece")
+    documents = (
+        lines.groupBy("row_id", "host")
+        .agg(
+            F.collect_list(F.when(F.col("shared"), F.col("hash"))).alias("hashes"),
+            F.when(F.count_if(own) > 3 * F.count_if(edited), F.min(F.when(own, identity)))
+            .otherwise(F.min(F.when(~own, identity)))
+            .alias("document"),
+        )
+        .select("host", "document", F.explode("hashes").alias("hash"))
     )
-    identity = F.when(F.col("hash") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    sizes = held.groupBy("host", "hash", identity.alias("document")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    sizes = documents.groupBy("host", "hash", "document").agg(F.count(F.lit(1)).cast("double").alias("n"))
     different = F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))
     return sizes.groupBy("host", "hash").agg(different.alias("documents")).where(F.col("documents") > most_documents).drop("documents")
 
@@ -147,7 +189,7 @@ def apply_rules(
         ),
         "text_statistics",
     )
-    lines = rows.select("row_id", "host", F.inline("lines"))
+    lines = rows.select("row_id", "host", F.inline("lines")).drop("piece")
     lost = (
         lines.join(common_lines(rows, most_documents), ["host", "hash"])
         .groupBy("row_id")

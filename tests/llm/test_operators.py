@@ -130,6 +130,23 @@ def test_common_lines_empty_a_document_but_copies_do_not(spark):
     assert [r["doc_id"] for r in found.where("not kept").collect()] == [200]
 
 
+def _line(seed: object, words: int = 12) -> str:
+    draw = random.Random(str(seed))
+    return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(words))
+
+
+def test_lines_of_a_template_are_common_but_those_of_near_copies_are_not(spark):
+    template = [_line(("template", k)) for k in range(6)]
+    rows = [(i, "\n".join([*template[:3], _line(i, 6), *template[3:]]), "pages") for i in range(60)]
+    article = [_line(("article", k)) for k in range(7)]
+    for i in range(60):
+        words = [x.split() for x in article]
+        words[i % 7][i % 12] = f"edited{_line(i, 1)}"
+        rows.append((100 + i, "\n".join(map(" ".join, words)), "copies"))
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: (r["kept"], r["n_common_words"]) for r in found} == {i: (False, 72) if i < 100 else (True, 0) for i, _, _ in rows}
+
+
 def test_mix_meets_its_limits(documents):
     shares = [0.7, 0.2, 0.1]
     exponent = mixing.find_exponent(shares, 2.0)
