@@ -10,7 +10,7 @@ from entityflow.llm.tables import land, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, without the lines that many documents of their source share."""
     return quality_rules.keep_good_documents(docs)
 
 

@@ -41,8 +41,8 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and verdict of the quality rules for every document."""
-    return quality_rules.apply_rules(read_table(spark, folder, "documents")).drop("text_key")
+    """Counts and verdict of the quality rules for every document, and its text without common lines."""
+    return quality_rules.apply_rules(read_table(spark, folder, "documents"))
 
 
 def rank_quality(spark: SparkSession, folder: str) -> DataFrame:

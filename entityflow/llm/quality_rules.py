@@ -19,6 +19,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_DOCUMENTS_PER_HOST = 20
 LEAST_PERCENT_LEFT = 10
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _same_window(windows: str, i: Column, j: Column) -> Column:
@@ -151,41 +152,22 @@ def common_lines(rows: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_HOST)
     return sizes.groupBy("host", "hash").agg(different.alias("documents")).where(F.col("documents") > most_documents).drop("documents")
 
 
-def apply_rules(
-    documents: DataFrame,
-    text: str = "text",
-    doc_id: str = "doc_id",
-    host: str = "source",
-    most_documents: int = MOST_DOCUMENTS_PER_HOST,
-    least_percent_left: int = LEAST_PERCENT_LEFT,
-) -> DataFrame:
-    """One row per document with its counts and the verdict.
+def _without_lines(text: Column, common: Column) -> Column:
+    """The text without the lines whose hashes ``common`` holds; unchanged if that is null."""
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(common, F.xxhash64(_letters(line))))
+    return F.when(common.isNull(), text).otherwise(F.array_join(left, "\n"))
 
-    Columns: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
-    ``n_common_words`` (words in lines that the host repeats) and ``text_key``
-    (a hash of the text, which with ``doc_id`` finds the row again).
 
-    ``base_failed``: under ten words, or over 20% of them in repeated windows.
-    A document that passes is dropped when, without its common lines, under
-    ten words or under ``least_percent_left`` percent of its words are left.
-    A null text has no words and fails; rows without a host form one host;
-    repeated rows get the same verdict; an empty table gives an empty result.
-    """
+def _judged(documents: DataFrame, text: str, host: str, most_documents: int, least_percent_left: int) -> DataFrame:
+    """Each document as a struct ``document``, its text without common lines, its counts and the verdict."""
     rows = documents.select(
-        F.col(doc_id).alias("doc_id"),
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         F.coalesce(F.col(text), F.lit("")).alias("_text"),
     )
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rows = land(
         _text_statistics(rows).select(
-            F.monotonically_increasing_id().alias("row_id"),
-            "doc_id",
-            "host",
-            F.xxhash64("_text").alias("text_key"),
-            *counts,
-            _line_hashes("_lines").alias("lines"),
+            F.monotonically_increasing_id().alias("row_id"), "document", "host", *COUNTS, _line_hashes("_lines").alias("lines")
         ),
         "text_statistics",
     )
@@ -193,7 +175,7 @@ def apply_rules(
     lost = (
         lines.join(common_lines(rows, most_documents), ["host", "hash"])
         .groupBy("row_id")
-        .agg(F.sum("words").cast("long").alias("n_common_words"))
+        .agg(F.sum("words").cast("long").alias("n_common_words"), F.collect_set("hash").alias("common"))
     )
     left = F.col("n_words") - F.col("n_common_words")
     failed = (F.col("n_words") < LEAST_WORDS) | (
@@ -204,14 +186,50 @@ def apply_rules(
         rows.drop("lines", "host")
         .join(lost, "row_id", "left")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0).cast("long")))
-        .select("doc_id", *counts, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "n_common_words", "text_key")
+        .select(
+            "document",
+            *COUNTS,
+            failed.alias("base_failed"),
+            (~failed & ~depleted).alias("kept"),
+            "n_common_words",
+            _without_lines(F.col("document")[text], F.col("common")).alias("text_left"),
+        )
     )
 
 
-def keep_good_documents(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", **limits: int | str) -> DataFrame:
-    """The documents that pass every rule, all columns unchanged."""
-    failed = apply_rules(documents, text, doc_id, **limits).where("not kept").select(
-        F.col("doc_id").alias("_failed_id"), F.col("text_key").alias("_failed_key")
-    )
-    key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    return documents.join(failed, F.col(doc_id).eqNullSafe(F.col("_failed_id")) & (key == F.col("_failed_key")), "left_anti")
+def apply_rules(
+    documents: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    host: str = "source",
+    most_documents: int = MOST_DOCUMENTS_PER_HOST,
+    least_percent_left: int = LEAST_PERCENT_LEFT,
+) -> DataFrame:
+    """One row per document with its counts, the verdict and the text that is left.
+
+    Columns: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
+    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
+    ``n_common_words`` (words in lines that the host repeats) and ``text_left``
+    (the text without those lines). The other counts are of the whole text.
+
+    ``base_failed``: under ten words, or over 20% of them in repeated windows.
+    A document that passes is dropped when, without its common lines, under
+    ten words or under ``least_percent_left`` percent of its words are left.
+    A null text has no words and fails; rows without a host form one host;
+    repeated rows get the same verdict; an empty table gives an empty result.
+    """
+    documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(host).alias("host"))
+    judged = _judged(documents, "text", "host", most_documents, least_percent_left)
+    return judged.select("document.doc_id", *judged.columns[1:])
+
+
+def keep_good_documents(
+    documents: DataFrame,
+    text: str = "text",
+    host: str = "source",
+    most_documents: int = MOST_DOCUMENTS_PER_HOST,
+    least_percent_left: int = LEAST_PERCENT_LEFT,
+) -> DataFrame:
+    """The documents that pass every rule, their text without the lines that the host repeats, other columns unchanged."""
+    kept = _judged(documents, text, host, most_documents, least_percent_left).where("kept")
+    return kept.select(*[F.col("text_left" if c == text else f"document.`{c}`").alias(c) for c in documents.columns])

@@ -147,6 +147,15 @@ def test_lines_of_a_template_are_common_but_those_of_near_copies_are_not(spark):
     assert {r["doc_id"]: (r["kept"], r["n_common_words"]) for r in found} == {i: (False, 72) if i < 100 else (True, 0) for i, _, _ in rows}
 
 
+def test_common_lines_are_removed_from_kept_documents(spark):
+    top, end = _line("top"), _line("end")
+    rows = [(i, f"{top}\n\n{_line(i)}\n 12 \n{end}, {i}", "h", i) for i in range(40)] + [(50, f"{top}\n{_line(50)}", None, 0), (51, None, "h", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, other int")
+    kept = quality_rules.keep_good_documents(documents)
+    assert kept.columns == documents.columns
+    assert {tuple(r) for r in kept.collect()} == {(i, f"\n{_line(i)}", "h", i) for i in range(40)} | {rows[40]}
+
+
 def test_mix_meets_its_limits(documents):
     shares = [0.7, 0.2, 0.1]
     exponent = mixing.find_exponent(shares, 2.0)
