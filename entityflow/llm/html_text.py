@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 1000
 LANDMARK_COST = 12.0
+# Just above what the classifier can say: a block that reads like an article and has content around it overrules its name.
+NAME_COST = 5.0
 NEXT_COST = 0.8
 SIBLING_COST = 0.6
 
@@ -60,26 +62,67 @@ class Block:
     landmark: int
     linked: int
     heading: bool
+    named: bool = False
 
 
-def _landmark(tag: str, attributes: str, around: int) -> int:
-    """-1 inside anything but the article, 1 inside the article, 0 if unmarked; the outer -1 wins."""
-    if around < 0 or tag in _OTHER_TAGS or (tag == "header" and around == 0):
-        return -1
-    if attributes:
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-        if names and tag != "body" and not _OTHER_NAMES.isdisjoint(re.split(r"[\W_]+", names)):
-            return -1
+@dataclass(frozen=True)
+class Element:
+    """An open element: ``landmark`` is -1 inside anything but the article, 1 inside the article, 0 if unmarked.
+
+    ``name`` is the number of the innermost element around it whose names mark it as something else, 0 if there is none.
+    """
+
+    tag: str
+    number: int
+    landmark: int
+    name: int
+
+
+def _open(tag: str, attributes: str, number: int, around: Element) -> Element:
+    """The element that a start tag opens. The outer -1 wins; a name ends the article around it, but not one inside it."""
+    landmark, name = around.landmark, around.name
+    if landmark < 0 or tag in _OTHER_TAGS or (tag == "header" and landmark == 0):
+        return Element(tag, number, -1, name)
+    if attributes and tag not in {"html", "body"}:
         if _HIDDEN.search(attributes):
-            return -1
-    return 1 if tag in _CONTENT_TAGS else around
+            return Element(tag, number, -1, name)
+        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
+        if names and not _OTHER_NAMES.isdisjoint(re.split(r"[\W_]+", names)):
+            return Element(tag, number, 0, number)
+    return Element(tag, number, 1 if tag in _CONTENT_TAGS else landmark, name)
+
+
+def _weigh_names(blocks: list[Block], names: list[int], outer: dict[int, int]) -> None:
+    """Marks the blocks that names speak against.
+
+    Names around most of the page's article text, or around nine tenths of a
+    page without an article element, are those of a wrapper and say nothing.
+    Articles inside other names, such as teasers of related ones, are no landmark.
+    """
+    marked = int(any(block.landmark > 0 for block in blocks))
+    held: dict[int, int] = {0: 0}
+    for block, name in zip(blocks, names, strict=True):
+        if block.landmark == marked:
+            held[name] = held.get(name, 0) + len(block.text)
+    wrapper = max(held, key=held.__getitem__)
+    if not marked and 10 * held[wrapper] < 9 * sum(held.values()):
+        wrapper = 0
+    wrappers = {0}
+    while wrapper:
+        wrappers.add(wrapper)
+        wrapper = outer[wrapper]
+    for block, name in zip(blocks, names, strict=True):
+        if block.landmark >= 0 and name not in wrappers:
+            block.landmark, block.named = 0, True
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, white space collapsed and character references decoded."""
     blocks: list[Block] = []
-    # Open elements: tag, number of the element, landmark.
-    path = [("", 0, 0)]
+    path = [Element("", 0, 0, 0)]
+    # Per block the innermost name around it, and per name the next one outside.
+    names: list[int] = []
+    outer: dict[int, int] = {}
     pieces: list[str] = []
     linked = elements = at = 0
     in_link = False
@@ -88,9 +131,10 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            tag, number, landmark = next(x for x in reversed(path) if x[0] not in _INLINE)
-            parent = path[-2][1] if len(path) > 1 and path[-1][1] == number else number
-            blocks.append(Block(text, parent, path[-1][2], linked, tag in {"h1", "h2", "h3", "h4", "h5", "h6"}))
+            holder = next(x for x in reversed(path) if x.tag not in _INLINE)
+            parent = path[-2].number if len(path) > 1 and path[-1] is holder else holder.number
+            blocks.append(Block(text, parent, path[-1].landmark, linked, holder.tag in {"h1", "h2", "h3", "h4", "h5", "h6"}))
+            names.append(path[-1].name)
         pieces.clear()
         linked = 0
 
@@ -113,23 +157,27 @@ def blocks_of(page: str) -> list[Block]:
         if not inline:
             flush()
         if found["end"]:
-            depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0] == tag), 0)
-            if depth and not (inline and any(x[0] not in _INLINE for x in path[depth:])):
+            depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag), 0)
+            if depth and not (inline and any(x.tag not in _INLINE for x in path[depth:])):
                 del path[depth:]
         elif tag in _EMPTY:
             if tag == "br":
                 pieces.append(" ")
         else:
-            while not inline and path[-1][0] in _INLINE:
+            while not inline and path[-1].tag in _INLINE:
                 path.pop()
-            if path[-1][0] == "p" and not inline or path[-1][0] == tag and tag in _CLOSES_ITSELF:
+            if path[-1].tag == "p" and not inline or path[-1].tag == tag and tag in _CLOSES_ITSELF:
                 path.pop()
             elements += 1
-            path.append((tag, elements, _landmark(tag, found["attributes"], path[-1][2])))
-        in_link = any(x[0] == "a" for x in path[-4:])
+            opened = _open(tag, found["attributes"], elements, path[-1])
+            if opened.name == elements:
+                outer[elements] = path[-1].name
+            path.append(opened)
+        in_link = any(x.tag == "a" for x in path[-4:])
     if at < len(page):
         add(page[at:])
     flush()
+    _weigh_names(blocks, names, outer)
     return blocks
 
 
@@ -226,7 +274,7 @@ def main_text(page: str | None, weights: Iterable[float] = DEFAULT_WEIGHTS) -> s
     margins, edges, last = [], {}, {}
     for i, block in enumerate(blocks):
         looks = sum(w * x for w, x in zip(weights, shape(block), strict=True))
-        margins.append(max(-4.0, min(4.0, looks)) + LANDMARK_COST * block.landmark)
+        margins.append(max(-4.0, min(4.0, looks)) + LANDMARK_COST * block.landmark - NAME_COST * block.named)
         if i:
             edges[i - 1, i] = NEXT_COST
         if block.parent in last:

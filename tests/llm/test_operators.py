@@ -255,6 +255,22 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html class='main-menu-pinned'><body><p>{0}</p></body></html>",
+        "<div class='content-sidebar-wrap'><main><h1>Head</h1><p>{0}</p></main></div>",
+        "<main><div class='no-sidebar'><article><p>{0}</p></article></div></main>",
+        "<div class='has-sidebar'><article><p>{0}</p></article><div class='related'><article>Read this too</article></div></div>",
+        "<div id='search-page'><p>{0}</p><p>{0}</p><p>{0}</p></div>",
+    ],
+)
+def test_names_of_outer_elements_do_not_lose_the_article(page):
+    text = "The river rose all night, and by morning the lower road, the mill and both bridges were under water. " * 5
+    found = html_text.main_text(page.format(text))
+    assert text.strip() in found and "Read this" not in found
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [
         (1, "LICENSE", "Released under the MIT License."),
