@@ -27,10 +27,10 @@ NAME_COST = 5.0
 NEXT_COST = 0.8
 SIBLING_COST = 0.6
 
-# Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|textarea|select|option|button|iframe|object|svg|math|canvas|audio|video|title"
+# Elements whose content is never text of the page. Those in _TOKEN hold no elements and run to their end tag.
+_SILENT = set("noscript template select option button iframe object svg canvas audio video annotation annotation-xml".split())
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})\b[^>]*+>.*?(?:</(?P=silent)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)(?=[\s/>])[^>]*+(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+)>"""
     r"|<[!?/][^>]*+>",
     re.S | re.I,
@@ -39,6 +39,12 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+# Formulas are part of the line they stand in.
+_FORMULA = set(
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+_INLINE |= _FORMULA
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -126,6 +132,8 @@ def blocks_of(page: str) -> list[Block]:
     pieces: list[str] = []
     linked = elements = at = 0
     in_link = False
+    # The open elements from a silent one inwards.
+    silent: list[str] = []
 
     def flush() -> None:
         nonlocal linked
@@ -146,13 +154,32 @@ def blocks_of(page: str) -> list[Block]:
             linked += len(text)
 
     for found in _TOKEN.finditer(page):
-        if found.start() > at:
+        if found.start() > at and not silent:
             add(page[at : found.start()])
         at = found.end()
         tag = found["tag"]
         if tag is None:
             continue
         tag = tag.lower()
+        closed = found["attributes"].endswith("/")
+        if silent:
+            if not found["end"]:
+                if not closed and tag not in _EMPTY:
+                    silent.append(tag)
+                continue
+            if tag in silent:
+                del silent[len(silent) - 1 - silent[::-1].index(tag) :]
+                continue
+            # The end of an element around it also ends a silent one without an end tag.
+            if all(x.tag != tag for x in path):
+                continue
+            silent.clear()
+        elif tag in _SILENT:
+            if not found["end"] and not closed:
+                silent.append(tag)
+            continue
+        if closed and (tag in _FORMULA or tag in {"script", "style", "textarea", "title"}):
+            continue
         inline = tag in _INLINE
         if not inline:
             flush()
@@ -174,7 +201,7 @@ def blocks_of(page: str) -> list[Block]:
                 outer[elements] = path[-1].name
             path.append(opened)
         in_link = any(x.tag == "a" for x in path[-4:])
-    if at < len(page):
+    if at < len(page) and not silent:
         add(page[at:])
     flush()
     _weigh_names(blocks, names, outer)

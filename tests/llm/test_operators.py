@@ -271,6 +271,13 @@ def test_names_of_outer_elements_do_not_lose_the_article(page):
     assert text.strip() in found and "Read this" not in found
 
 
+def test_silent_elements_end_where_they_should():
+    page = """<article><p>The area <math><mi>a</mi><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup></math> is <svg/>small.</p>
+    <datalist><option value=a><option value=b></datalist><p>More <svg><title>x</title><path d="M0"/><text>no</text></svg>text.</p>
+    <select><option>1<option>2</select><script src="x"/><p>Then <button><div>Press</div></button>the <title-word>end</title-word>.</p></article>"""
+    assert html_text.main_text(page) == "The area a=r2 is small.\nMore text.\nThen the\nend\n."
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [
         (1, "LICENSE", "Released under the MIT License."),
