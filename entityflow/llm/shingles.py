@@ -94,7 +94,7 @@ def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[tuple
         hashes, at, _ = word_hashes(data, offsets)
         windows = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
         for k in range(words):
-            windows += hashes[k : len(hashes) - words + 1 + k] * by_word[k]
+            windows += hashes[k : k + len(windows)] * by_word[k]
         windows = mix(windows)
         for row, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
             if b - a >= words:

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from entityflow.llm import (
     quality_rules,
 )
 from entityflow.llm.components import connected_components
+from entityflow.llm.shingles import shingle_sets
 from entityflow.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, block int"
@@ -82,6 +84,13 @@ def test_similar_groups_match_all_pairs(documents):
     assert {r["doc_id"] for r in kept.collect()} - {None} == set(lowest.values())
 
 
+@pytest.mark.parametrize("n", range(7))
+def test_shingles_of_a_single_short_text(n):
+    text = " ".join("abcdefg"[:n])
+    [(row, found)] = shingle_sets(pa.array([text]))
+    assert (row, len(found)) == (0, len(_shingles(text)))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
@@ -201,8 +210,6 @@ def test_column_generation_beats_the_greedy_start():
 
 
 def test_encoder_gives_the_tokenizers_ids(documents, tokenizer):
-    import pyarrow as pa
-
     texts = [r["text"] for r in documents.collect()] + ["It's  DON'T　we'll <|endoftext|> İ é"]
     words = encoder(tokenizer)
     for text, ids in zip(texts, words.encode(pa.array(texts)), strict=True):
