@@ -19,6 +19,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_DOCUMENTS_PER_HOST = 20
 LEAST_PERCENT_LEFT = 10
+END_LETTERS = 16
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -79,37 +80,22 @@ def _text_statistics(rows: DataFrame) -> DataFrame:
     )
 
 
-def _letters(line: Column) -> Column:
-    """A line's letters in lower case; the line itself if it has none, so that rows of numbers stay different."""
-    letters = F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " "))
-    return F.when(letters == "", F.trim(line)).otherwise(letters)
+def _line_hashes(lines: str | Column) -> Column:
+    """Per line: the hash of its letters in lower case, its number of words, and hashes of its start and end.
 
-
-def _line_hashes(lines: str) -> Column:
-    """Per line: the hash of its letters, its number of words, and its smallest piece.
-
-    A piece is the hash of three words in a row, or of three letters in a line
-    without spaces. A line in which a word was changed mostly keeps its smallest one.
+    A line in which a word was changed mostly keeps one of the ends. Lines
+    without letters are compared as they are, so that rows of numbers stay different.
     """
-    split = F.transform(
-        F.transform(lines, lambda line: F.struct(_letters(line).alias("letters"), F.regexp_count(line, F.lit(f"{WORD}+")).alias("words"))),
-        lambda x: F.struct(
-            F.xxhash64(x["letters"]).alias("hash"),
-            x["words"].alias("words"),
-            F.split(x["letters"], F.when(x["letters"].contains(" "), " ").otherwise("")).alias("parts"),
-        ),
+    letters = F.transform(
+        lines, lambda line: F.struct(line.alias("line"), F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " ")).alias("letters"))
     )
     return F.transform(
-        split,
+        letters,
         lambda x: F.struct(
-            x["hash"].alias("hash"),
-            x["words"].alias("words"),
-            F.array_min(
-                F.transform(
-                    F.sequence(F.lit(0), F.greatest(F.size(x["parts"]) - 3, F.lit(0))),
-                    lambda i: F.xxhash64(*[F.get(x["parts"], i + k) for k in range(3)]),
-                )
-            ).alias("piece"),
+            F.xxhash64(F.when(x["letters"] == "", F.trim(x["line"])).otherwise(x["letters"])).alias("hash"),
+            F.regexp_count(x["line"], F.lit(f"{WORD}+")).alias("words"),
+            F.xxhash64(F.substring(x["letters"], 1, END_LETTERS)).alias("start"),
+            F.xxhash64(F.substring(x["letters"], -END_LETTERS, END_LETTERS)).alias("end"),
         ),
     )
 
@@ -121,8 +107,8 @@ def common_lines(rows: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_HOST)
     are different documents. Copies and near copies of one document also share
     most lines, but must not make each other look like boilerplate: the rest of
     their lines are edited versions of shared ones. So a document is known by
-    the smallest piece of its own lines, or, if a quarter or more of the lines
-    that are not shared resemble shared ones, by its rarest shared line.
+    the smallest hash of its own lines, or, if a quarter or more of the lines
+    that are not shared start or end like shared ones, by its rarest shared start.
 
     A line's document count is the effective number of those identities: (sum
     of sizes) squared over the sum of squared sizes. It stays small if a few of
@@ -130,19 +116,24 @@ def common_lines(rows: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_HOST)
     """
     held = rows.select("row_id", "host", F.inline(F.array_distinct(F.transform("lines", lambda x: x.dropFields("words")))))
     frequent = land(
-        held.groupBy("host", "hash").agg(F.min("piece").alias("piece"), F.count(F.lit(1)).alias("n")).where(F.col("n") > most_documents),
+        held.groupBy("host", "hash")
+        .agg(F.min("start").alias("start"), F.min("end").alias("end"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > most_documents),
         "frequent_lines",
     )
-    pieces = frequent.groupBy("host", "piece").agg(F.min("n").alias("n"))
-    lines = held.join(frequent.select("host", "hash", F.lit(True).alias("shared")), ["host", "hash"], "left").join(pieces, ["host", "piece"], "left")
-    own, edited = F.col("n").isNull(), F.col("n").isNotNull() & F.col("shared").isNull()
-    identity = F.struct("n", "piece")
+    lines = (
+        held.join(frequent.select("host", "hash", F.lit(True).alias("shared")), ["host", "hash"], "left")
+        .join(frequent.groupBy("host", "start").agg(F.min("n").alias("n")), ["host", "start"], "left")
+        .join(frequent.select("host", "end", F.lit(True).alias("same_end")).distinct(), ["host", "end"], "left")
+    )
+    like_shared = F.col("n").isNotNull() | F.col("same_end").isNotNull()
+    edited = F.col("shared").isNull() & like_shared
     documents = (
         lines.groupBy("row_id", "host")
         .agg(
             F.collect_list(F.when(F.col("shared"), F.col("hash"))).alias("hashes"),
-            F.when(F.count_if(own) > 3 * F.count_if(edited), F.min(F.when(own, identity)))
-            .otherwise(F.min(F.when(~own, identity)))
+            F.when(F.count_if(~like_shared) > 3 * F.count_if(edited), F.struct(F.lit(0).cast("long").alias("n"), F.min(F.when(~like_shared, F.col("hash"))).alias("key")))
+            .otherwise(F.min(F.when(F.col("n").isNotNull(), F.struct("n", F.col("start").alias("key")))))
             .alias("document"),
         )
         .select("host", "document", F.explode("hashes").alias("hash"))
@@ -154,8 +145,9 @@ def common_lines(rows: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_HOST)
 
 def _without_lines(text: Column, common: Column) -> Column:
     """The text without the lines whose hashes ``common`` holds; unchanged if that is null."""
-    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(common, F.xxhash64(_letters(line))))
-    return F.when(common.isNull(), text).otherwise(F.array_join(left, "\n"))
+    lines = F.split(text, "\n")
+    left = F.filter(F.arrays_zip(lines.alias("line"), _line_hashes(lines)["hash"].alias("hash")), lambda x: ~F.array_contains(common, x["hash"]))
+    return F.when(common.isNull(), text).otherwise(F.array_join(left["line"], "\n"))
 
 
 def _judged(documents: DataFrame, text: str, host: str, most_documents: int, least_percent_left: int) -> DataFrame:
@@ -171,11 +163,13 @@ def _judged(documents: DataFrame, text: str, host: str, most_documents: int, lea
         ),
         "text_statistics",
     )
-    lines = rows.select("row_id", "host", F.inline("lines")).drop("piece")
-    lost = (
+    lines = rows.select("row_id", "host", F.inline("lines")).drop("start", "end")
+    # Landed, so that Spark knows its size: if it is small, the texts are not shuffled for it.
+    lost = land(
         lines.join(common_lines(rows, most_documents), ["host", "hash"])
         .groupBy("row_id")
-        .agg(F.sum("words").cast("long").alias("n_common_words"), F.collect_set("hash").alias("common"))
+        .agg(F.sum("words").cast("long").alias("n_common_words"), F.collect_set("hash").alias("common")),
+        "lost_lines",
     )
     left = F.col("n_words") - F.col("n_common_words")
     failed = (F.col("n_words") < LEAST_WORDS) | (
