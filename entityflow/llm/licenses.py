@@ -37,17 +37,6 @@ TEMPLATES = [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
-    ),
-    (
-        "LGPL-3.0",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License.",
-    ),
     (
         "BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -59,10 +48,67 @@ TEMPLATES = [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    (
+        "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    ),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("ISC", "Licensed under the ISC License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("proprietary", "All rights reserved."),
 ]
+for _licence, _name in [
+    ("GPL-2.0", "General"), ("GPL-3.0", "General"), ("LGPL-2.0", "Library General"), ("LGPL-2.1", "Lesser General"),
+    ("LGPL-3.0", "Lesser General"), ("AGPL-3.0", "Affero General"), ("GPL", "General"), ("LGPL", "Lesser General"), ("AGPL", "Affero General"),
+]:
+    _version = _licence.partition("-")[2].removesuffix(".0")
+    TEMPLATES += [
+        (_licence, f"This work is licensed under the GNU {_name} Public License" + (f", version {_version}." if _version else ".")),
+        (
+            _licence,
+            f"This {'library' if _licence[0] == 'L' else 'program'} is free software: you can redistribute it and/or modify it under the "
+            f"terms of the GNU {_name} Public License as published by the Free Software Foundation"
+            + (f", either version {_version} of the License, or any later version." if _version else "."),
+        ),
+    ]
+for _version in ("4.0", "3.0"):
+    for _short, _long in [
+        ("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"),
+        ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives"),
+    ]:
+        TEMPLATES += [
+            (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}."),
+            (f"CC-{_short}-{_version}", f"This work is licensed under a Creative Commons Attribution{_long} {_version} International License."),
+        ]
+
+# Terms that tell the licences of a family apart, by the part of the identifier that they stand for.
+KINDS = {
+    "GPL": {"LGPL": ["lesser", "library", "lgpl"], "AGPL": ["affero", "agpl"]},
+    "CC": {"SA": ["sa", "sharealike", "alike"], "NC": ["nc", "noncommercial", "non"], "ND": ["nd", "noderivatives", "noderivs"]},
+}
+VERSIONS = {v: [v, f"v{v}", *([v[0], f"v{v[0]}"] if v.endswith(".0") else [])] for v in ("2.0", "2.1", "3.0", "4.0")}
+
+
+def distinguishing_terms(licence: str) -> tuple[list[list[str]], list[str]]:
+    """Groups of terms of which a notice of the licence holds one each, and terms that it never holds."""
+    parts = licence.split("-")
+    family = "GPL" if parts[0].endswith("GPL") else parts[0]
+    if family not in KINDS:
+        return [], []
+    needed = [terms for part, terms in KINDS[family].items() if part in parts]
+    # A program's notice may call it a library, so that word alone does not rule out the general licence.
+    never = [term for part, terms in KINDS[family].items() if part not in parts for term in terms if term != "library"]
+    if parts[-1] in VERSIONS:
+        return [*needed, VERSIONS[parts[-1]]], never
+    return needed, never + [term for terms in VERSIONS.values() for term in terms]
 
 
 def weigh_templates(
@@ -114,7 +160,8 @@ def scan_licences(
     """One row per file: its id, ``path``, ``licence``, ``cosine``, ``found_in`` and ``licence_path``.
 
     ``found_in`` is ``notice`` if a line or paragraph of the file itself matches
-    a template, ``directory`` if the licence comes from the licence file at
+    a template and has the terms that tell its licence from others of the family,
+    ``directory`` if the licence comes from the licence file at
     ``licence_path`` in the nearest directory above, and null if neither does.
     Of several matches the nearest template counts, then the first licence by
     name; of several licence files in a directory the one that matches best,
@@ -153,12 +200,20 @@ def scan_licences(
     near = F.broadcast(spark.createDataFrame(vectors, "template int, licence string, term string, part double"))
     unknown = math.log(1 + max(1, sum(holding.values()))) + 1
     weights = counts.join(known, "term", "left").withColumn("weight", F.col("n") * F.coalesce("inverse", F.lit(unknown)))
-    norms = weights.groupBy("row_id", "passage").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    rules = [(licence, *distinguishing_terms(licence)) for licence in sorted({licence for licence, _ in templates})]
+    telling_apart = sorted({term for _, needed, never in rules for term in [*sum(needed, []), *never]})
+    norms = weights.groupBy("row_id", "passage").agg(
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
+        F.collect_set(F.when(F.col("term").isin(telling_apart), F.col("term"))).alias("marks"),
+    )
+    rules = F.broadcast(spark.createDataFrame(rules, "licence string, needed array<array<string>>, never array<string>"))
     cosines = (
         weights.join(near, "term")
         .groupBy("row_id", "passage", "template", "licence")
         .agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
         .join(norms, ["row_id", "passage"])
+        .join(rules, "licence")
+        .where(F.forall("needed", lambda terms: F.arrays_overlap(terms, "marks")) & ~F.arrays_overlap("never", "marks"))
         .select("row_id", "licence", F.round(F.col("dot") / F.col("norm"), 6).alias("cosine"))
         .where(F.col("cosine") >= least_cosine)
     )

@@ -301,6 +301,20 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_licences_of_a_family_are_told_apart(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        "GPL-2.0": gnu.format("General", 2), "GPL-3.0": gnu.format("General", 3), "LGPL-2.1": gnu.format("Lesser General", 2.1),
+        "AGPL-3.0": gnu.format("Affero General", 3), "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.", "ISC": "Licensed under the ISC License.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.", "MIT": "Released under the MIT License.",
+    }
+    rows = [(name, f"{name}/x.py", text) for name, text in notices.items()]
+    found = licenses.scan_licences(spark.createDataFrame(rows, "doc_id string, path string, text string"))
+    assert {r["doc_id"]: r["licence"] for r in found.collect()} == {name: name for name in notices}
+
+
 def test_empty_tables(spark, tokenizer):
     none = spark.createDataFrame([], SCHEMA + ", path string, html string, quality int")
     results = [
