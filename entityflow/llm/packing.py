@@ -28,6 +28,7 @@ from entityflow.llm.tables import land
 from entityflow.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
+EXACT_TOKENS = 512
 CLASS_TOKENS = 8
 END_OF_DOCUMENT = 2
 WORST_EXCESS = 0.002
@@ -56,13 +57,21 @@ def _best_pattern(prices: np.ndarray, classes: np.ndarray, capacity: int) -> tup
     return float(value[capacity]), pattern
 
 
-def _greedy_patterns(wanted: np.ndarray, classes: np.ndarray, capacity: int) -> tuple[list[Counter], np.ndarray]:
+def length_class(tokens: int) -> int:
+    """The room that a piece is planned with: its own length when short, else rounded up to ``CLASS_TOKENS``."""
+    return tokens if tokens <= EXACT_TOKENS else -(-tokens // CLASS_TOKENS) * CLASS_TOKENS
+
+
+def _greedy_patterns(
+    wanted: np.ndarray, classes: np.ndarray, capacity: int
+) -> tuple[list[Counter], np.ndarray, list[int]]:
     """A first solution: fill a sequence with the longest pieces that fit, and repeat it until a class is used up.
 
-    Each pattern ends one class for good, so the patterns are independent. A
-    class that ends along with another gets an unused pattern of its own.
+    Each pattern ends one class for good and no later pattern holds it, so the
+    patterns are independent. A class that ends along with another gets an
+    unused pattern of its own. Also returns the class that each pattern ends.
     """
-    left, patterns, used, alone = wanted.copy(), [], [], set(range(len(classes)))
+    left, patterns, used, alone, ends = wanted.copy(), [], [], set(range(len(classes))), []
     while (left > 0).any():
         pattern, room = Counter(), capacity
         for i in np.flatnonzero(left)[::-1]:
@@ -75,15 +84,34 @@ def _greedy_patterns(wanted: np.ndarray, classes: np.ndarray, capacity: int) ->
             left[i] = max(0.0, left[i] - n * used[-1]) if i != ended else 0.0
         patterns.append(pattern)
         alone.remove(ended)
+        ends.append(ended)
     patterns += [Counter({i: int(capacity // classes[i])}) for i in alone]
-    return patterns, np.array(used + [0.0] * len(alone))
+    return patterns, np.array(used + [0.0] * len(alone)), [*ends, *alone]
+
+
+def _inverse(patterns: list[Counter], ends: list[int]) -> np.ndarray:
+    """The inverse of the matrix of patterns (columns) by classes (rows).
+
+    With rows in the order in which the classes end, the matrix is triangular
+    and its inverse follows row by row.
+    """
+    place = {i: k for k, i in enumerate(ends)}
+    rows = np.zeros((len(ends), len(ends)))
+    for k, pattern in enumerate(patterns):
+        for i, n in pattern.items():
+            rows[place[i], k] = n
+    inverse = np.zeros_like(rows)
+    for k, row in enumerate(rows):
+        inverse[k] = -np.einsum("i,ij->j", row[:k], inverse[:k]) / row[k]
+        inverse[k, k] = 1 / row[k]
+    return inverse[:, [place[i] for i in range(len(ends))]]
 
 
 def plan_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Patterns (pieces of each class in one sequence) and how many sequences follow each.
 
-    ``demand`` is the number of pieces of each class; a class is its length in
-    units of which a sequence holds ``capacity``. The patterns use up the demand
+    ``demand`` is the number of pieces of each class; a class is the room that
+    its pieces take of a sequence's ``capacity``. The patterns use up the demand
     exactly. New patterns are sought until the linear program is within
     ``WORST_EXCESS`` of a lower bound.
     """
@@ -91,21 +119,19 @@ def plan_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[int,
     if not len(classes):
         return []
     wanted = np.array([demand[int(c)] for c in classes], float)
-    patterns, used = _greedy_patterns(wanted, classes, capacity)
-    columns = np.zeros((len(classes), len(classes)))
-    for k, pattern in enumerate(patterns):
-        columns[list(pattern), k] = list(pattern.values())
-    inverse = np.linalg.inv(columns)
-    least = float(classes @ wanted) / capacity
+    patterns, used, ends = _greedy_patterns(wanted, classes, capacity)
+    inverse = None
+    least = float((classes * wanted).sum()) / capacity
     for _ in range(MOST_PATTERNS):
         if used.sum() <= (1 + WORST_EXCESS) * least:
             break
+        inverse = _inverse(patterns, ends) if inverse is None else inverse
         prices = np.maximum(inverse.sum(axis=0), 0)
         worth, pattern = _best_pattern(prices, classes, capacity)
-        least = max(least, float(prices @ wanted) / worth)
+        least = max(least, float((prices * wanted).sum()) / worth)
         if worth <= 1 + 1e-9:
             break
-        column = inverse[:, list(pattern)] @ np.array(list(pattern.values()), float)
+        column = np.einsum("ij,j->i", inverse[:, list(pattern)], np.array(list(pattern.values()), float))
         ratios = np.where(column > 1e-9, used / np.where(column > 1e-9, column, 1), np.inf)
         leaves = int(ratios.argmin())
         row = inverse[leaves] / column[leaves]
@@ -158,7 +184,7 @@ def tokenised_pieces(
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), SEQUENCE_TOKENS):
                     piece = ids[start : start + SEQUENCE_TOKENS]
-                    size = -(-len(piece) // CLASS_TOKENS)
+                    size = length_class(len(piece))
                     rows.append((row, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), size, task, seen[size]))
                     seen[size] += 1
                     if with_ids:
@@ -207,7 +233,7 @@ def pack_documents(
     counts = pieces.groupBy("class", "task").agg(F.count("*").alias("n"))
     demand = {r["class"]: r["n"] for r in counts.groupBy("class").agg(F.sum("n").alias("n")).collect()}
     segments, ranked, sequences = [], Counter(), 0
-    for pattern, times in plan_patterns(demand, SEQUENCE_TOKENS // CLASS_TOKENS):
+    for pattern, times in plan_patterns(demand, SEQUENCE_TOKENS):
         for size, each in pattern.items():
             segments.append((size, ranked[size], ranked[size] + each * times, each, sequences))
             ranked[size] += each * times

@@ -45,11 +45,11 @@ def _word_spans(offsets: np.ndarray, starts: np.ndarray, chosen: np.ndarray) ->
 
 
 class WordEncoder:
-    """Encodes whole texts to the ids that the tokenizer file gives, without special tokens."""
+    """Encodes whole texts to the ids that the tokenizer file gives; none are added around a text."""
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
+        self._special = [token.content for token in self.whole.get_added_tokens_decoder().values()]
         self.size = self.whole.get_vocab_size()
         names, ranks = _byte_names(), {}
         self._ends = np.zeros(self.size, bool)
@@ -65,8 +65,8 @@ class WordEncoder:
         if not words:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         text = b"\0".join([*words, b""]).decode()
-        # The two encoders differ on text that holds the mark itself, and on a capital sigma.
-        if text.count("\0") > len(words) or "\u03a3" in text:
+        # The two encoders differ on text that holds the mark itself or a special token, and on a capital sigma.
+        if text.count("\0") > len(words) or any(x in text for x in ("\u03a3", *self._special)):
             found = [x.ids for x in self.whole.encode_batch([w.decode() for w in words], add_special_tokens=False)]
             return np.array([i for ids in found for i in ids], np.uint32), np.cumsum([len(ids) for ids in found])
         pieces = _PIECES.findall((text if text.isascii() else unicodedata.normalize("NFC", text)).lower())

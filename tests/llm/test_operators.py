@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from entityflow.llm import (
     exact_dedup,
@@ -209,11 +210,21 @@ def test_column_generation_beats_the_greedy_start():
     assert sum(n for _, n in plan) <= 1.02 * sum(c * n for c, n in demand.items()) / 100 + len(demand)
 
 
+def test_many_length_classes_are_planned_beside_a_session(spark):
+    demand = {packing.length_class(n): n % 7 + 1 for n in range(8, 4096, 8)}
+    plan = packing.plan_patterns(demand, packing.SEQUENCE_TOKENS)
+    used = Counter()
+    for pattern, times in plan:
+        used.update({c: n * times for c, n in pattern.items()})
+    assert used == demand and len(demand) > 480
+    assert sum(n for _, n in plan) <= 1.02 * sum(c * n for c, n in demand.items()) / packing.SEQUENCE_TOKENS + 1
+
+
 def test_encoder_gives_the_tokenizers_ids(documents, tokenizer):
     texts = [r["text"] for r in documents.collect()] + ["It's  DON'T　we'll <|endoftext|> İ é"]
-    words = encoder(tokenizer)
-    for text, ids in zip(texts, words.encode(pa.array(texts)), strict=True):
-        assert ids.tolist() == words.whole.encode(text or "", add_special_tokens=False).ids
+    plain = Tokenizer.from_file(tokenizer)
+    for text, ids in zip(texts, encoder(tokenizer).encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
 def test_language_model_difference(spark, tokenizer):
