@@ -2,7 +2,7 @@
 
     python -m entityflow run QUERY FOLDER [--out PATH] [--show N]
     python -m entityflow ingest FOLDER --store STORE [--mode incremental|full] [--groups a,b]
-    python -m entityflow ingest-live URL --store STORE [--mode incremental|full] [--groups a,b]
+    python -m entityflow ingest-live URL... --store STORE [--mode incremental|full] [--groups a,b]
     python -m entityflow sync-feed FOLDER --store STORE
     python -m entityflow report --store STORE
 
@@ -26,6 +26,7 @@ from entityflow.plans import ingest, live, refresh, report
 from entityflow.plans.snapshots import SnapshotStore
 from entityflow.session import run_folder
 from entityflow.sources import tables
+from entityflow.sources.http import http_api
 
 
 def _query_names() -> list[str]:
@@ -60,8 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("folder")
     ing.add_argument("--store", required=True)
 
-    live_ing = sub.add_parser("ingest-live", help="crawl the API from its index url and publish the tables")
-    live_ing.add_argument("url")
+    live_ing = sub.add_parser("ingest-live", help="crawl the API from its index urls and publish the tables")
+    live_ing.add_argument("urls", nargs="+", metavar="url")
     live_ing.add_argument("--store", required=True)
     live_ing.add_argument("--partitions", type=int, default=8, help="tasks that fetch at the same time")
     live_ing.add_argument("--concurrency", type=int, default=4, help="requests at the same time in each task")
@@ -101,18 +102,17 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest-live":
         store = SnapshotStore(spark, args.store, args.buckets)
         empty = (spark.createDataFrame([], schemas.ENTITIES), spark.createDataFrame([], schemas.ATTRIBUTES))
-        number = live.ingest_live(
-            spark,
-            args.url,
+        done = live.ingest_live(
+            spark.createDataFrame([(url,) for url in args.urls], "url string"),
             store,
             run_folder(spark, "ingest-live"),
             args.mode,
             empty if store.latest() is None else None,
-            allowed=_allowed(args.groups),
-            partitions=args.partitions,
-            concurrency=args.concurrency,
+            http_api(partitions=args.partitions, concurrency=args.concurrency),
+            _allowed(args.groups),
         )
-        store.read_summary(number).show(truncate=False)
+        done.loads.show(truncate=False)
+        store.read_summary(done.snapshot).show(truncate=False)
     elif args.command == "sync-feed":
         store = SnapshotStore(spark, args.store, args.buckets)
         latest = sync.latest_records(tables.read_records(spark, args.folder))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityflow import schemas
-from entityflow.operators import analytics, crawl, predict, quality, sync
+from entityflow.operators import analytics, crawl, history, predict, quality, requests, sync
 from entityflow.plans import changes as plans_changes
-from entityflow.plans import ingest, refresh, report
+from entityflow.plans import ingest, live, refresh, report
 from entityflow.plans.snapshots import SnapshotStore
 from entityflow.session import run_folder
-from entityflow.sources import tables
+from entityflow.sources import http, tables
 from entityflow.streaming import feed, fetches
 
 
@@ -115,6 +115,16 @@ def approx_total_quantiles_per_tag(spark: SparkSession, folder: str) -> DataFram
     return analytics.approx_total_quantiles_per_tag(*_stored(spark, folder))
 
 
+def tag_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities that carry both tags, for every pair of single tags."""
+    return analytics.tag_pair_counts(tables.read_entities(spark, folder))
+
+
+def entity_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per stored entity, written as a table for reports and exports."""
+    return refresh.land(analytics.entity_sheet(*_stored(spark, folder)), f"{run_folder(spark, 'entity_sheet')}/sheet")
+
+
 # ---------------------------------------------------------------- feed and sync
 
 
@@ -348,6 +358,79 @@ def ingest_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "ingest_load_summary", "incremental").read_summary()
 
 
+def _land_in(work: str):
+    return lambda df, name: refresh.land(df, f"{work}/{name}")
+
+
+def ingest_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Request documents link by link from the index urls on, sync their records, describe the result per id.
+
+    The landed responses answer in the network's place; the crawl is told only
+    the index urls.
+    """
+    work = run_folder(spark, "ingest_live")
+    log = _fetch_log(spark, folder)
+    latest = refresh.land_bucketed(crawl.latest_bodies(log), f"{work}/api", "url", ingest.response_buckets(spark))
+    store = SnapshotStore(spark, f"{work}/tables")
+    index_urls = log.where(F.col("stage") == "index").select("url")
+    live.ingest_live(index_urls, store, work, seed=_stored_or_empty(spark, folder), api=http.landed_api(latest))
+    return sync.table_state(*store.read())
+
+
+def load_summary_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, details, records and attribute rows that every listed group loads, failed groups included."""
+    stages = _crawl(spark, folder, "load_summary_per_group", allowed=None)
+    return crawl.group_loads(stages.groups, stages.members, stages.resolved, stages.records)
+
+
+def urls_to_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked urls that gave the crawl no document, with the reason and the links lost."""
+    stages = _crawl(spark, folder, "urls_to_retry")
+    return crawl.urls_to_retry(ingest.links_per_level(stages), stages.responses, _fetch_log(spark, folder))
+
+
+def crawl_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Ages of the responses that the crawl used, per crawl level."""
+    stages = _crawl(spark, folder, "crawl_freshness")
+    links = ingest.links_per_level(stages)
+    return crawl.freshness(links, stages.responses, _fetch_log(spark, folder), ingest.CRAWL_LEVELS)
+
+
+def unreached_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored entities that a crawl of all groups no longer reaches, and when their page last answered."""
+    stages = _crawl(spark, folder, "unreached_entities", allowed=None)
+    current = crawl.accepted(crawl.normalise_documents(crawl.detail_documents(stages.responses)))
+    seen = history.detail_records(_fetch_log(spark, folder))
+    return crawl.unreached_entities(tables.read_entities(spark, folder), stages.records, current, seen)
+
+
+# ---------------------------------------------------------------- history and requests
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every detail record, with the time it held and the responses that showed it."""
+    work = run_folder(spark, "record_history")
+    return history.record_versions(history.detail_records(_fetch_log(spark, folder)), _land_in(work))
+
+
+def report_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities and dominant entities per tag combination at the end of every month with a fetch."""
+    land = _land_in(run_folder(spark, "report_by_month"))
+    log = _fetch_log(spark, folder)
+    records = history.records_by_month(land(history.monthly_responses(log), "responses"), land)
+    return history.report_by_month(records, history.months_fetched(log), analytics.map_is_dominant(F.col("attrs")))
+
+
+def fetch_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median, 95th percentile and maximum of the API's answer times per stage and day."""
+    return requests.fetch_latency(_fetch_log(spark, folder), tables.read_fetch_attempts(spark, folder))
+
+
+def rate_limit_backoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Throttled requests per day, and whether clients waited as told and recovered."""
+    return requests.rate_limit_backoff(tables.read_fetch_attempts(spark, folder))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityflow.functions.tags import lateral_tag_tokens, normalise_tag, tag_pieces, tag_tokens
+from entityflow.schemas import ATTR_MAP
 
 # Attributes whose lead makes an entity dominant, and the two label texts.
 FOCUS_ATTRIBUTES = ("hp", "defense")
@@ -39,18 +40,31 @@ OTHER_LABEL = "not_tanky"
 
 
 def entity_stats(attributes: DataFrame, focus: Sequence[str] = FOCUS_ATTRIBUTES) -> DataFrame:
-    """One row per ``entity_id`` with ``total, attr_rows, top, focus_top``.
+    """One row per ``entity_id`` with ``total, attr_rows, top, focus_top``."""
+    return attributes.groupBy("entity_id").agg(*entity_aggregates(focus))
+
+
+def entity_aggregates(focus: Sequence[str] = FOCUS_ATTRIBUTES) -> list[Column]:
+    """The aggregates ``total, attr_rows, top, focus_top`` over an entity's attribute rows.
 
     ``focus_top`` is the largest value of a focus attribute, where every other
     attribute row counts as 0; null values are ignored by both maxima.
     """
     focus_value = F.when(F.col("attr").isin(*focus), F.col("value")).otherwise(F.lit(0).cast("bigint"))
-    return attributes.groupBy("entity_id").agg(
+    return [
         F.sum("value").alias("total"),
         F.count(F.lit(1)).alias("attr_rows"),
         F.max("value").alias("top"),
         F.max(focus_value).alias("focus_top"),
+    ]
+
+
+def map_is_dominant(attrs: Column, focus: Sequence[str] = FOCUS_ATTRIBUTES) -> Column:
+    """The dominance flag of an attribute map: as in :func:`participants`, and false for an empty map."""
+    focus_values = F.transform(
+        F.map_entries(attrs), lambda e: F.when(e["key"].isin(*focus), e["value"]).otherwise(F.lit(0).cast("bigint"))
     )
+    return F.coalesce(F.array_max(focus_values) == F.array_max(F.map_values(attrs)), F.lit(False))
 
 
 def participants(
@@ -195,6 +209,63 @@ def split_tags(entities: DataFrame) -> DataFrame:
     )
 
 
+def tag_pair_counts(entities: DataFrame) -> DataFrame:
+    """Entities that carry both tags of a pair: ``tag_a, tag_b, entity_count``, ``tag_a`` first by code points.
+
+    An entity's sorted distinct tokens give its pairs within the row, so there is
+    no self-join, and common pairs are counted in each task before the shuffle.
+    """
+    tokens = entities.select(F.array_sort(F.array_distinct(tag_tokens("tags"))).alias("tokens")).where(F.size("tokens") > 1)
+
+    def with_later_ones(a: Column, i: Column) -> Column:
+        later = F.slice("tokens", i + 2, F.size("tokens"))
+        return F.transform(later, lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))
+
+    pairs = F.transform("tokens", with_later_ones)
+    counts = tokens.select(F.explode(F.flatten(pairs)).alias("p")).groupBy("p.tag_a", "p.tag_b")
+    return counts.agg(F.count(F.lit(1)).alias("entity_count"))
+
+
+# ---------------------------------------------------------------- sheet
+
+# Attributes with a column of their own in the entity sheet.
+SHEET_ATTRIBUTES = ("hp", "attack", "defense", "special-attack", "special-defense", "speed")
+
+
+def entity_sheet(
+    entities: DataFrame,
+    attributes: DataFrame,
+    names: Sequence[str] = SHEET_ATTRIBUTES,
+    focus: Sequence[str] = FOCUS_ATTRIBUTES,
+    labels: tuple[str, str] = (DOMINANT_LABEL, OTHER_LABEL),
+) -> DataFrame:
+    """One wide row per entity: its tags as a list, a column per name, the other attributes, total and label.
+
+    A name's hyphens become underscores in its column. Entities without attribute
+    rows have nulls and an empty map. The attribute table is reduced to one row
+    per entity in a single aggregate, before the join.
+    """
+    column = {name: name.replace("-", "_") for name in names}
+    other = F.when(~F.col("attr").isin(*names), F.struct("attr", "value"))
+    wide = attributes.groupBy(F.col("entity_id").alias("id")).agg(
+        *(F.max(F.when(F.col("attr") == name, F.col("value"))).alias(column[name]) for name in names),
+        F.map_from_entries(F.collect_set(other)).alias("other_attrs"),
+        *entity_aggregates(focus),
+    )
+    dominant = F.coalesce(F.col("focus_top") == F.col("top"), F.lit(False))
+    tag_list = F.coalesce(tag_tokens("tags"), F.array().cast("array<string>"))
+    return entities.join(wide, "id", "left").select(
+        "id",
+        "name",
+        "tags",
+        tag_list.alias("tag_list"),
+        *column.values(),
+        F.coalesce("other_attrs", F.create_map().cast(ATTR_MAP)).alias("other_attrs"),
+        "total",
+        F.when(F.col("attr_rows").isNotNull(), label_column(dominant, labels)).alias("label"),
+    )
+
+
 # ---------------------------------------------------------------- ranks
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entityflow.functions.documents import (
+    FIELDS,
+    DocumentFields,
     array_at,
     attribute_map,
     entity_id,
@@ -27,9 +29,12 @@ from entityflow.functions.documents import (
     is_json_true,
     joined_tags,
     parse_document,
+    path,
     reject_reason,
     typed,
 )
+from entityflow.operators.percentiles import exact_percentiles
+from entityflow.session import keep_repeated_keys
 
 # The group names a default crawl follows: only the first group is loaded.
 DEFAULT_GROUPS = ("group-i",)
@@ -50,6 +55,11 @@ def current_responses(fetch_log: DataFrame) -> DataFrame:
     return finish_responses(latest)
 
 
+def latest_bodies(fetch_log: DataFrame) -> DataFrame:
+    """The latest response of every url as it was landed, its body unparsed."""
+    return fetch_log.groupBy("url").agg(*response_aggregates()).select("url", "r.*")
+
+
 def response_aggregates() -> list[F.Column]:
     """Per-url aggregates: the latest response, and whether any fetch was an index fetch."""
     return [
@@ -63,6 +73,7 @@ def response_aggregates() -> list[F.Column]:
 
 def finish_responses(latest: DataFrame) -> DataFrame:
     """Flatten the per-url aggregates and parse the body of a 2xx response."""
+    keep_repeated_keys(latest.sparkSession)
     ok = F.col("r.status").between(200, 299)
     doc = F.when(ok, parse_document(F.col("r.body")))
     return latest.select(
@@ -120,34 +131,40 @@ def index_urls(responses: DataFrame) -> DataFrame:
     return responses.where("listed_as_index").select("url")
 
 
-def list_groups(responses: DataFrame, allowed: Sequence[str] | None = DEFAULT_GROUPS) -> DataFrame:
-    """``index_url, position, name, group_url`` per allowed ``results`` entry of each index."""
+def list_groups(
+    responses: DataFrame, allowed: Sequence[str] | None = DEFAULT_GROUPS, fields: DocumentFields = FIELDS
+) -> DataFrame:
+    """``index_url, position, name, group_url`` per allowed group that an index lists."""
     docs = responses.where(F.col("listed_as_index") & F.col("has_document")).select("url", "doc")
     entries = docs.select(
-        F.col("url").alias("index_url"), F.posexplode(array_at(F.col("doc"), "$.results")).alias("position", "e")
+        F.col("url").alias("index_url"), F.posexplode(array_at(F.col("doc"), path(fields.groups))).alias("position", "e")
     )
     rows = entries.select(
         "index_url",
         F.col("position").cast("int"),
-        typed(F.col("e"), "$.name", "string").alias("name"),
-        typed(F.col("e"), "$.url", "string").alias("group_url"),
+        typed(F.col("e"), path(fields.group_name), "string").alias("name"),
+        typed(F.col("e"), path(fields.group_url), "string").alias("group_url"),
     )
     return rows if allowed is None else rows.where(F.col("name").isin(*allowed))
 
 
-def group_members(responses: DataFrame, group_urls: DataFrame) -> DataFrame:
+def member_links(doc: F.Column, fields: DocumentFields = FIELDS) -> F.Column:
+    """The member urls of a group document; null when it has no list or any member lacks a url."""
+    members = array_at(doc, path(fields.members))
+    urls = F.transform(members, lambda m: typed(m, path(fields.member_url), "string"))
+    return F.when(members.isNotNull() & F.forall(urls, lambda u: u.isNotNull()), urls)
+
+
+def group_members(responses: DataFrame, group_urls: DataFrame, fields: DocumentFields = FIELDS) -> DataFrame:
     """``url, member_urls`` per group document; null when any member lacks a url."""
     docs = documents_for(responses, group_urls)
-    members = array_at(F.col("doc"), "$.members")
-    urls = F.transform(members, lambda m: typed(m, "$.url", "string"))
-    valid = members.isNotNull() & F.forall(urls, lambda u: u.isNotNull())
-    return docs.select("url", F.when(valid, urls).alias("member_urls"))
+    return docs.select("url", member_links(F.col("doc"), fields).alias("member_urls"))
 
 
-def expand_members(groups: DataFrame, responses: DataFrame) -> DataFrame:
+def expand_members(groups: DataFrame, responses: DataFrame, fields: DocumentFields = FIELDS) -> DataFrame:
     """``group_url, position, member_url`` for every listed group; repeats kept."""
     links = groups.where(F.col("group_url").isNotNull()).select("group_url")
-    members = group_members(responses, links.select(F.col("group_url").alias("url"))).where(
+    members = group_members(responses, links.select(F.col("group_url").alias("url")), fields).where(
         F.col("member_urls").isNotNull()
     )
     joined = links.join(members.withColumnRenamed("url", "group_url"), "group_url", "inner")
@@ -156,27 +173,33 @@ def expand_members(groups: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def default_variant_urls(responses: DataFrame, member_urls: DataFrame) -> DataFrame:
+def default_detail_link(doc: F.Column, fields: DocumentFields = FIELDS) -> F.Column:
+    """The detail url of a member document's first default variant; null without one."""
+    variants = array_at(doc, path(fields.variants))
+    defaults = F.filter(variants, lambda v: is_json_true(field(v, path(fields.is_default))))
+    return typed(F.get(defaults, 0), path(fields.variant_entity, fields.detail_url), "string")
+
+
+def default_variant_urls(responses: DataFrame, member_urls: DataFrame, fields: DocumentFields = FIELDS) -> DataFrame:
     """``member_url, detail_url``: the entity link of each member's first default variant."""
     docs = documents_for(responses, member_urls)
-    defaults = F.filter(array_at(F.col("doc"), "$.variants"), lambda v: is_json_true(field(v, "$.is_default")))
-    detail = typed(F.get(defaults, 0), "$.entity.url", "string")
+    detail = default_detail_link(F.col("doc"), fields)
     return docs.select(F.col("url").alias("member_url"), detail.alias("detail_url")).where(
         F.col("detail_url").isNotNull()
     )
 
 
-def resolve_default_variants(members: DataFrame, responses: DataFrame) -> DataFrame:
+def resolve_default_variants(members: DataFrame, responses: DataFrame, fields: DocumentFields = FIELDS) -> DataFrame:
     """``group_url, position, member_url, detail_url`` for members with a default link."""
-    resolved = default_variant_urls(responses, members.select(F.col("member_url").alias("url")))
+    resolved = default_variant_urls(responses, members.select(F.col("member_url").alias("url")), fields)
     return members.join(resolved, "member_url", "inner").select("group_url", "position", "member_url", "detail_url")
 
 
 # ---------------------------------------------------------------- details
 
 
-def normalise_documents(docs: DataFrame) -> DataFrame:
-    """Validate detail documents: ``url, fetch_id, fetched_at, reason, id, name, tags, attrs``.
+def normalise_documents(docs: DataFrame, fields: DocumentFields = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """Validate detail documents: ``url, fetch_id, fetched_at, reason, id, name, tags, attrs`` and the columns to ``keep``.
 
     ``reason`` is null for an accepted record; otherwise the record fields are
     meaningless and the row belongs to the quarantine side.
@@ -186,11 +209,12 @@ def normalise_documents(docs: DataFrame) -> DataFrame:
         "url",
         "fetch_id",
         "fetched_at",
-        reject_reason(doc).alias("reason"),
-        entity_id(doc).alias("id"),
-        entity_name(doc).alias("name"),
-        joined_tags(doc).alias("tags"),
-        attribute_map(doc).alias("attrs"),
+        reject_reason(doc, fields).alias("reason"),
+        entity_id(doc, fields).alias("id"),
+        entity_name(doc, fields).alias("name"),
+        joined_tags(doc, fields=fields).alias("tags"),
+        attribute_map(doc, fields).alias("attrs"),
+        *keep,
     )
 
 
@@ -247,6 +271,32 @@ def group_sizes(responses: DataFrame) -> DataFrame:
     return firsts.join(counts, "group_url", "left").select("index_url", "name", "group_url", "member_count")
 
 
+def group_loads(groups: DataFrame, members: DataFrame, resolved: DataFrame, records: DataFrame) -> DataFrame:
+    """What each listed group loads: ``index_url, position, name, group_url, members, details, records, attribute_rows``.
+
+    Takes the outputs of one crawl. Every listing of a group keeps its row, with
+    zeros when its document gave nothing. The stages hold a group's links once
+    per listing, so a group's counts are divided by its listings. They are
+    summed before the join, and a group with most of the members is no hot task.
+    """
+    one, none = F.lit(1), F.lit(0)
+    counts = ("members", "details", "records", "attribute_rows")
+
+    def measured(rows: DataFrame, *values: F.Column) -> DataFrame:
+        return rows.select("group_url", *(v.cast("bigint").alias(c) for v, c in zip(values, counts, strict=True)))
+
+    steps = measured(members, one, none, none, none).unionByName(measured(resolved, none, one, none, none))
+    steps = steps.unionByName(measured(records, none, none, one, F.size("attrs")))
+    totals = steps.groupBy("group_url").agg(*(F.sum(c).alias(c) for c in counts))
+    listings = groups.groupBy("group_url").agg(F.count(one).alias("_listings"))
+    per_listing = totals.join(listings, "group_url").select(
+        "group_url", *((F.expr(f"{c} div _listings")).alias(c) for c in counts)
+    )
+    return groups.join(per_listing, "group_url", "left").select(
+        "index_url", "position", "name", "group_url", *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts)
+    )
+
+
 def level_links(levels: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """``level, url`` rows of every crawl level, repeats kept."""
     parts = [links.select(F.lit(level).alias("level"), F.col(col).alias("url")) for level, (links, col) in levels.items()]
@@ -256,6 +306,60 @@ def level_links(levels: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
+def urls_to_retry(links: DataFrame, responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Linked urls without a document, as work for the next fetch: ``level, url, reason, links, fetches``.
+
+    ``links`` counts the links that the failure costs, ``fetches`` how often the
+    url was fetched so far. Links are counted before they meet the responses,
+    and only the failed urls' fetches are counted.
+    """
+    wanted = links.groupBy("level", "url").agg(F.count(F.lit(1)).alias("links"))
+    current = responses.select("url", "status", "has_document")
+    lost = wanted.join(current, "url", "left").where(~F.coalesce("has_document", F.lit(False)))
+    fetched = fetch_log.select("url", "fetch_id").join(lost.select("url"), "url", "left_semi").distinct()
+    fetches = fetched.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
+    reason = F.when(F.col("has_document").isNull(), "never_fetched").otherwise(failure_reason())
+    return lost.join(fetches, "url", "left").select(
+        "level", "url", reason.alias("reason"), "links", F.coalesce("fetches", F.lit(0).cast("bigint")).alias("fetches")
+    )
+
+
+def freshness(links: DataFrame, responses: DataFrame, fetch_log: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """How old the responses behind a crawl are: ``level, urls, min_age, p50_age, p90_age, max_age``, in seconds.
+
+    The age of a url is the time from its current response to the newest fetch
+    of the whole log. Every level has a row, with nulls when it has no document.
+    """
+    used = links.distinct().join(responses.where("has_document").select("url", "fetched_at"), "url")
+    newest = fetch_log.agg(F.max("fetched_at").alias("_newest"))
+    every_level = links.sparkSession.createDataFrame([(level,) for level in levels], "level string")
+    # Both small sides have a fixed number of rows: one, and one for each level.
+    seconds = F.floor((F.unix_micros("_newest") - F.unix_micros("fetched_at")) / 1_000_000)
+    ages = used.join(F.broadcast(newest), F.col("fetched_at") <= F.col("_newest")).select("level", seconds.alias("age"))
+    found = exact_percentiles(ages, ["level"], "age", {"p50_age": 50, "p90_age": 90}, total="urls")
+    return every_level.join(found, "level", "left").select(
+        "level",
+        F.coalesce("urls", F.lit(0).cast("bigint")).alias("urls"),
+        F.col("min_value").alias("min_age"),
+        "p50_age",
+        "p90_age",
+        F.col("max_value").alias("max_age"),
+    )
+
+
+def unreached_entities(entities: DataFrame, reached: DataFrame, answering: DataFrame, seen: DataFrame) -> DataFrame:
+    """Stored entities that no crawled record has: ``id, name, tags, answering, last_seen``.
+
+    ``reached`` are the crawled records, ``answering`` the records of all current
+    detail documents (linked or not), and ``seen`` those of all older ones too.
+    """
+    lost = entities.select("id", "name", "tags").join(reached.select("id"), "id", "left_anti")
+    history = seen.groupBy("id").agg(F.max("fetched_at").alias("last_seen"))
+    current = answering.select("id").distinct().withColumn("_answers", F.lit(True))
+    joined = lost.join(history, "id", "left").join(current, "id", "left")
+    return joined.select("id", "name", "tags", F.coalesce("_answers", F.lit(False)).alias("answering"), "last_seen")
+
+
 def link_failures(links: DataFrame, responses: DataFrame) -> DataFrame:
     """Links (``level, url``) whose url gives no document: the fetch rejects of a crawl.
 

@@ -9,12 +9,13 @@ next to the stages.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entityflow.functions.documents import FIELDS, DocumentFields
 from entityflow.operators import crawl, sync
 from entityflow.plans import refresh
 from entityflow.plans.refresh import land, land_bucketed
@@ -53,22 +54,51 @@ def land_responses(fetch_log: DataFrame, work: str, buckets: int | None = None)
 
 
 def run_crawl(
-    fetch_log: DataFrame, work: str, allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS
+    fetch_log: DataFrame,
+    work: str,
+    allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS,
+    fields: DocumentFields = FIELDS,
 ) -> CrawlStages:
     """Crawl index -> groups -> members -> default variants -> details, landing each stage."""
-    return crawl_responses(land_responses(fetch_log, work), work, allowed)
+    return crawl_responses(land_responses(fetch_log, work), work, allowed, fields)
 
 
 def crawl_responses(
-    responses: DataFrame, work: str, allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS
+    responses: DataFrame,
+    work: str,
+    allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS,
+    fields: DocumentFields = FIELDS,
 ) -> CrawlStages:
     """The crawl over an already landed current-responses table."""
-    indexes = crawl.index_urls(responses)
-    groups = land(crawl.list_groups(responses, allowed), f"{work}/groups")
-    members = land(crawl.expand_members(groups, responses), f"{work}/members")
-    resolved = land(crawl.resolve_default_variants(members, responses), f"{work}/variants")
-    docs = crawl.documents_for(responses, resolved.select(F.col("detail_url").alias("url")))
-    normalised = land(crawl.normalise_documents(docs), f"{work}/details")
+    return follow_links(crawl.index_urls(responses), lambda level, urls: responses, work, allowed, fields)
+
+
+def follow_links(
+    indexes: DataFrame,
+    respond: Callable[[str, DataFrame], DataFrame],
+    work: str,
+    allowed: Sequence[str] | None = crawl.DEFAULT_GROUPS,
+    fields: DocumentFields = FIELDS,
+) -> CrawlStages:
+    """Crawl from the index urls, landing each stage before the next one begins.
+
+    ``respond`` is given a crawl level and the urls linked there (repeats
+    included), and returns a responses table that holds at least the answers to
+    them and to all earlier ones.
+    """
+
+    def urls(links: DataFrame, column: str) -> DataFrame:
+        return links.where(F.col(column).isNotNull()).select(F.col(column).alias("url"))
+
+    responses = respond("index", indexes)
+    groups = land(crawl.list_groups(responses, allowed, fields), f"{work}/groups")
+    responses = respond("group", urls(groups, "group_url"))
+    members = land(crawl.expand_members(groups, responses, fields), f"{work}/members")
+    responses = respond("member", urls(members, "member_url"))
+    resolved = land(crawl.resolve_default_variants(members, responses, fields), f"{work}/variants")
+    responses = respond("detail", urls(resolved, "detail_url"))
+    docs = crawl.documents_for(responses, urls(resolved, "detail_url"))
+    normalised = land(crawl.normalise_documents(docs, fields), f"{work}/details")
     records = land(crawl.crawl_records(resolved, normalised), f"{work}/records")
     failures = crawl.link_failures(_levels(indexes, groups, members, resolved), responses)
     fetch_rejects = land(failures, f"{work}/rejects/fetch")
@@ -92,10 +122,14 @@ def _levels(indexes: DataFrame, groups: DataFrame, members: DataFrame, resolved:
     )
 
 
+def links_per_level(stages: CrawlStages) -> DataFrame:
+    """``level, url`` of every link that the crawl followed, repeats kept."""
+    return _levels(stages.index_urls, stages.groups, stages.members, stages.resolved)
+
+
 def coverage(stages: CrawlStages) -> DataFrame:
     """Links, documents and records per crawl level."""
-    links = _levels(stages.index_urls, stages.groups, stages.members, stages.resolved)
-    return crawl.coverage(links, stages.responses, stages.records, CRAWL_LEVELS)
+    return crawl.coverage(links_per_level(stages), stages.responses, stages.records, CRAWL_LEVELS)
 
 
 def incoming_records(stages: CrawlStages) -> DataFrame:

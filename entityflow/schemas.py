@@ -54,6 +54,21 @@ FETCH_LOG = T.StructType(
     ]
 )
 
+# HTTP requests behind the responses: one row per try of a fetch.
+FETCH_ATTEMPTS = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("duration_ms", T.LongType()),
+        T.StructField(
+            "headers",
+            T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])),
+        ),
+    ]
+)
+
 # Shape in which a sync job reports both new tables, one row per id.
 TABLE_STATE = T.StructType(
     [

@@ -34,3 +34,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def path_missing(error: AnalysisException) -> bool:
     """Whether a read failed only because nothing was written there yet."""
     return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def keep_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key, as JSON allows; the last value counts.
+
+    Spark refuses such a document by default, and knows no option of a single query for it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

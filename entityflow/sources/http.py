@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 # A fetcher takes a url and returns (status, body, error).
 Fetcher = Callable[[str], tuple]
 
+# A requester takes distinct urls (column ``url``) and returns one row for each:
+# ``url, status, body, error, fetched_at, fetch_id``.
+Requester = Callable[[DataFrame], DataFrame]
+
 RESPONSE_SCHEMA = "url string, status int, body string, error string, fetched_at timestamp"
 
 
@@ -92,3 +96,36 @@ def fetch_urls(
     spread = urls.select("url").repartition(partitions, "url")
     fetched = spread.mapInPandas(_fetch_partition(fetcher, concurrency, batch_size), RESPONSE_SCHEMA)
     return fetched.withColumn("status", F.col("status").cast("int"))
+
+
+def http_api(fetcher: Fetcher = http_get, partitions: int = 8, concurrency: int = 4) -> Requester:
+    """The network as the API: every requested url is fetched once from the executors."""
+
+    def request(urls: DataFrame) -> DataFrame:
+        fetched = fetch_urls(urls, fetcher, partitions=partitions, concurrency=concurrency)
+        return fetched.withColumn("fetch_id", F.xxhash64("url", "fetched_at"))
+
+    return request
+
+
+def landed_api(latest: DataFrame) -> Requester:
+    """Landed responses as the API: a crawl can be run again, or tried out, without the network.
+
+    ``latest`` has one row per url (see :func:`entityflow.operators.crawl.latest_bodies`),
+    which answers with the times and numbers of its own fetch. Any other url
+    answers with status 404.
+    """
+
+    def request(urls: DataFrame) -> DataFrame:
+        known = latest.select("url", "status", "body", "error", "fetched_at", "fetch_id", F.lit(True).alias("_known"))
+        found = urls.join(known, "url", "left")
+        return found.select(
+            "url",
+            F.when(F.col("_known"), F.col("status")).otherwise(404).alias("status"),
+            "body",
+            "error",
+            F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"),
+            F.coalesce("fetch_id", F.xxhash64("url")).alias("fetch_id"),
+        )
+
+    return request

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from entityflow import schemas
+from entityflow.session import path_missing
 
 STORED_ENTITIES = "stored_entities"
 STORED_STATS = "stored_stats"
 RECORD_FEED = "record_feed"
 FETCH_LOG = "fetch_log"
+FETCH_ATTEMPTS = "fetch_attempts"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,7 +33,9 @@ def read_or_empty(spark: SparkSession, folder: str, name: str, schema: T.StructT
     """The table, or an empty typed DataFrame when it does not exist yet."""
     try:
         return read_table(spark, folder, name, schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -53,3 +57,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def read_fetch_log(spark: SparkSession, folder: str) -> DataFrame:
     """Landed HTTP responses, one row per fetch (copies possible)."""
     return read_table(spark, folder, FETCH_LOG, schemas.FETCH_LOG)
+
+
+def read_fetch_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """HTTP requests sent for the fetches, one row per try."""
+    return read_table(spark, folder, FETCH_ATTEMPTS, schemas.FETCH_ATTEMPTS)

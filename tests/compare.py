@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("stored_entities", "stored_stats", "record_feed", "fetch_log")
+TABLES = ("stored_entities", "stored_stats", "record_feed", "fetch_log", "fetch_attempts")
 
 
 def _norm(v):

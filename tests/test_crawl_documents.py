@@ -108,10 +108,11 @@ def test_responses_pick_latest_and_parse(spark):
         (f"{BASE}/e/", "detail", 200, {"id": 2}, 3, 15),
         (f"{BASE}/e/", "detail", 200, {"id": 2}, 3, 15),    # landed twice
         (f"{BASE}/f/", "detail", 500, {"id": 3}, 3, 16),    # error status with a body
+        (f"{BASE}/g/", "detail", 200, '{"id": 4, "id": 5}', 3, 17),    # a repeated key is still an object
     ]
     r = {x["url"][len(BASE) + 1:-1]: x for x in crawl.current_responses(log_frame(spark, rows)).collect()}
     assert {k: v["has_document"] for k, v in r.items()} == {
-        "a": False, "b": False, "c": False, "d": False, "e": True, "f": False}
+        "a": False, "b": False, "c": False, "d": False, "e": True, "f": False, "g": True}
     assert r["a"]["status"] == 404 and r["a"]["fetch_id"] == 11
     fails = {(x["stage"], x["reason"]): x["url_count"] for x in crawl.fetch_failures(crawl.current_responses(log_frame(spark, rows))).collect()}
     assert fails == {("detail", "http_error"): 2, ("detail", "bad_body"): 2, ("detail", "no_response"): 1}
