@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from entityflow.llm import (
     exact_dedup,
+    filter_audit,
     html_text,
     jaccard_join,
     language_id,
@@ -89,3 +90,9 @@ def score_by_language_models(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus."""
     good = read_table(spark, folder, "labels").where("quality = 1")
     return lm_scoring.cross_entropy_difference(read_table(spark, folder, "documents"), good, tokenizer_file())
+
+
+def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each language, for every order of applying them."""
+    counted = filter_audit.text_counts(read_table(spark, folder, "documents"), keep=("doc_id", "lang"))
+    return filter_audit.audit_filters(counted, read_table(spark, folder, "labels"))

@@ -31,12 +31,13 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = [9, 10, 11, 12, 13, 32]
 _VALUES = _multipliers(256, 11)
-_VALUES[65:91] = _VALUES[97:123]
 _VALUES[_SPACES] = 0
+CASED_BYTES = _VALUES.copy()
+_VALUES[65:91] = _VALUES[97:123]
 _POWERS: list[np.ndarray] = []
 
 
-def _powers(n: int) -> list[np.ndarray]:
+def hash_powers(n: int) -> list[np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
     if not _POWERS or len(_POWERS[0]) < n:
         size = max(n, SLICE_BYTES)
@@ -63,12 +64,15 @@ def text_slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tup
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, by_byte: np.ndarray = _VALUES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in order, each document's first word (one more at the end), and where words start.
 
     A word's hash is a polynomial in its bytes, taken as the difference of two running sums.
+    With ``CASED_BYTES`` capitals count as letters of their own.
     """
-    values = _VALUES[data]
+    values = by_byte[data]
     inside = values != 0
     fresh = np.ones(len(data) + 1, bool)
     np.logical_not(inside[:-1], out=fresh[1:-1])
@@ -76,10 +80,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & fresh[:-1])
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), starts
-    powers, inverses = _powers(len(data))
+    powers, inverses = hash_powers(len(data))
     values *= powers[: len(data)]
     sums = np.cumsum(values, out=values)
-    upto = np.append(sums[starts] - _VALUES[data[starts]] * powers[starts], sums[-1])
+    upto = np.append(sums[starts] - by_byte[data[starts]] * powers[starts], sums[-1])
     return mix(np.diff(upto) * inverses[starts]), np.searchsorted(starts, offsets), starts
 
 
