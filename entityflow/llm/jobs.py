@@ -18,6 +18,7 @@ from entityflow.llm import (
     packing,
     quality_ranker,
     quality_rules,
+    vector_search,
 )
 from entityflow.llm.tables import read_table
 
@@ -96,3 +97,9 @@ def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove in each language, for every order of applying them."""
     counted = filter_audit.text_counts(read_table(spark, folder, "documents"), keep=("doc_id", "lang"))
     return filter_audit.audit_filters(counted, read_table(spark, folder, "labels"))
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.search(vectors, vectors.where("vec_id % 20 = 0"), vector_search.fit(vectors))
