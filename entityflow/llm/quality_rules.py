@@ -20,6 +20,7 @@ MOST_REPEATED_PERCENT = 20
 MOST_DOCUMENTS_PER_HOST = 20
 LEAST_PERCENT_LEFT = 10
 END_LETTERS = 16
+MISTAKEN_PERCENT = 5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -103,18 +104,21 @@ def _line_hashes(lines: str | Column) -> Column:
 def common_lines(rows: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_HOST) -> DataFrame:
     """``host`` and ``hash`` of lines that more than ``most_documents`` different documents of a host hold.
 
+    Copies are merged first: documents of a host with the same lines count once.
+
     Pages of one template share most lines and have others of their own; they
-    are different documents. Copies and near copies of one document also share
-    most lines, but must not make each other look like boilerplate: the rest of
-    their lines are edited versions of shared ones. So a document is known by
-    the smallest hash of its own lines, or, if a quarter or more of the lines
-    that are not shared start or end like shared ones, by its rarest shared start.
-
-    A line's document count is the effective number of those identities: (sum
-    of sizes) squared over the sum of squared sizes. It stays small if a few of
-    many near copies are taken for documents of their own.
+    are different documents. Near copies of one document also share most lines,
+    but must not make each other look like boilerplate: the rest of their lines
+    are edited versions of shared ones. So a document is known by the smallest
+    hash of its own lines, or, if a quarter or more of the lines that are not
+    shared start or end like shared ones, by its rarest shared start.
+
+    A line's documents are these distinct identities. Of many near copies a few
+    can be taken for documents of their own, so ``MISTAKEN_PERCENT`` of the largest
+    identity's texts are taken off.
     """
-    held = rows.select("row_id", "host", F.inline(F.array_distinct(F.transform("lines", lambda x: x.dropFields("words")))))
+    texts = rows.groupBy("host", F.xxhash64("lines").alias("text_id")).agg(F.first("lines").alias("lines"))
+    held = texts.select("text_id", "host", F.inline(F.array_distinct(F.transform("lines", lambda x: x.dropFields("words")))))
     frequent = land(
         held.groupBy("host", "hash")
         .agg(F.min("start").alias("start"), F.min("end").alias("end"), F.count(F.lit(1)).alias("n"))
@@ -128,19 +132,19 @@ def common_lines(rows: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_HOST)
     )
     like_shared = F.col("n").isNotNull() | F.col("same_end").isNotNull()
     edited = F.col("shared").isNull() & like_shared
+    own_key = F.struct(F.lit(0).cast("long").alias("n"), F.min(F.when(~like_shared, F.col("hash"))).alias("key"))
+    shared_key = F.min(F.when(F.col("n").isNotNull(), F.struct("n", F.col("start").alias("key"))))
     documents = (
-        lines.groupBy("row_id", "host")
+        lines.groupBy("text_id", "host")
         .agg(
             F.collect_list(F.when(F.col("shared"), F.col("hash"))).alias("hashes"),
-            F.when(F.count_if(~like_shared) > 3 * F.count_if(edited), F.struct(F.lit(0).cast("long").alias("n"), F.min(F.when(~like_shared, F.col("hash"))).alias("key")))
-            .otherwise(F.min(F.when(F.col("n").isNotNull(), F.struct("n", F.col("start").alias("key")))))
-            .alias("document"),
+            F.when(F.count_if(~like_shared) > 3 * F.count_if(edited), own_key).otherwise(shared_key).alias("document"),
         )
         .select("host", "document", F.explode("hashes").alias("hash"))
     )
-    sizes = documents.groupBy("host", "hash", "document").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    different = F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))
-    return sizes.groupBy("host", "hash").agg(different.alias("documents")).where(F.col("documents") > most_documents).drop("documents")
+    sizes = documents.groupBy("host", "hash", "document").agg(F.count(F.lit(1)).alias("n"))
+    different = 100 * F.count(F.lit(1)) - MISTAKEN_PERCENT * F.max("n")
+    return sizes.groupBy("host", "hash").agg(different.alias("documents")).where(F.col("documents") > 100 * most_documents).drop("documents")
 
 
 def _without_lines(text: Column, common: Column) -> Column:
@@ -150,10 +154,12 @@ def _without_lines(text: Column, common: Column) -> Column:
     return F.when(common.isNull(), text).otherwise(F.array_join(left["line"], "\n"))
 
 
-def _judged(documents: DataFrame, text: str, host: str, most_documents: int, least_percent_left: int) -> DataFrame:
-    """Each document as a struct ``document``, its text without common lines, its counts and the verdict."""
+def _judged(
+    documents: DataFrame, carried: list[str], text: str, host: str, most_documents: int, least_percent_left: int
+) -> DataFrame:
+    """Each document's ``carried`` columns as a struct ``document``, its counts, the verdict and its common lines' hashes."""
     rows = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
+        F.struct(*[F.col(f"`{c}`") for c in carried]).alias("document"),
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         F.coalesce(F.col(text), F.lit("")).alias("_text"),
     )
@@ -164,7 +170,7 @@ def _judged(documents: DataFrame, text: str, host: str, most_documents: int, lea
         "text_statistics",
     )
     lines = rows.select("row_id", "host", F.inline("lines")).drop("start", "end")
-    # Landed, so that Spark knows its size: if it is small, the texts are not shuffled for it.
+    # Landed, so that Spark knows its size: if it is small, the documents are not shuffled for it.
     lost = land(
         lines.join(common_lines(rows, most_documents), ["host", "hash"])
         .groupBy("row_id")
@@ -180,14 +186,7 @@ def _judged(documents: DataFrame, text: str, host: str, most_documents: int, lea
         rows.drop("lines", "host")
         .join(lost, "row_id", "left")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0).cast("long")))
-        .select(
-            "document",
-            *COUNTS,
-            failed.alias("base_failed"),
-            (~failed & ~depleted).alias("kept"),
-            "n_common_words",
-            _without_lines(F.col("document")[text], F.col("common")).alias("text_left"),
-        )
+        .select("document", *COUNTS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "n_common_words", "common")
     )
 
 
@@ -199,12 +198,11 @@ def apply_rules(
     most_documents: int = MOST_DOCUMENTS_PER_HOST,
     least_percent_left: int = LEAST_PERCENT_LEFT,
 ) -> DataFrame:
-    """One row per document with its counts, the verdict and the text that is left.
+    """One row per document with its counts and the verdict; :func:`keep_good_documents` gives the texts.
 
     Columns: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
-    ``n_common_words`` (words in lines that the host repeats) and ``text_left``
-    (the text without those lines). The other counts are of the whole text.
+    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept`` and
+    ``n_common_words`` (words in lines that the host repeats). The other counts are of the whole text.
 
     ``base_failed``: under ten words, or over 20% of them in repeated windows.
     A document that passes is dropped when, without its common lines, under
@@ -213,7 +211,7 @@ def apply_rules(
     repeated rows get the same verdict; an empty table gives an empty result.
     """
     documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(host).alias("host"))
-    judged = _judged(documents, "text", "host", most_documents, least_percent_left)
+    judged = _judged(documents, ["doc_id"], "text", "host", most_documents, least_percent_left).drop("common")
     return judged.select("document.doc_id", *judged.columns[1:])
 
 
@@ -225,5 +223,6 @@ def keep_good_documents(
     least_percent_left: int = LEAST_PERCENT_LEFT,
 ) -> DataFrame:
     """The documents that pass every rule, their text without the lines that the host repeats, other columns unchanged."""
-    kept = _judged(documents, text, host, most_documents, least_percent_left).where("kept")
-    return kept.select(*[F.col("text_left" if c == text else f"document.`{c}`").alias(c) for c in documents.columns])
+    kept = _judged(documents, documents.columns, text, host, most_documents, least_percent_left).where("kept")
+    left = _without_lines(F.col("document")[text], F.col("common"))
+    return kept.select(*[(left if c == text else F.col(f"document.`{c}`")).alias(c) for c in documents.columns])

@@ -157,6 +157,19 @@ def test_lines_of_a_template_are_common_but_those_of_near_copies_are_not(spark):
     assert {r["doc_id"]: (r["kept"], r["n_common_words"]) for r in found} == {i: (False, 72) if i < 100 else (True, 0) for i, _, _ in rows}
 
 
+def test_copies_of_one_page_do_not_hide_the_template_of_others(spark):
+    """100 pages of one template, one of which has 1,000 exact copies and another 400 near ones."""
+    template = [_line(("template", k)) for k in range(6)]
+    page = lambda i: [*template[:3], _line(i, 9), _line(("more", i), 9), *template[3:]]
+    rows = [(i, "\n".join(page(i)), "h") for i in range(100)] + [(1000 + i, "\n".join(page(0)), "h") for i in range(1000)]
+    for i in range(400):
+        lines = [x.split() for x in page(1)]
+        lines[i % 8][i % 9] = f"edited{_line(i, 1)}"
+        rows.append((5000 + i, "\n".join(map(" ".join, lines)), "h"))
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["n_common_words"] for r in found if r["doc_id"] < 5000} == {72} and all(r["kept"] for r in found)
+
+
 def test_common_lines_are_removed_from_kept_documents(spark):
     top, end = _line("top"), _line("end")
     rows = [(i, f"{top}\n\n{_line(i)}\n 12 \n{end}, {i}", "h", i) for i in range(40)] + [(50, f"{top}\n{_line(50)}", None, 0), (51, None, "h", 0)]
