@@ -52,7 +52,7 @@ def rank_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold("doc_id", 4) == 2, F.lit(False))
     labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
-    ranker = quality_ranker.fit(documents.join(labels, "doc_id"))
+    ranker = quality_ranker.fit(documents, labels)
     found = quality_ranker.rank(documents, ranker)
     score = F.col("quality_score")
     return found.select(

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,9 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters in lower case."""
+    """Runs of letters, and of signs like ², in lower case; none if the text has no letter."""
     words = _LETTERS.findall((text or "").lower())
-    return words if any(map(str.isalpha, words)) else []
+    return words if any(map(str.isalpha, chain.from_iterable(words))) else []
 
 
 def grams(word: str, size: int) -> list[str]:

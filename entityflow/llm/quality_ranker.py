@@ -28,13 +28,16 @@ _BYTE_CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&<>", b"|",
 _CLASS_OF_BYTE = np.full(256, len(_BYTE_CLASSES), np.int64)
 for _i, _class in enumerate(_BYTE_CLASSES):
     _CLASS_OF_BYTE[list(_class)] = _i
-N_FEATURES = len(_BYTE_CLASSES) + 5
+WORD_BUCKETS = 128
+N_SHAPES = len(_BYTE_CLASSES) + 5
+N_FEATURES = N_SHAPES + WORD_BUCKETS
 
 
 def features(column: pa.Array) -> np.ndarray:
-    """One row per text: shares of byte classes, repetition of words, word length and size.
+    """One row per text: shares of byte classes, repetition of words, word length and size, and shares of hashed words.
 
-    Shares enter as square roots, which spreads the small ones. A text without words has zeros.
+    Shares enter as square roots, which spreads the small ones. A text without
+    words has zeros, and no other text has zeros only.
     """
     out = np.zeros((len(column), N_FEATURES))
     k = len(_BYTE_CLASSES)
@@ -49,7 +52,8 @@ def features(column: pa.Array) -> np.ndarray:
             own = words[i:j]
             pairs = own[1:] * np.uint64(3) + own[:-1]
             out[row, :k] = np.bincount(kinds[a:b], minlength=k + 1)[:k] / (b - a)
-            out[row, k:] = (
+            out[row, N_SHAPES:] = np.bincount((own % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=WORD_BUCKETS) / (j - i)
+            out[row, k:N_SHAPES] = (
                 again[i + 1 : j].mean() if j > i + 1 else 0,
                 1 - len(np.unique(pairs)) / len(pairs) if len(pairs) else 0,
                 1 - len(np.unique(own)) / (j - i),
@@ -69,8 +73,10 @@ class Ranker:
     cut: float
 
     def score(self, x: np.ndarray) -> np.ndarray:
+        """Scores of :func:`features`; a text without words is worth nothing."""
         raw = (x - self.mean) / self.scale @ self.weights - self.cut
-        return 1 / (1 + np.exp(-np.clip(raw + np.log(THRESHOLD / (1 - THRESHOLD)), -50, 50)))
+        scores = 1 / (1 + np.exp(-np.clip(raw + np.log(THRESHOLD / (1 - THRESHOLD)), -50, 50)))
+        return np.where(x.any(axis=1), scores, 0.0)
 
 
 def train(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = STEPS, penalty: float = 1e-3) -> Ranker:
@@ -96,17 +102,27 @@ def train(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = STEP
     return Ranker(mean, scale, weights, float(np.quantile(z @ weights, 1 - good.mean(), method="midpoint")))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> Ranker:
-    """A ranker from rows labelled 1 (good) or 0 (bad).
+def fit(
+    documents: DataFrame,
+    labels: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    label: str = "quality",
+    sample_rows: int = SAMPLE_ROWS,
+) -> Ranker:
+    """A ranker from ``labels``, which mark some ids 1 (good) or 0 (bad); others are ignored.
 
-    Features are computed on the cluster; the driver fits about ``sample_rows``
-    random rows of them, split evenly between the labels.
+    About ``sample_rows`` random labels are used, split evenly between the two
+    kinds. They are few by that limit, so they are sent to the documents and no
+    text is shuffled. Features are computed on the cluster, the driver fits them.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    marked = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    sizes = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     if not sizes:
         return train(np.zeros((0, N_FEATURES)), np.zeros(0))
-    sample = rows.sampleBy("label", {k: min(1.0, sample_rows / len(sizes) / n) for k, n in sizes.items()}, seed=1)
+    chosen = marked.sampleBy("label", {k: min(1.0, sample_rows / len(sizes) / n) for k, n in sizes.items()}, seed=1)
+    texts = documents.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "_id").select("text", "label")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +135,10 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", sample_
 
 
 def rank(documents: DataFrame, ranker: Ranker, text: str = "text") -> DataFrame:
-    """Adds ``quality_score`` (0 to 1, higher is better) for every whole text; null counts as empty."""
+    """Adds ``quality_score`` (0 to 1, higher is better) for every whole text, in place of any column of that name.
+
+    Null and empty texts, and others without words, score 0. Equal texts score alike, repeated rows stay.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(ranker)
 
     @F.pandas_udf("double")

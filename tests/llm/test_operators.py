@@ -250,8 +250,9 @@ def test_language_model_difference(spark, tokenizer):
 
 def test_unseen_words_fall_back_to_letters():
     model = language_id.train([("the thing there then the", "en"), ("der die das und der die", "de"), ("und das", "de")])
-    found = language_id.identify(["the", "thinges", "dasund", None, "12 !?", ""], model)
-    assert [x for x, _ in found] == ["en", "en", "de", "und", "und", "und"]
+    found = language_id.identify(["the", "thinges", "dasund", None, "12 !?", "", "²"], model)
+    assert [x for x, _ in found] == ["en", "en", "de", "und", "und", "und", "und"]
+    assert language_id.identify(["km²"], model)[0][0] in ("de", "en")
     assert all(0 <= score <= 1 for _, score in found)
 
 
@@ -261,8 +262,9 @@ def test_ranker_on_held_out_rows(spark):
     good = [" ".join(word() for _ in range(50)) + "." for _ in range(200)]
     rows = [(i, t if i % 3 else t.upper() + "!!", int(i % 3 > 0)) for i, t in enumerate(good)] + [(900, None, None), (901, "", None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    ranked = quality_ranker.rank(documents, quality_ranker.fit(documents.where("doc_id < 100"))).collect()
+    ranked = quality_ranker.rank(documents, quality_ranker.fit(documents, documents.where("doc_id < 100"))).collect()
     assert all(0 <= r["quality_score"] <= 1 for r in ranked)
+    assert {r["quality_score"] for r in ranked if not (r["text"] or "").strip()} == {0.0}
     assert all((r["quality_score"] >= 0.7) == bool(r["quality"]) for r in ranked if 100 <= r["doc_id"] < 900)
 
 
@@ -344,7 +346,7 @@ def test_empty_tables(spark, tokenizer):
     results = [
         jaccard_join.similar_groups(none), exact_dedup.exact_groups(none), quality_rules.apply_rules(none), mixing.mix_sources(none),
         packing.pack_documents(none, tokenizer), lm_scoring.cross_entropy_difference(none, none, tokenizer), licenses.scan_licences(none),
-        language_id.predict(none, language_id.fit(none)), quality_ranker.rank(none, quality_ranker.fit(none)),
+        language_id.predict(none, language_id.fit(none)), quality_ranker.rank(none, quality_ranker.fit(none, none)),
         html_text.extract(none, html_text.fit(none)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
