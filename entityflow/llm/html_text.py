@@ -31,7 +31,8 @@ SIBLING_COST = 0.6
 _SILENT = set("noscript template select option button iframe object svg canvas audio video annotation annotation-xml".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)(?=[\s/>])[^>]*+(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+)>"""
+    # A quote opens a value only after an equals sign; elsewhere it is a character like others.
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>"""
     r"|<[!?/][^>]*+>",
     re.S | re.I,
 )
@@ -49,7 +50,7 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 _CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 _CONTENT_TAGS = {"article", "main"}
-_OTHER_TAGS = set("nav footer aside form menu dialog head".split())
+_OTHER_TAGS = set("nav footer aside menu dialog head".split())
 # Parts of class, id and role names that mark what is not the article.
 _OTHER_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -57,6 +58,9 @@ _OTHER_NAMES = set(
     "promo recommended related replies search share sharing sidebar signup skip social sponsor sponsored subscribe subscription "
     "toolbar widget complementary contentinfo alert".split()
 )
+# Of these, what readers write reads like an article, so its name decides alone.
+_READERS_NAMES = {"comment", "comments", "disqus", "replies"}
+ANCHOR_WORDS = 10
 
 
 @dataclass
@@ -76,12 +80,14 @@ class Element:
     """An open element: ``landmark`` is -1 inside anything but the article, 1 inside the article, 0 if unmarked.
 
     ``name`` is the number of the innermost element around it whose names mark it as something else, 0 if there is none.
+    It is ``firm`` if that element is a form or holds what readers wrote.
     """
 
     tag: str
     number: int
     landmark: int
     name: int
+    firm: bool = False
 
 
 def _open(tag: str, attributes: str, number: int, around: Element) -> Element:
@@ -93,33 +99,49 @@ def _open(tag: str, attributes: str, number: int, around: Element) -> Element:
         if _HIDDEN.search(attributes):
             return Element(tag, number, -1, name)
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-        if names and not _OTHER_NAMES.isdisjoint(re.split(r"[\W_]+", names)):
-            return Element(tag, number, 0, number)
+        parts = set(re.split(r"[\W_]+", names)) if names else set()
+        if parts & _OTHER_NAMES:
+            return Element(tag, number, 0, number, tag == "form" or bool(parts & _READERS_NAMES))
+    if tag == "form":
+        return Element(tag, number, 0, number, True)
     return Element(tag, number, 1 if tag in _CONTENT_TAGS else landmark, name)
 
 
-def _weigh_names(blocks: list[Block], names: list[int], outer: dict[int, int]) -> None:
+def _weigh_names(blocks: list[Block], names: list[int], outer: dict[int, int], firm: set[int]) -> None:
     """Marks the blocks that names speak against.
 
     Names around most of the page's article text, or around nine tenths of a
-    page without an article element, are those of a wrapper and say nothing.
-    Articles inside other names, such as teasers of related ones, are no landmark.
+    page without an article element, are those of a wrapper and say nothing. But
+    what follows an article is no wrapper, however long: comments can outweigh a
+    short post. Articles inside other names, such as teasers of related ones,
+    are no landmark.
     """
     marked = int(any(block.landmark > 0 for block in blocks))
-    held: dict[int, int] = {0: 0}
-    for block, name in zip(blocks, names, strict=True):
-        if block.landmark == marked:
-            held[name] = held.get(name, 0) + len(block.text)
+    around: dict[int, list[int]] = {0: []}
+    for name in outer:
+        # Outer elements come first, so their own chains are known.
+        around[name] = [name, *around[outer[name]]]
+    held, within, first = {0: 0}, {0: 0}, {}
+    lone: list[tuple[int, int]] = []
+    for at, (block, name) in enumerate(zip(blocks, names, strict=True)):
+        if block.landmark != marked:
+            continue
+        held[name] = held.get(name, 0) + len(block.text)
+        for x in [*around[name], 0]:
+            within[x] = within.get(x, 0) + len(block.text)
+            first.setdefault(x, at)
+        if marked or block.heading or block.text.count(" ") >= ANCHOR_WORDS:
+            lone.append((at, name))
     wrapper = max(held, key=held.__getitem__)
-    if not marked and 10 * held[wrapper] < 9 * sum(held.values()):
-        wrapper = 0
-    wrappers = {0}
-    while wrapper:
-        wrappers.add(wrapper)
+    while wrapper and any(at < first[wrapper] and name in {0, *around[wrapper]} for at, name in lone):
         wrapper = outer[wrapper]
+    if not marked and 10 * within[wrapper] < 9 * within[0]:
+        wrapper = 0
+    wrappers = {0, *around[wrapper]}
     for block, name in zip(blocks, names, strict=True):
         if block.landmark >= 0 and name not in wrappers:
-            block.landmark, block.named = 0, True
+            others = firm.intersection(around[name]) - wrappers
+            block.landmark, block.named = (-1, False) if others else (0, True)
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -129,6 +151,7 @@ def blocks_of(page: str) -> list[Block]:
     # Per block the innermost name around it, and per name the next one outside.
     names: list[int] = []
     outer: dict[int, int] = {}
+    firm: set[int] = set()
     pieces: list[str] = []
     linked = elements = at = 0
     in_link = False
@@ -199,12 +222,14 @@ def blocks_of(page: str) -> list[Block]:
             opened = _open(tag, found["attributes"], elements, path[-1])
             if opened.name == elements:
                 outer[elements] = path[-1].name
+                if opened.firm:
+                    firm.add(elements)
             path.append(opened)
         in_link = any(x.tag == "a" for x in path[-4:])
     if at < len(page) and not silent:
         add(page[at:])
     flush()
-    _weigh_names(blocks, names, outer)
+    _weigh_names(blocks, names, outer, firm)
     return blocks
 
 
@@ -329,7 +354,11 @@ def fit(pages: DataFrame, column: str = "html", sample_pages: int = SAMPLE_PAGES
 
 
 def extract(pages: DataFrame, weights: tuple[float, ...] = DEFAULT_WEIGHTS, column: str = "html") -> DataFrame:
-    """Adds ``main_text`` to the pages: the article's blocks, one per line; empty if there is none or the page is null."""
+    """Adds ``main_text`` to the pages: the article's blocks, one per line, in place of any column of that name.
+
+    It is empty if there is no article, or the page is null or empty. Every row is
+    read by itself: equal pages give equal texts, and repeated rows stay.
+    """
 
     @F.pandas_udf("string")
     def extracted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

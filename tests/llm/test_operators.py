@@ -304,6 +304,29 @@ def test_names_of_outer_elements_do_not_lose_the_article(page):
     assert text.strip() in found and "Read this" not in found
 
 
+_COMMENT = "I was there that night, and it was much worse than you write, with water up to the first floor."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><h1>Flood</h1><p>{post}</p></div><div id='comments'>{comments}</div>",
+        "<article><p>{post}</p></article><div id='comments'>{articles}</div>",
+        "<body class='has-comments'><div class='page comments-open'><p>{post}</p><ol class='comments'>{comments}</ol></div></body>",
+        "<form id='aspnetForm' action='/'><nav>Home</nav><div class='sidebar'>Top stories of today</div><div><p>{post}</p></div></form>",
+        "<form><main><p>{post}</p></main></form><form><p>Subscribe to our letter, it comes every week, and it is free.</p></form>",
+        """<article><p data-t=it's><a href="x"">{post}</a></p data-u=">"></article>""",
+    ],
+)
+def test_readers_comments_forms_and_stray_quotes(page):
+    """Made-up pages: a short post under which readers wrote more than its author did, and forms around whole pages."""
+    post = "The river rose all night, and by morning the lower road was under water, as were both bridges."
+    comments = "".join(f"<p>{_COMMENT} {i}</p>" for i in range(12))
+    articles = "".join(f"<article><p>{_COMMENT} {i}</p></article>" for i in range(12))
+    found = html_text.main_text(page.format(post=post, comments=comments, articles=articles))
+    assert found.removeprefix("Flood\n") == post
+
+
 def test_silent_elements_end_where_they_should():
     page = """<article><p>The area <math><mi>a</mi><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup></math> is <svg/>small.</p>
     <datalist><option value=a><option value=b></datalist><p>More <svg><title>x</title><path d="M0"/><text>no</text></svg>text.</p>
