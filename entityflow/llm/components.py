@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityflow.llm.tables import land
+from entityflow.llm.tables import Scratch
 
 
 def _closest(arcs: DataFrame) -> DataFrame:
@@ -20,20 +20,23 @@ def _are_stars(arcs: DataFrame) -> bool:
     return nodes.where("out > 1 or out = 1 and all > 1").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (columns ``a``, ``b``).
 
     Alternates two steps until only stars are left: every node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. That
     halves distances, so long chains take few rounds. Each round aggregates
-    before it joins, so a node with very many neighbours is no hot task.
+    before it joins, so a node with very many neighbours is no hot task. Only the
+    last round's table stays in ``scratch``, which the caller removes.
     """
-    arcs = land(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "component_arcs")
+    scratch = scratch or Scratch(edges.sparkSession, "components")
+    arcs = scratch.land(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "component_arcs")
     while not _are_stars(arcs):
         both = arcs.unionByName(arcs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = both.join(_closest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = _closest(larger)
         smaller = larger.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        arcs = land(smaller.unionByName(low.withColumnRenamed("low", "b")).where("a <> b").distinct(), "component_arcs")
+        arcs = scratch.land(smaller.unionByName(low.withColumnRenamed("low", "b")).where("a <> b").distinct(), "component_arcs")
+        scratch.remove_old("component_arcs", keep=1)
     roots = arcs.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return arcs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -117,12 +117,15 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
 
 
 def set_starts(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Per document: set size and id, the first elements in the global order, and the length of the lists they are in."""
+    """Per document: set size and id, the first elements in the global order, and the length of the lists they are in.
+
+    A set that its task has met before has no elements here: copies of a document need no matching of their own.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequency_sketch(texts.select("text"), scratch))
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long, start array<long>, listed long, bits array<long>"
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = shared.value
+        sketch, seen = shared.value, set()
         for batch in batches:
             sizes, ids, ends, listed, kept, bits = [], [], [0], [], [], []
             for _, found in shingle_sets(batch.column("text")):
@@ -134,8 +137,9 @@ def set_starts(texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
                 bits.append(_bitmap(found))
                 sizes.append(n)
                 ids.append(_set_id(found))
-                kept.append(first)
-                ends.append(ends[-1] + len(first))
+                kept.append(first[:0] if ids[-1] in seen else first)
+                seen.add(ids[-1])
+                ends.append(ends[-1] + len(kept[-1]))
                 listed.append(int((1 << power[order].astype(np.int64)).sum()) - length)
             flat = np.concatenate([*kept, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -158,7 +162,7 @@ def cheapest_boundary(sets: DataFrame, percent: int) -> int:
     """The largest set size to match on subsets, by the number of rows that either way would read."""
     sizes = {
         r["n_shingles"]: (r["n"], r["listed"])
-        for r in sets.where(F.col("n_shingles").between(1, LARGEST_BOUNDARY))
+        for r in sets.where(F.col("n_shingles").between(1, LARGEST_BOUNDARY) & (F.size("start") > 0))
         .groupBy("n_shingles")
         .agg(F.count("*").alias("n"), F.sum("listed").alias("listed"))
         .collect()
@@ -268,7 +272,10 @@ def _links(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int, sc
     second = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return scratch.land(pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * union).select("a", "b"), "links")
+    links = scratch.land(pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * union).select("a", "b"), "links")
+    for done in ("possible_pairs", "whole_sets"):
+        scratch.remove_old(done)
+    return links
 
 
 def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -295,7 +302,7 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
     rows = scratch.land(set_starts(texts, percent, scratch), "set_starts")
     boundary = cheapest_boundary(rows, percent)
 
-    listed = rows.where("n_shingles > 0").select(
+    listed = rows.where(F.size("start") > 0).select(
         "set_id", F.col("n_shingles").cast("int").alias("size"), F.inline(_keys(boundary, percent))
     )
     lists = scratch.land(_promising(listed, "set_id", percent).drop("most").distinct(), "shared_lists")
@@ -322,13 +329,14 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
         fruitless = found.isEmpty()
         if not fruitless or groups is None:
             links = found if links is None else links.unionByName(found)
-            groups = connected_components(links)
+            groups = connected_components(links, scratch)
         if last:
             break
         grouped = still_open.drop("group", "most").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "key", "set_id", "listed", "size", "at", F.coalesce("component", "set_id").alias("group")
         )
         still_open = scratch.land(_promising(grouped, "group", percent), "open_lists")
+        scratch.remove_old("open_lists", keep=1)
         members = still_open.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
         members = members.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
         rows_left, pairs_left = members.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()
@@ -351,11 +359,20 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The documents with one left of each group, all columns unchanged."""
+    """The documents with one left of each group, all columns unchanged.
+
+    Of a repeated row one is left too. Documents without words are in no group, and all different ones stay.
+    """
     groups = similar_groups(documents, percent, text, doc_id)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_dropped_id"), F.col("text_key").alias("_dropped_key")
-    )
-    key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    same = F.col(doc_id).eqNullSafe(F.col("_dropped_id")) & (key == F.col("_dropped_key"))
-    return documents.join(dropped, same, "left_anti")
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key")
+
+    def rows_of(keys: DataFrame, how: str, rows: DataFrame) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+        return rows.join(keys, F.col(doc_id).eqNullSafe(F.col("_id")) & (key == F.col("_key")), how)
+
+    left = rows_of(dropped, "left_anti", documents)
+    repeated = groups.groupBy("doc_id", "text_key").count().where("count > 1")
+    if repeated.isEmpty():
+        return left
+    return rows_of(repeated, "left_anti", left).unionByName(rows_of(repeated, "left_semi", left).dropDuplicates([doc_id, text]))

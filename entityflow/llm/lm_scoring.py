@@ -29,7 +29,7 @@ MOST_WORDS = 1 << 16
 
 
 def token_blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Blocks of documents (columns ``doc_id``, ``text``, ``target``), their tokens in one compressed run.
+    """Blocks of documents (columns ``doc_id``, ``text``), their tokens in one compressed run.
 
     A boundary token stands before, between and after the documents of a block.
     """
@@ -42,7 +42,7 @@ def token_blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
         boundary = np.array([words.size], "<u2")
         number = TaskContext.get().partitionId() << 32
 
-        def block(held: list[np.ndarray], ids: pa.Array, target: pa.Array) -> pa.RecordBatch:
+        def block(held: list[np.ndarray], ids: pa.Array) -> pa.RecordBatch:
             nonlocal number
             number += 1
             run = np.concatenate([boundary, *[x for ids_ in held for x in (ids_, boundary)]])
@@ -50,8 +50,8 @@ def token_blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
             one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
             packed = pa.compress(run.tobytes(), "zstd", asbytes=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), one(ids), one(sizes), one(target), pa.array([packed], pa.binary()), pa.array([len(run)])],
-                ["block", "doc_ids", "sizes", "target", "tokens", "n_tokens"],
+                [pa.array([number]), one(ids), one(sizes), pa.array([packed], pa.binary()), pa.array([len(run)])],
+                ["block", "doc_ids", "sizes", "tokens", "n_tokens"],
             )
 
         for batch in batches:
@@ -60,11 +60,19 @@ def token_blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
                 held.append(ids.astype("<u2"))
                 size += len(ids) + 1
                 if size >= BLOCK_TOKENS or row == len(batch) - 1:
-                    yield block(held, batch.column("doc_id")[first : row + 1], batch.column("target")[first : row + 1])
+                    yield block(held, batch.column("doc_id")[first : row + 1])
                     held, size, first = [], 0, row + 1
 
-    schema = f"block long, doc_ids array<{kind}>, sizes array<int>, target array<boolean>, tokens binary, n_tokens long"
-    return documents.select("doc_id", "text", "target").mapInArrow(blocks, schema)
+    schema = f"block long, doc_ids array<{kind}>, sizes array<int>, tokens binary, n_tokens long"
+    return documents.select("doc_id", "text").mapInArrow(blocks, schema)
+
+
+def mark_targets(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """``block`` and ``target``, which says for each of its documents whether ``target_ids`` (column ``doc_id``) names it."""
+    marked = target_ids.select("doc_id", F.lit(True).alias("named")).where("doc_id is not null").distinct()
+    held = blocks.select("block", F.posexplode("doc_ids").alias("at", "doc_id")).join(marked, "doc_id", "left")
+    named = F.struct("at", F.coalesce("named", F.lit(False)).alias("target"))
+    return held.groupBy("block").agg(F.array_sort(F.collect_list(named))["target"].alias("target"))
 
 
 def _pairs(tokens: pa.Scalar, n_tokens: pa.Scalar) -> np.ndarray:
@@ -123,12 +131,10 @@ def cross_entropy_difference(
     document the target model is uniform. An empty table gives an empty result;
     other columns are ignored.
     """
-    marked = target_ids.select(F.col("doc_id").alias("_target_id")).where("_target_id is not null").distinct()
-    documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(
-        marked, F.col("doc_id") == F.col("_target_id"), "left"
-    )
-    blocks = land(token_blocks(documents.withColumn("target", F.col("_target_id").isNotNull()), tokenizer), "token_blocks")
-    counts = land(count_pairs(blocks), "block_pairs")
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    blocks = land(token_blocks(texts, tokenizer), "token_blocks")
+    # Documents are marked within their blocks, so that no text is shuffled for it.
+    counts = land(count_pairs(blocks.join(mark_targets(blocks, target_ids), "block")), "block_pairs")
     losses = counts.select("block", "pair").join(pair_losses(counts), "pair")
     tables = losses.groupBy("block").agg(F.collect_list(F.struct("pair", "target_loss", "background_loss")).alias("losses"))
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
@@ -151,6 +157,6 @@ def cross_entropy_difference(
                     ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"],
                 )
 
-    return blocks.drop("target").join(tables, "block").mapInArrow(
+    return blocks.join(tables, "block").mapInArrow(
         scored, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, difference double"
     )

@@ -19,14 +19,26 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder = spark, run_folder(spark, name)
+        self.paths: dict[str, list[str]] = {}
 
     def land(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
         df.write.option("compression", "zstd").parquet(path)
+        self.paths.setdefault(name, []).append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        """Removes everything landed here."""
+        self._delete(self.folder)
+
+    def remove_old(self, name: str, keep: int = 0) -> None:
+        """Removes the tables landed under one name but for the last ``keep``."""
+        landed = self.paths.get(name, [])
+        while len(landed) > keep:
+            self._delete(landed.pop(0))
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

@@ -82,7 +82,7 @@ def test_similar_groups_match_all_pairs(documents):
             assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), lowest[r["doc_id"]])
     kept = jaccard_join.keep_one_of_each(documents)
     assert kept.columns == documents.columns
-    assert {r["doc_id"] for r in kept.collect()} - {None} == set(lowest.values())
+    assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == sorted(set(lowest.values()))
 
 
 @pytest.mark.parametrize("n", range(7))
