@@ -383,6 +383,12 @@ def load_summary_per_group(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.group_loads(stages.groups, stages.members, stages.resolved, stages.records)
 
 
+def group_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """All listed groups compared by the attribute totals and dominance of their entities."""
+    stages = _crawl(spark, folder, "group_strength", allowed=None)
+    return analytics.group_strength(stages.groups, stages.records, ingest.incoming_records(stages))
+
+
 def urls_to_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Linked urls that gave the crawl no document, with the reason and the links lost."""
     stages = _crawl(spark, folder, "urls_to_retry")
@@ -398,9 +404,11 @@ def crawl_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreached_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Stored entities that a crawl of all groups no longer reaches, and when their page last answered."""
-    stages = _crawl(spark, folder, "unreached_entities", allowed=None)
-    current = crawl.accepted(crawl.normalise_documents(crawl.detail_documents(stages.responses)))
-    seen = history.detail_records(_fetch_log(spark, folder))
+    work = run_folder(spark, "unreached_entities")
+    stages = ingest.run_crawl(_fetch_log(spark, folder), work, allowed=None)
+    checked = crawl.normalise_documents(crawl.detail_documents(stages.responses))
+    current = crawl.accepted(refresh.land(checked, f"{work}/current_details"))
+    seen = history.detail_records(_fetch_log(spark, folder), _land_in(work))
     return crawl.unreached_entities(tables.read_entities(spark, folder), stages.records, current, seen)
 
 
@@ -409,8 +417,8 @@ def unreached_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every detail record, with the time it held and the responses that showed it."""
-    work = run_folder(spark, "record_history")
-    return history.record_versions(history.detail_records(_fetch_log(spark, folder)), _land_in(work))
+    land = _land_in(run_folder(spark, "record_history"))
+    return history.record_versions(history.detail_records(_fetch_log(spark, folder), land), land)
 
 
 def report_by_month(spark: SparkSession, folder: str) -> DataFrame:

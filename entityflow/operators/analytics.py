@@ -226,6 +226,34 @@ def tag_pair_counts(entities: DataFrame) -> DataFrame:
     return counts.agg(F.count(F.lit(1)).alias("entity_count"))
 
 
+# ---------------------------------------------------------------- crawled groups
+
+
+def group_strength(groups: DataFrame, records: DataFrame, latest: DataFrame) -> DataFrame:
+    """Crawled groups compared by their entities: ``name, entities, mean_total, best_total, dominant_count``.
+
+    ``groups`` are the listed groups, ``records`` what the crawl reached through
+    them, and ``latest`` one record per id, which counts under every name that
+    leads to the id. Entities without attributes have no total. A name without
+    entities keeps its row; null is a name like others.
+    """
+    listed = groups.where(F.col("group_url").isNotNull()).select("name", "group_url").distinct()
+    members = records.select("group_url", "id").distinct().join(listed, "group_url").select("name", "id").distinct()
+    total = F.aggregate(F.map_values("attrs"), F.lit(0).cast("bigint"), lambda x, y: x + y)
+    measured = latest.select("id", F.when(F.size("attrs") > 0, total).alias("total"), map_is_dominant(F.col("attrs")).alias("dominant"))
+    found = members.join(measured, "id").groupBy(F.col("name").alias("_name")).agg(
+        F.count(F.lit(1)).alias("entities"),
+        F.avg("total").alias("mean_total"),
+        F.max("total").alias("best_total"),
+        F.count_if("dominant").alias("dominant_count"),
+    )
+    names = groups.select("name").distinct()
+    zero = F.lit(0).cast("bigint")
+    return names.join(found, F.col("name").eqNullSafe(F.col("_name")), "left").select(
+        "name", F.coalesce("entities", zero).alias("entities"), "mean_total", "best_total", F.coalesce("dominant_count", zero).alias("dominant_count")
+    )
+
+
 # ---------------------------------------------------------------- sheet
 
 # Attributes with a column of their own in the entity sheet.

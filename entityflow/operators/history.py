@@ -24,16 +24,18 @@ from entityflow.session import keep_repeated_keys
 Land = Callable[[DataFrame, str], DataFrame]
 
 
-def detail_records(fetch_log: DataFrame, fields: DocumentFields = FIELDS) -> DataFrame:
+def detail_records(fetch_log: DataFrame, land: Land, fields: DocumentFields = FIELDS) -> DataFrame:
     """``url, fetch_id, fetched_at, id, name, tags, attrs`` of every detail response that makes a record.
 
-    Older responses count like current ones; landed copies are kept.
+    Older responses count like current ones; landed copies are kept. The checked
+    documents are landed before the accepted ones are picked: Spark would
+    otherwise parse a body anew for every rule it is checked by.
     """
     keep_repeated_keys(fetch_log.sparkSession)
     answered = fetch_log.where((F.col("stage") == "detail") & F.col("status").between(200, 299))
     docs = answered.select("url", "fetch_id", "fetched_at", parse_document(F.col("body")).alias("doc"))
-    normalised = crawl.normalise_documents(docs.where(F.col("doc").isNotNull()), fields)
-    return normalised.where(F.col("reason").isNull()).drop("reason")
+    checked = land(crawl.normalise_documents(docs, fields), "checked_details")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
 # ---------------------------------------------------------------- versions

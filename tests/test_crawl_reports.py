@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from entityflow import jobs
-from entityflow.operators import crawl, requests
+from entityflow.operators import analytics, crawl, requests
 from entityflow.operators.percentiles import exact_percentiles
 from entityflow.plans import ingest
 from entityflow.schemas import FETCH_ATTEMPTS
@@ -58,6 +58,15 @@ def test_loads_per_listed_group(stages):
     assert got == {0: full, 1: full, 2: (G[1], 0, 0, 0, 0), 3: (G[2], 0, 0, 0, 0), 4: (None, 0, 0, 0, 0), 5: (G[3], 0, 0, 0, 0)}
 
 
+def test_group_strength(spark):
+    """Id 2 is under both names; of id 1's records the newest counts; group c has no entities."""
+    groups = spark.createDataFrame([("a", "u1"), ("a", "u1"), ("a", "u2"), (None, "u2"), ("c", None)], "name string, group_url string")
+    records = spark.createDataFrame([("u1", 1), ("u1", 1), ("u1", 3), ("u2", 2)], "group_url string, id long")
+    latest = spark.createDataFrame([(1, {"hp": 9, "speed": 1}), (2, {"hp": 1, "speed": 4}), (3, {})], "id long, attrs map<string,bigint>")
+    found = analytics.group_strength(groups, records, latest).collect()
+    assert {tuple(r) for r in found} == {("a", 3, 7.5, 10, 1), (None, 1, 5.0, 5, 0), ("c", 0, None, None, 0)}
+
+
 def test_urls_to_retry(stages, log):
     rows = crawl.urls_to_retry(ingest.links_per_level(stages), stages.responses, log).collect()
     assert {tuple(r) for r in rows} == {
