@@ -421,6 +421,12 @@ def record_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.record_versions(history.detail_records(_fetch_log(spark, folder), land), land)
 
 
+def compact_fetch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The response log without fetches that brought nothing new, written as a table that crawls can read in its place."""
+    land = _land_in(run_folder(spark, "compact_fetch_log"))
+    return land(history.compact(_fetch_log(spark, folder), land), "fetch_log.parquet")
+
+
 def report_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Entities and dominant entities per tag combination at the end of every month with a fetch."""
     land = _land_in(run_folder(spark, "report_by_month"))

@@ -125,6 +125,41 @@ def record_versions(records: DataFrame, land: Land) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- compaction
+
+
+def compact(fetch_log: DataFrame, land: Land) -> DataFrame:
+    """The log without fetches that brought nothing new: of each url's equal consecutive answers the first and last stay.
+
+    Answers are equal if stage, status, body and error are. Landed copies count
+    once. Queries on current and past records give the same on the result. As in
+    :func:`record_versions`, a url's fetches are dealt by time over the tasks. Only
+    digests of the answers are compared, and the answers move once, at the end.
+    """
+    slices = int(fetch_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A null field is left out of the text, so it differs from any value.
+    state = F.sha2(F.to_json(F.struct("stage", "status", "body", "error")), 256)
+    dealt = land(
+        fetch_log.select("url", "fetched_at", "fetch_id", state.alias("state"))
+        .repartitionByRange(slices, "url", "fetched_at", "fetch_id")
+        .withColumn("slice", F.spark_partition_id())
+        .dropDuplicates(["url", "slice", "fetched_at", "fetch_id"]),
+        "answers",
+    )
+    place = F.struct("fetched_at", "fetch_id")
+    ends = dealt.groupBy("url", "slice").agg(F.min_by("state", place).alias("opening"), F.max_by("state", place).alias("closing"))
+    by_slice = Window.partitionBy("url").orderBy("slice")
+    ends = ends.select(
+        "url", "slice", F.lag("closing").over(by_slice).alias("earlier"), F.lead("opening").over(by_slice).alias("later")
+    )
+    in_slice = Window.partitionBy("url", "slice").orderBy("fetched_at", "fetch_id")
+    rows = dealt.withColumns({"before": F.lag("state").over(in_slice), "after": F.lead("state").over(in_slice)})
+    joined = rows.join(ends, ["url", "slice"])
+    repeated = F.col("state").eqNullSafe(F.coalesce("before", "earlier")) & F.col("state").eqNullSafe(F.coalesce("after", "later"))
+    stay = joined.where(~repeated).select("fetch_id")
+    return fetch_log.join(stay, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+
+
 # ---------------------------------------------------------------- state by month
 
 

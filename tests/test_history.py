@@ -86,3 +86,12 @@ def test_history_ends_with_the_current_record(spark, data_root):
     assert len(current) == versions.select("url").distinct().count()
     for r in jobs.normalize_details(spark, folder).collect():
         assert [current[r["url"]][c] for c in ("id", "name", "tags", "attrs")] == [r[c] for c in ("id", "name", "tags", "attrs")]
+
+
+def test_compacting_again_changes_nothing(spark, data_root):
+    log = tables.read_fetch_log(spark, f"{data_root}/odd")
+    work = run_folder(spark, "test-history")
+    once = history.compact(log, lambda df, name: refresh.land(df, f"{work}/1/{name}")).checkpoint()
+    again = history.compact(once, lambda df, name: refresh.land(df, f"{work}/2/{name}"))
+    assert spark_rows(again) == spark_rows(once)
+    assert once.count() < log.select("fetch_id").distinct().count()
