@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityflow import schemas
-from entityflow.operators import analytics, crawl, history, predict, quality, requests, sync
+from entityflow.operators import analytics, crawl, fields, history, predict, quality, requests, similar, sync, unbeaten
 from entityflow.plans import changes as plans_changes
-from entityflow.plans import ingest, live, refresh, report
+from entityflow.plans import ingest, live, refresh, repair, report
 from entityflow.plans.snapshots import SnapshotStore
 from entityflow.session import run_folder
 from entityflow.sources import http, tables
@@ -125,6 +125,16 @@ def entity_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.land(analytics.entity_sheet(*_stored(spark, folder)), f"{run_folder(spark, 'entity_sheet')}/sheet")
 
 
+def unbeaten_per_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per single tag, the entities that no other outclasses in all six attributes."""
+    return unbeaten.unbeaten_per_tag(*_stored(spark, folder))
+
+
+def similar_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar others of every entity, by the differences of its six attributes."""
+    return similar.similar_entities(*_stored(spark, folder), _land_in(run_folder(spark, "similar_entities")))
+
+
 # ---------------------------------------------------------------- feed and sync
 
 
@@ -412,9 +422,24 @@ def unreached_entities(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.unreached_entities(tables.read_entities(spark, folder), stages.records, current, seen)
 
 
+def repair_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the stored tables' gaps from landed detail documents, publish both, and describe them per id."""
+    work = run_folder(spark, "repair_stored_tables")
+    store = SnapshotStore(spark, f"{work}/tables")
+    responses = ingest.land_responses(_fetch_log(spark, folder), work)
+    checked = refresh.land(crawl.normalise_documents(crawl.detail_documents(responses)), f"{work}/details")
+    repair.repair_tables(spark, store, checked.where("reason is null"), work, seed=_stored_or_empty(spark, folder))
+    return sync.table_state(*store.read())
+
+
 # ---------------------------------------------------------------- history and requests
 
 
+def document_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that the documents of each stage have held, with its types and when each was seen."""
+    return fields.document_fields(_fetch_log(spark, folder), _land_in(run_folder(spark, "document_fields")))
+
+
 def record_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every detail record, with the time it held and the responses that showed it."""
     land = _land_in(run_folder(spark, "record_history"))
