@@ -1,13 +1,14 @@
 """Mixing of sources: tempered weights, realised as whole passes over shuffled blocks.
 
-A source's weight is its share of all tokens raised to an exponent between 0
-(all sources alike) and 1 (as they are). Bisection finds the exponent for a
+A source's weight is its share of all tokens raised to an exponent: 0 makes all
+sources alike, 1 leaves them as they are, more favours the large ones. Bisection finds the exponent for a
 target entropy, or the flattest mix in which no source repeats too often.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from entityflow.llm.tables import land
 
 BLOCK_TOKENS = 1_000_000
 MOST_REPEATS = 2.0
+MOST_EXPONENT = 8.0
 
 
 def tempered(shares: list[float], exponent: float) -> list[float]:
@@ -38,22 +40,33 @@ def repeats(shares: list[float], weights: list[float]) -> float:
 def find_exponent(shares: list[float], most_repeats: float | None = MOST_REPEATS, target_entropy: float | None = None) -> float:
     """The least exponent within the repetition limit and, if given, not above the target entropy.
 
-    Entropy and repetition both fall as the exponent grows, so each bound is met by bisection.
+    Up to 1, entropy and repetition both fall as the exponent grows, so each bound is met by bisection. A target
+    entropy below that of the sources as they are takes an exponent above 1, which favours large sources and repeats
+    them. A ValueError says when no exponent up to MOST_EXPONENT gives that entropy, or none within the limit.
     """
 
-    def fits(exponent: float) -> bool:
-        weights = tempered(shares, exponent)
-        return (most_repeats is None or repeats(shares, weights) <= most_repeats + 1e-9) and (
-            target_entropy is None or entropy(weights) <= target_entropy
-        )
-
-    low, high = 0.0, 1.0
-    if fits(low):
-        return low
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (low, middle) if fits(middle) else (middle, high)
-    return high
+    def repeats_fit(exponent: float) -> bool:
+        return most_repeats is None or repeats(shares, tempered(shares, exponent)) <= most_repeats + 1e-9
+
+    def least(fits: Callable[[float], bool], high: float) -> float:
+        low = 0.0
+        if fits(low):
+            return low
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (low, middle) if fits(middle) else (middle, high)
+        return high
+
+    exponent = least(repeats_fit, 1.0)
+    if target_entropy is None:
+        return exponent
+    lowest = entropy(tempered(shares, MOST_EXPONENT))
+    if lowest > target_entropy + 1e-9:
+        raise ValueError(f"no mix of these sources has an entropy of {target_entropy}; the lowest is {lowest:.4f}")
+    exponent = max(exponent, least(lambda e: entropy(tempered(shares, e)) <= target_entropy, MOST_EXPONENT))
+    if not repeats_fit(exponent):
+        raise ValueError(f"an entropy of {target_entropy} repeats a source more than {most_repeats} times as often as another")
+    return exponent
 
 
 def mix_sources(

@@ -194,6 +194,19 @@ def test_mix_meets_its_limits(documents):
         assert r["budget"] - 1 <= r["n"] <= r["budget"] + longest
 
 
+def test_entropy_below_that_of_the_sources():
+    shares = [0.7, 0.2, 0.1]
+    natural = mixing.entropy(shares)
+    exponent = mixing.find_exponent(shares, None, 0.5)
+    assert natural > 0.5 and exponent > 1
+    assert mixing.entropy(mixing.tempered(shares, exponent)) == pytest.approx(0.5, abs=1e-6)
+    with pytest.raises(ValueError, match="repeats a source"):
+        mixing.find_exponent(shares, 2.0, 0.3)
+    with pytest.raises(ValueError, match="the lowest is"):
+        mixing.find_exponent([0.5, 0.5], None, 0.5)
+    assert mixing.find_exponent([1.0], 2.0, 0.5) == 0
+
+
 def test_packing_is_a_round_trip(documents, tokenizer):
     words = encoder(tokenizer).whole
     wanted = Counter(tuple(words.encode(r["text"] or "", add_special_tokens=False).ids) + (2,) for r in documents.collect())
