@@ -221,8 +221,29 @@ def keep_good_documents(
     host: str = "source",
     most_documents: int = MOST_DOCUMENTS_PER_HOST,
     least_percent_left: int = LEAST_PERCENT_LEFT,
+    doc_id: str = "doc_id",
 ) -> DataFrame:
-    """The documents that pass every rule, their text without the lines that the host repeats, other columns unchanged."""
-    kept = _judged(documents, documents.columns, text, host, most_documents, least_percent_left).where("kept")
-    left = _without_lines(F.col("document")[text], F.col("common"))
+    """The documents that pass every rule, their text without the lines that the host repeats, other columns unchanged.
+
+    Repeated rows share a verdict and all stay or go. Texts are read again for the result and not landed in between.
+    """
+    key = {
+        "doc_id": F.col(doc_id),
+        "host": F.coalesce(F.col(host).cast("string"), F.lit("")),
+        "text_key": F.xxhash64(F.coalesce(F.col(text), F.lit(""))),
+    }
+    keyed = documents.select(*[column.alias(name) for name, column in key.items()], F.col(text).alias("text"))
+    judged = _judged(keyed, list(key), "text", "host", most_documents, least_percent_left)
+    changes = land(
+        judged.where(~F.col("kept") | F.col("common").isNotNull())
+        .select("document.*", "kept", "common")
+        .dropDuplicates(list(key)),
+        "changed_documents",
+    ).alias("changed")
+    rows = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.struct(*[c.alias(name) for name, c in key.items()]).alias("key")
+    )
+    same = [F.col(f"key.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in key]
+    kept = rows.join(changes, same, "left").where(F.coalesce("changed.kept", F.lit(True)))
+    left = _without_lines(F.col("document")[text], F.col("changed.common"))
     return kept.select(*[(left if c == text else F.col(f"document.`{c}`")).alias(c) for c in documents.columns])

@@ -14,6 +14,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark remove the shuffle files of finished jobs.
+
+    It does so when their plans are collected as garbage, which a long run of
+    large jobs on a quiet driver would otherwise reach only after its disks are full.
+    """
+    spark._jvm.System.gc()
+
+
 class Scratch:
     """Landed tables of one computation, removed when it has landed its result."""
 
@@ -24,6 +33,7 @@ class Scratch:
     def land(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
         df.write.option("compression", "zstd").parquet(path)
+        release_shuffles(self.spark)
         self.paths.setdefault(name, []).append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -51,4 +61,5 @@ def land(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{run_folder(spark, name)}/rows"
     df.write.option("compression", "zstd").parquet(path)
+    release_shuffles(spark)
     return spark.read.schema(df.schema).parquet(path)

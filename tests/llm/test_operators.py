@@ -179,6 +179,14 @@ def test_common_lines_are_removed_from_kept_documents(spark):
     assert {tuple(r) for r in kept.collect()} == {(i, f"\n{_line(i)}", "h", i) for i in range(40)} | {rows[40]}
 
 
+def test_kept_documents_with_repeated_ids_and_clashing_names(spark):
+    good, bad = _line("good"), "too short"
+    rows = [(1, good, "h", 1, None), (1, good, "h", 1, None), (1, bad, "h", 2, "x"), (None, good, None, 3, ""), (None, bad, None, 4, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, key int, kept string").withColumn("common", F.lit(0))
+    kept = quality_rules.keep_good_documents(documents.withColumn("document", F.col("key")))
+    assert sorted(r["key"] for r in kept.collect()) == [1, 1, 3]
+
+
 def test_mix_meets_its_limits(documents):
     shares = [0.7, 0.2, 0.1]
     exponent = mixing.find_exponent(shares, 2.0)
