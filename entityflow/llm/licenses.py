@@ -88,6 +88,10 @@ for _version in ("4.0", "3.0"):
             (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}."),
             (f"CC-{_short}-{_version}", f"This work is licensed under a Creative Commons Attribution{_long} {_version} International License."),
         ]
+TAG = "SPDX-License-Identifier: "
+TEMPLATES += [
+    (licence, TAG + licence) for licence in dict(TEMPLATES) if licence not in ("proprietary", "GPL", "LGPL", "AGPL")
+]
 
 # Terms that tell the licences of a family apart, by the part of the identifier that they stand for.
 KINDS = {
@@ -97,6 +101,13 @@ KINDS = {
 VERSIONS = {v: [v, f"v{v}", *([v[0], f"v{v[0]}"] if v.endswith(".0") else [])] for v in ("2.0", "2.1", "3.0", "4.0")}
 
 
+def template_rules(licence: str, words: str) -> tuple[list[list[str]], list[str]]:
+    """As :func:`distinguishing_terms`. Tags differ in the identifier only, so all its terms are needed too."""
+    needed, never = distinguishing_terms(licence)
+    own = re.findall(TERM, words.removeprefix(TAG).lower()) if words.startswith(TAG) else []
+    return [*needed, *([term] for term in own)], never
+
+
 def distinguishing_terms(licence: str) -> tuple[list[list[str]], list[str]]:
     """Groups of terms of which a notice of the licence holds one each, and terms that it never holds."""
     parts = licence.split("-")
@@ -200,19 +211,19 @@ def scan_licences(
     near = F.broadcast(spark.createDataFrame(vectors, "template int, licence string, term string, part double"))
     unknown = math.log(1 + max(1, sum(holding.values()))) + 1
     weights = counts.join(known, "term", "left").withColumn("weight", F.col("n") * F.coalesce("inverse", F.lit(unknown)))
-    rules = [(licence, *distinguishing_terms(licence)) for licence in sorted({licence for licence, _ in templates})]
+    rules = [(number, *template_rules(*template)) for number, template in enumerate(templates)]
     telling_apart = sorted({term for _, needed, never in rules for term in [*sum(needed, []), *never]})
     norms = weights.groupBy("row_id", "passage").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
         F.collect_set(F.when(F.col("term").isin(telling_apart), F.col("term"))).alias("marks"),
     )
-    rules = F.broadcast(spark.createDataFrame(rules, "licence string, needed array<array<string>>, never array<string>"))
+    rules = F.broadcast(spark.createDataFrame(rules, "template int, needed array<array<string>>, never array<string>"))
     cosines = (
         weights.join(near, "term")
         .groupBy("row_id", "passage", "template", "licence")
         .agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
         .join(norms, ["row_id", "passage"])
-        .join(rules, "licence")
+        .join(rules, "template")
         .where(F.forall("needed", lambda terms: F.arrays_overlap(terms, "marks")) & ~F.arrays_overlap("never", "marks"))
         .select("row_id", "licence", F.round(F.col("dot") / F.col("norm"), 6).alias("cosine"))
         .where(F.col("cosine") >= least_cosine)

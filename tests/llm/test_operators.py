@@ -385,6 +385,16 @@ def test_licences_of_a_family_are_told_apart(spark):
     assert {r["doc_id"]: r["licence"] for r in found.collect()} == {name: name for name in notices}
 
 
+def test_licence_tags(spark):
+    tags = {
+        "MIT": "MIT", "Apache-2.0": "Apache-2.0", "GPL-2.0-or-later": "GPL-2.0", "LGPL-2.1-only": "LGPL-2.1", "BSD-2-Clause": "BSD-2-Clause",
+        "BSD-3-Clause": "BSD-3-Clause", "CC-BY-SA-4.0": "CC-BY-SA-4.0", "Zlib": None, "": None,
+    }
+    files = [(i, f"src{i}/a.c", f"/* SPDX-License-Identifier: {tag} */\nint x;") for i, tag in enumerate(tags)]
+    found = licenses.scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string"))
+    assert {r["doc_id"]: r["licence"] for r in found.collect()} == dict(enumerate(tags.values()))
+
+
 def test_empty_tables(spark, tokenizer):
     none = spark.createDataFrame([], SCHEMA + ", path string, html string, quality int")
     results = [
