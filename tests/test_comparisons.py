@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from entityflow.operators.analytics import SHEET_ATTRIBUTES
+from entityflow.operators.analytics import SHEET_ATTRIBUTES, complete_entities
 from entityflow.operators.similar import similar_entities
 from entityflow.operators.unbeaten import unbeaten_per_tag
 from entityflow.plans.refresh import land
@@ -86,3 +86,13 @@ def test_few_or_no_entities_to_compare(spark):
     assert similar(spark, pair) == [(1, 1, 2, 6), (2, 1, 1, 6)]
     assert similar(spark, (pair[0].limit(0), pair[1])) == []
     assert unbeaten_per_tag(*pair).collect() == []
+
+
+def test_no_entities_are_gathered_on_the_driver(spark, capsys):
+    entities, attributes = tables(spark, *made_up(5, 60, 9))
+    work = run_folder(spark, "test-similar")
+    landed = land(entities, f"{work}/stored_entities"), land(attributes, f"{work}/stored_stats")
+    complete_entities(*landed, SHEET_ATTRIBUTES, SHEET_ATTRIBUTES).explain()
+    similar_entities(*landed, lambda df, name: land(df, f"{work}/{name}")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 3 and "Broadcast" not in plans
