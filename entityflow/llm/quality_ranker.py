@@ -3,7 +3,8 @@
 Of a good and a bad document, the good one is preferred. The probability of
 that is the logistic function of the difference of their scores, and a score
 is linear in a document's features, so fitting is logistic regression on
-feature differences. A quantile of the training scores becomes the threshold.
+feature differences. All labelled documents take part, and a quantile of
+their scores becomes the threshold.
 """
 
 from __future__ import annotations
@@ -14,14 +15,20 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityflow.llm.shingles import text_slices, word_hashes
+from entityflow.llm.tables import Scratch
 
-SAMPLE_ROWS = 20_000
+# Pairs to compare at least, if there are as many.
 PAIRS = 50_000
-STEPS = 300
+STEPS = 100
+# Ranges in which scores are counted at a time.
+BINS = 1024
 THRESHOLD = 0.7
 
 _BYTE_CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&<>", b"|", b"!?", b".,;:", b"\n", b"()[]{}\"'/\\=_-+@~^`", bytes(range(128, 256))]
@@ -60,7 +67,7 @@ def features(column: pa.Array) -> np.ndarray:
                 min(1, (b - a) / (j - i) / 20),
                 min(1, np.log1p(j - i) / 10) ** 2,
             )
-    return np.sqrt(out)
+    return np.sqrt(out).astype(np.float32)
 
 
 @dataclass
@@ -79,59 +86,126 @@ class Ranker:
         return np.where(x.any(axis=1), scores, 0.0)
 
 
-def train(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = STEPS, penalty: float = 1e-3) -> Ranker:
-    """Fits the scores to random good-bad pairs; the cut leaves as large a share below it as there are bad rows.
+def _one_sided(good: bool) -> Ranker:
+    """Without documents of both kinds there is nothing to compare: every score is on the side of the kind there is."""
+    return Ranker(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), -1.0 if good else 1.0)
 
-    Without rows of both kinds there are no pairs: every score is then on the side of the kind there is.
+
+def _pairs(rows: DataFrame, sizes: dict[int, int], wanted: int) -> DataFrame:
+    """``better, worse``: row numbers of good and bad documents.
+
+    Every document is in a pair. The rows of the larger kind get one partner
+    each, or more of them while there are fewer than ``wanted`` pairs.
+    """
+    larger, smaller = sorted(sizes, key=lambda kind: (-sizes[kind], kind))
+    # Places within a kind: counted per partition first, so no task sorts all rows.
+    part = F.shiftright("row", 33).alias("part")
+    held = rows.select("row", "label", part)
+    counts = held.groupBy("label", "part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("label").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("label", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("label", "part").orderBy("row")) - 1
+    placed = held.withColumn("within", within).join(starts, ["label", "part"]).withColumn("place", F.col("start") + F.col("within"))
+    partners = min(sizes[smaller], -(-wanted // sizes[larger]))
+    step = sizes[smaller] // partners
+    others = F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias("k")
+    ours = placed.where(F.col("label") == larger).select(F.col("row").alias("ours"), "place", others)
+    ours = ours.select("ours", ((F.col("place") + F.col("k") * step) % sizes[smaller]).alias("place"))
+    theirs = placed.where(F.col("label") == smaller).select(F.col("row").alias("theirs"), "place")
+    better, worse = ("ours", "theirs") if larger == 1 else ("theirs", "ours")
+    return ours.join(theirs, "place").select(F.col(better).alias("better"), F.col(worse).alias("worse"))
+
+
+def _value_between(scores: DataFrame, below: int) -> float:
+    """A value with ``below`` of the scores under it, and the others above, as far as equal ones allow.
+
+    Counts the scores in ever narrower ranges, so they are neither sorted nor collected.
     """
-    good = good.astype(bool)
-    if not len(x) or good.all() or not good.any():
-        width = x.shape[1]
-        return Ranker(np.zeros(width), np.ones(width), np.zeros(width), -1.0 if not len(x) or good.all() else 1.0)
-    mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3)
-    z = (x - mean) / scale
-    rng = np.random.default_rng(0)
-    better, worse = (rng.choice(np.flatnonzero(side), pairs) for side in (good, ~good))
-    difference = z[better] - z[worse]
-    weights, momentum, size = np.zeros(z.shape[1]), 0.0, 0.0
-    for step in range(1, steps + 1):
-        loss_slope = -difference.T @ (1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))) / pairs + penalty * weights
-        momentum = 0.9 * momentum + 0.1 * loss_slope
-        size = 0.99 * size + 0.01 * loss_slope**2
-        weights -= 0.1 * (momentum / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
-    return Ranker(mean, scale, weights, float(np.quantile(z @ weights, 1 - good.mean(), method="midpoint")))
-
-
-def fit(
-    documents: DataFrame,
-    labels: DataFrame,
-    text: str = "text",
-    doc_id: str = "doc_id",
-    label: str = "quality",
-    sample_rows: int = SAMPLE_ROWS,
-) -> Ranker:
-    """A ranker from ``labels``, which mark some ids 1 (good) or 0 (bad); others are ignored.
-
-    About ``sample_rows`` random labels are used, split evenly between the two
-    kinds. They are few by that limit, so they are sent to the documents and no
-    text is shuffled. Features are computed on the cluster, the driver fits them.
+    low, high = scores.agg(F.min("raw"), F.max("raw")).first()
+    under = 0
+    while True:
+        width = (high - low) / BINS
+        if low + width <= low:
+            return low
+        place = F.least(F.floor((F.col("raw") - low) / width), F.lit(BINS - 1)).alias("bin")
+        inside = scores.where(F.col("raw").between(low, high)).groupBy(place)
+        bins = sorted(inside.agg(F.count(F.lit(1)).alias("n"), F.min("raw").alias("low"), F.max("raw").alias("high")).collect())
+        for i, (_, n, first, last) in enumerate(bins):
+            if under + n == below and i + 1 < len(bins):
+                return (last + bins[i + 1]["low"]) / 2
+            if under + n > below:
+                break
+            under += n
+        if first == last:
+            return last
+        low, high = first, last
+
+
+def train(measured: DataFrame, pairs: int = PAIRS, penalty: float = 1e-3) -> Ranker:
+    """Fits the scores to good-bad pairs of all rows; the cut leaves as many rows below it as there are bad ones.
+
+    ``measured`` is a landed table of ``row`` (numbers given by Spark's
+    ``monotonically_increasing_id``), ``label`` (1 or 0) and ``x``, the :func:`features`.
+    """
+    sizes = {r["label"]: r["count"] for r in measured.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return _one_sided(good=0 not in sizes)
+    spread = measured.select(Summarizer.metrics("mean", "std").summary(array_to_vector("x")).alias("s")).select("s.mean", "s.std").first()
+    mean, scale = spread["mean"].toArray(), np.maximum(spread["std"].toArray(), 1e-3)
+
+    def side(name: str) -> DataFrame:
+        return measured.select(F.col("row").alias(name), F.col("x").alias(f"x_{name}"))
+
+    met = _pairs(measured, sizes, pairs).join(side("better"), "better").join(side("worse"), "worse")
+    # The fit needs two classes: "the first is better" for one half of the pairs, "the second is" for the other.
+    turned = (F.xxhash64("better", "worse") % 2 == 0).cast("int")
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            better, worse = (_matrix(batch.column(x)) for x in ("x_better", "x_worse"))
+            sign = 1 - 2 * batch.column("turned").to_numpy()
+            yield pa.RecordBatch.from_arrays([_lists((better - worse) / scale * sign[:, None]), pa.array((sign + 1) / 2)], ["d", "first"])
+
+    compared = met.select("x_better", "x_worse", turned.alias("turned")).mapInArrow(differences, "d array<double>, first double")
+    regression = LogisticRegression(featuresCol="d", labelCol="first", fitIntercept=False, standardization=False, regParam=penalty, maxIter=STEPS)
+    weights = regression.fit(compared.select(array_to_vector("d").alias("d"), "first")).coefficients.toArray()
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array((_matrix(batch.column("x")) - mean) / scale @ weights)], ["raw"])
+
+    return Ranker(mean, scale, weights, _value_between(measured.select("x").mapInArrow(scored, "raw double"), sizes[0]))
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, N_FEATURES).astype(np.float64)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * N_FEATURES
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
+
+
+def fit(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "quality") -> Ranker:
+    """A ranker from all ``labels``, which mark ids 1 (good) or 0 (bad); other values are ignored.
+
+    Texts are measured where they are read, and only their features meet the labels.
     """
     marked = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    sizes = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
-    if not sizes:
-        return train(np.zeros((0, N_FEATURES)), np.zeros(0))
-    chosen = marked.sampleBy("label", {k: min(1.0, sample_rows / len(sizes) / n) for k, n in sizes.items()}, seed=1)
-    texts = documents.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "_id").select("text", "label")
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids = documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).where("_id is not null")
+    id_type = ids.schema["_id"].dataType.simpleString()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64())), batch.column("label")], ["x", "label"])
-
-    found = sample.mapInArrow(measured, "x array<double>, label int").toPandas()
-    x = np.array(found["x"].tolist()).reshape(-1, N_FEATURES)
-    return train(x, found["label"].to_numpy() == 1)
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), _lists(x)], ["_id", "x"])
+
+    scratch = Scratch(documents.sparkSession, "quality_ranker")
+    try:
+        met = ids.mapInArrow(measure, f"_id {id_type}, x array<float>").join(marked, "_id")
+        return train(scratch.land(met.select(F.monotonically_increasing_id().alias("row"), "label", "x"), "features"))
+    finally:
+        scratch.remove()
 
 
 def rank(documents: DataFrame, ranker: Ranker, text: str = "text") -> DataFrame:

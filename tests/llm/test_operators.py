@@ -289,6 +289,14 @@ def test_ranker_on_held_out_rows(spark):
     assert all((r["quality_score"] >= 0.7) == bool(r["quality"]) for r in ranked if 100 <= r["doc_id"] < 900)
 
 
+def test_ranker_learns_from_every_label(spark):
+    # Far more good documents than bad ones; as many as there are bad ones must score below the threshold.
+    text = F.concat_ws(" ", F.expr("repeat('word ', int(id % 97))"), F.sha1(F.col("id").cast("string")), F.col("id"))
+    rows = spark.range(13_000).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 11 > 0).cast("int").alias("quality"))
+    ranked = quality_ranker.rank(rows, quality_ranker.fit(rows, rows))
+    assert ranked.where(F.col("quality_score") < quality_ranker.THRESHOLD).count() == rows.where("quality = 0").count()
+
+
 def test_minimum_cut_against_all_labellings():
     draw = random.Random(2)
     for _ in range(300):
