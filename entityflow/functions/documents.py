@@ -61,11 +61,13 @@ def parse_document(body: Column) -> Column:
 
     The parser stops after the first value and ignores what follows it. The
     body is therefore parsed as the first of two elements of a list: text after
-    the object then makes the list malformed or longer.
+    the object then makes the list malformed or longer. The list is named once
+    only, since Spark would parse the body anew for every mention.
     """
     opens_object = F.ltrim(body, F.lit(_JSON_BLANKS)).startswith("{")
     items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
-    return F.when(opens_object & (F.size(items) == 2), F.get(items, F.lit(0)))
+    whole = F.filter(F.array(F.when(opens_object, items)), lambda found: F.size(found) == 2)
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def field(doc: Column, at: str) -> Column:
@@ -78,11 +80,6 @@ def typed(doc: Column, at: str, type_name: str) -> Column:
     return F.try_variant_get(doc, at, type_name)
 
 
-def json_null(v: Column) -> Column:
-    """True for an explicit JSON null; false for a missing value."""
-    return F.is_variant_null(v)
-
-
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -100,19 +97,14 @@ def array_at(doc: Column, at: str) -> Column:
 def _bad_list(doc: Column, at: str, inner: str) -> Column:
     """A list the detail rules reject: JSON null, not a list, or an element (or
     the element's ``inner`` object) null or not an object. A missing list is fine."""
-    raw = field(doc, at)
-    items = array_at(doc, at)
 
     def bad_item(e: Column) -> Column:
-        sub = field(e, path(inner))
-        return (
-            json_null(e)
-            | ~is_object(e)
-            | json_null(sub)
-            | (sub.isNotNull() & ~is_object(sub))
-        )
+        # The type of a missing value is null, that of a JSON null is VOID.
+        inner_type = F.schema_of_variant(field(e, path(inner)))
+        return ~is_object(e) | F.coalesce(~inner_type.startswith("OBJECT"), F.lit(False))
 
-    return raw.isNotNull() & (json_null(raw) | items.isNull() | F.coalesce(F.exists(items, bad_item), F.lit(False)))
+    # A JSON null is no array either.
+    return field(doc, at).isNotNull() & F.coalesce(F.exists(array_at(doc, at), bad_item), F.lit(True))
 
 
 def bad_types(doc: Column, fields: DocumentFields = FIELDS) -> Column:
@@ -146,12 +138,17 @@ def attribute_map(doc: Column, fields: DocumentFields = FIELDS) -> Column:
             typed(e, name, "string").alias("k"), typed(e, value, "bigint").alias("v"), i.alias("i")
         ),
     )
-    last = F.filter(
-        entries,
-        lambda x: x["k"].isNotNull() & ~F.exists(entries, lambda y: y["k"].eqNullSafe(x["k"]) & (y["i"] > x["i"])),
-    )
-    valued = F.filter(last, lambda x: x["v"].isNotNull())
-    return F.map_from_entries(F.transform(valued, lambda x: F.struct(x["k"], x["v"])))
+
+    def last_values(read: Column) -> Column:
+        last = F.filter(
+            read,
+            lambda x: x["k"].isNotNull() & ~F.exists(read, lambda y: y["k"].eqNullSafe(x["k"]) & (y["i"] > x["i"])),
+        )
+        valued = F.filter(last, lambda x: x["v"].isNotNull())
+        return F.map_from_entries(F.transform(valued, lambda x: F.struct(x["k"], x["v"])))
+
+    # As the one element of a list, the entries are read from the document once, not for every comparison.
+    return F.get(F.transform(F.array(entries), last_values), F.lit(0))
 
 
 def entity_id(doc: Column, fields: DocumentFields = FIELDS) -> Column:

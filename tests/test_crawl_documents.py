@@ -10,8 +10,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from entityflow import schemas
+from entityflow.functions.documents import parse_document
 from entityflow.operators import crawl
 from entityflow.plans.ingest import run_crawl
 from entityflow.session import run_folder
@@ -178,3 +180,11 @@ def test_all_groups_crawl(spark):
 def test_id_must_be_a_json_integer(spark, bad_id):
     body = '{"id": %s, "name": "e7"}' % bad_id
     assert normalise(spark, [body])[0]["reason"] == "bad_id"
+
+
+def test_a_body_is_parsed_once_per_document(spark, capsys):
+    bodies = spark.createDataFrame([('{"id": 1}',), ('{"id": 1} x',), ("[1]",), (None,)], "body string")
+    parsed = bodies.select(parse_document(F.col("body")).alias("doc"))
+    parsed.explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+    assert [r[0] for r in parsed.select(F.col("doc").isNotNull()).collect()] == [True, False, False, False]
