@@ -13,6 +13,7 @@ decide how many matches there are to verify; no link is lost by either.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ CHUNK_CELLS = 1 << 16
 COUNTED_TOGETHER = 5_000_000
 BITMAP_WORDS = 32
 WORTHWHILE_PAIRS = 1000
+MATCHING_PASSES = 4
 
 
 def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,6 +226,23 @@ def _promising(lists: DataFrame, group: str, percent: int) -> DataFrame:
     return spans.where("low < high and smallest <= most and size <= widest").drop("low", "high", "smallest", "widest")
 
 
+def shared_lists(sets: DataFrame, boundary: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The keys that sets are matched on, with the sets of each: ``key``, ``set_id``, ``size``, ``at``.
+
+    Most keys belong to one set only, and that shows when all rows of a key have
+    met. Each pass takes its share of the keys, so the disks hold that share of
+    them at a time.
+    """
+    listed = sets.where(F.size("start") > 0).select(
+        "set_id", F.col("n_shingles").cast("int").alias("size"), F.inline(_keys(boundary, percent))
+    )
+    passes = (listed.where(F.pmod("key", F.lit(MATCHING_PASSES)) == i) for i in range(MATCHING_PASSES))
+    return reduce(
+        DataFrame.unionByName,
+        [scratch.land(_promising(some, "set_id", percent).drop("most").distinct(), "shared_lists") for some in passes],
+    )
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` without those that cannot be similar.
 
@@ -302,16 +321,15 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
     rows = scratch.land(set_starts(texts, percent, scratch), "set_starts")
     boundary = cheapest_boundary(rows, percent)
 
-    listed = rows.where(F.size("start") > 0).select(
-        "set_id", F.col("n_shingles").cast("int").alias("size"), F.inline(_keys(boundary, percent))
-    )
-    lists = scratch.land(_promising(listed, "set_id", percent).drop("most").distinct(), "shared_lists")
+    lists = shared_lists(rows, boundary, percent, scratch)
     matched = rows.join(lists.select("set_id").distinct(), "set_id", "left_semi")
     sets = scratch.land(
         matched.groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles", "listed", "bits")).alias("set")).select("set_id", "set.*"),
         "matched_sets",
     )
     lists = lists.join(sets.select("set_id", "listed"), "set_id")
+    rows = scratch.land(rows.select("doc_id", "text_key", "n_shingles", "set_id"), "set_names")
+    scratch.remove_old("set_starts")
 
     by_key = Window.partitionBy("key")
     links = groups = None
@@ -337,6 +355,7 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
         )
         still_open = scratch.land(_promising(grouped, "group", percent), "open_lists")
         scratch.remove_old("open_lists", keep=1)
+        scratch.remove_old("shared_lists")
         members = still_open.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
         members = members.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
         rows_left, pairs_left = members.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()
@@ -345,9 +364,7 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
         turn += 1
         last = fruitless or pairs_left <= WORTHWHILE_PAIRS * rows_left
 
-    named = rows.select("doc_id", "text_key", "n_shingles", "set_id").join(
-        groups.withColumnRenamed("node", "set_id"), "set_id", "left"
-    )
+    named = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     lowest = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

@@ -85,6 +85,21 @@ def test_similar_groups_match_all_pairs(documents):
     assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == sorted(set(lowest.values()))
 
 
+def test_sets_are_matched_on_a_share_of_the_keys_at_a_time(documents, monkeypatch):
+    promising, shares = jaccard_join._promising, []
+
+    def counted(lists, group, percent):
+        if group == "set_id":
+            shares.append({r["key"] for r in lists.select("key").collect()})
+        return promising(lists, group, percent)
+
+    monkeypatch.setattr(jaccard_join, "_promising", counted)
+    jaccard_join.similar_groups(documents)
+    every = set().union(*shares)
+    assert len(every) == sum(map(len, shares)) > 1000
+    assert max(map(len, shares)) < 0.4 * len(every)
+
+
 @pytest.mark.parametrize("n", range(7))
 def test_shingles_of_a_single_short_text(n):
     text = " ".join("abcdefg"[:n])
