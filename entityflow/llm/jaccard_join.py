@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ COUNTED_TOGETHER = 5_000_000
 BITMAP_WORDS = 32
 WORTHWHILE_PAIRS = 1000
 MATCHING_PASSES = 4
+COMPARING_PASSES = 4
+LONG_LIST = 32
 
 
 def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,15 +210,19 @@ def _keys(boundary: int, percent: int) -> Column:
     )
 
 
-def _promising(lists: DataFrame, group: str, percent: int) -> DataFrame:
-    """The rows of lists that may still link to another group in their list.
+def _largest_similar(percent: int) -> Column:
+    """The largest size of a set that is similar to the one in a row of lists.
 
     If the key is the first element that two similar sets share, all they share
-    stands at or after it. That bounds the size of the other set by ``most``.
+    stands at or after it.
     """
+    return (F.col("size") - F.col("at")) * (100 + percent) / percent - F.col("size") + 1e-6
+
+
+def _promising(lists: DataFrame, group: str, percent: int) -> DataFrame:
+    """The rows of lists that may still link to another group in their list."""
     by_key = Window.partitionBy("key")
-    bounded = lists.withColumn("most", (F.col("size") - F.col("at")) * (100 + percent) / percent - F.col("size") + 1e-6)
-    spans = bounded.withColumns(
+    spans = lists.withColumn("most", _largest_similar(percent)).withColumns(
         {
             "low": F.min(group).over(by_key),
             "high": F.max(group).over(by_key),
@@ -223,28 +230,47 @@ def _promising(lists: DataFrame, group: str, percent: int) -> DataFrame:
             "widest": F.max("most").over(by_key),
         }
     )
-    return spans.where("low < high and smallest <= most and size <= widest").drop("low", "high", "smallest", "widest")
+    return spans.where("low < high and smallest <= most and size <= widest").drop("low", "high", "smallest", "widest", "most")
+
+
+def _merged(lists: DataFrame) -> DataFrame:
+    """The lists with those of the same sets made one, under a key of its own.
+
+    Near copies share many keys, and each of these would bring up the same pairs
+    again. Long lists become one if the sets with the smallest and the largest
+    hash are the same in them, which is likely only if most others are too. No
+    pair is lost, since sets that met before still meet. A set keeps its earliest
+    place, which rules out the fewest others.
+    """
+    by_key = Window.partitionBy("key")
+    name = F.xxhash64("set_id")
+    ends = F.xxhash64(F.min(name).over(by_key), F.max(name).over(by_key))
+    same = F.when(F.count("*").over(by_key) > LONG_LIST, ends).otherwise(F.xxhash64(F.count("*").over(by_key), F.bit_xor(name).over(by_key)))
+    kept = [c for c in lists.columns if c not in ("key", "at")]
+    return lists.withColumn("key", same).groupBy("key", *kept).agg(F.min("at").alias("at"))
 
 
 def shared_lists(sets: DataFrame, boundary: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The keys that sets are matched on, with the sets of each: ``key``, ``set_id``, ``size``, ``at``.
+    """The lists of sets that share a key, each once: ``key``, ``set_id``, ``size``, ``listed``, ``at``.
 
     Most keys belong to one set only, and that shows when all rows of a key have
     met. Each pass takes its share of the keys, so the disks hold that share of
     them at a time.
     """
     listed = sets.where(F.size("start") > 0).select(
-        "set_id", F.col("n_shingles").cast("int").alias("size"), F.inline(_keys(boundary, percent))
+        "set_id", F.col("n_shingles").cast("int").alias("size"), "listed", F.inline(_keys(boundary, percent))
     )
     passes = (listed.where(F.pmod("key", F.lit(MATCHING_PASSES)) == i) for i in range(MATCHING_PASSES))
-    return reduce(
-        DataFrame.unionByName,
-        [scratch.land(_promising(some, "set_id", percent).drop("most").distinct(), "shared_lists") for some in passes],
-    )
+    found = [scratch.land(_merged(_promising(some, "set_id", percent).distinct()), "lists_of_pass") for some in passes]
+    # Lists of the same sets have the same key in every pass.
+    lists = reduce(DataFrame.unionByName, found).groupBy("key", "set_id", "size", "listed").agg(F.min("at").alias("at"))
+    lists = scratch.land(lists, "shared_lists")
+    scratch.remove_old("lists_of_pass")
+    return lists
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` without those that cannot be similar.
+    """The pairs ``a``, ``b`` without those that cannot be similar, and the sizes of both sets.
 
     A bit that only one set has stands for an element that the other lacks. The
     elements left after those bound what the two can share.
@@ -258,41 +284,61 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     most = F.least(F.col("size_a") - alone("bits_a", "bits_b"), F.col("size_b") - alone("bits_b", "bits_a"))
     joined = pairs.join(first, "a").join(second, "b")
-    return joined.where(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)).select("a", "b")
+    return joined.where(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)).select("a", "b", "size_a", "size_b")
+
+
+def _flag_texts(wanted: DataFrame) -> Broadcast[np.ndarray]:
+    """A fixed number of flags, one for each cell that wanted texts (column ``text_key``) hash to.
+
+    They spare most other texts the work.
+    """
+    cell = F.col("text_key").bitwiseAND(SKETCH_CELLS - 1)
+    return wanted.sparkSession.sparkContext.broadcast(_collect_cells(wanted.select(cell.alias("cell"), F.lit(1).alias("value"))))
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id`` and all shingles of the wanted sets (columns ``set_id``, ``text_key``).
 
-    A fixed number of flags, one for each cell that wanted texts hash to, spares most other texts the work.
+    The shingles are dealt by value over the columns ``part_0``, ``part_1`` and so on.
     """
-    cell = F.col("text_key").bitwiseAND(SKETCH_CELLS - 1)
-    shared = texts.sparkSession.sparkContext.broadcast(_collect_cells(wanted.select(cell.alias("cell"), F.lit(1).alias("value"))))
+    shared = _flag_texts(wanted)
+    names = ["set_id", *(f"part_{i}" for i in range(COMPARING_PASSES))]
+    bounds = np.array([(i << 64) // COMPARING_PASSES for i in range(1, COMPARING_PASSES)], np.uint64)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = shared.value.astype(bool)
+        flags, seen = shared.value.astype(bool), set()
         for batch in batches:
             near = flags[batch.column("text_key").to_numpy() & (SKETCH_CELLS - 1)]
             for _, found in shingle_sets(batch.column("text").filter(pa.array(near))):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_id(found)], pa.int64()), pa.array([found.view(np.int64)], pa.list_(pa.int64()))], ["set_id", "shingles"]
-                )
+                name = _set_id(found)
+                if name not in seen:
+                    seen.add(name)
+                    parts = np.split(found.view(np.int64), np.searchsorted(found, bounds))
+                    yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), *(pa.array([x], pa.list_(pa.int64())) for x in parts)], names)
 
-    found = texts.select("text_key", "text").mapInArrow(whole, "set_id long, shingles array<long>")
+    found = texts.select("text_key", "text").mapInArrow(whole, ", ".join(["set_id long", *(f"{x} array<long>" for x in names[1:])]))
     return found.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def _links(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets are similar."""
+    """Those of the pairs ``a``, ``b`` whose sets are similar.
+
+    Each pass counts what the pairs share of one part of all shingles, so the
+    disks hold that part of the sets twice and not all of it.
+    """
     pairs = scratch.land(_possible(pairs, sets, percent), "possible_pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     whole = scratch.land(_whole_sets(texts, sets.join(ends, "set_id", "left_semi")), "whole_sets")
-    first = whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    second = whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    links = scratch.land(pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * union).select("a", "b"), "links")
-    for done in ("possible_pairs", "whole_sets"):
+    counts = []
+    for part in (f"part_{i}" for i in range(COMPARING_PASSES)):
+        first = whole.select(F.col("set_id").alias("a"), F.col(part).alias("of_a"))
+        second = whole.select(F.col("set_id").alias("b"), F.col(part).alias("of_b"))
+        shared = F.size(F.array_intersect("of_a", "of_b")).alias("shared")
+        counts.append(scratch.land(pairs.join(second, "b").join(first, "a").select("a", "b", "size_a", "size_b", shared), "shared_counts"))
+    total = reduce(DataFrame.unionByName, counts).groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+    union = F.col("size_a") + F.col("size_b") - F.col("shared")
+    links = scratch.land(total.where(100 * F.col("shared") >= percent * union).select("a", "b"), "links")
+    for done in ("possible_pairs", "whole_sets", "shared_counts"):
         scratch.remove_old(done)
     return links
 
@@ -324,10 +370,9 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
     lists = shared_lists(rows, boundary, percent, scratch)
     matched = rows.join(lists.select("set_id").distinct(), "set_id", "left_semi")
     sets = scratch.land(
-        matched.groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles", "listed", "bits")).alias("set")).select("set_id", "set.*"),
+        matched.groupBy("set_id").agg(F.min(F.struct("text_key", "n_shingles", "bits")).alias("set")).select("set_id", "set.*"),
         "matched_sets",
     )
-    lists = lists.join(sets.select("set_id", "listed"), "set_id")
     rows = scratch.land(rows.select("doc_id", "text_key", "n_shingles", "set_id"), "set_names")
     scratch.remove_old("set_starts")
 
@@ -336,8 +381,9 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
     still_open, turn, last = lists.withColumn("group", F.col("set_id")), 0, False
     while True:
         if last:
-            other = still_open.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "group", "size", "most")])
-            pairs = still_open.join(other, "key").where("group < group_b and size_b <= most and size <= most_b")
+            bounded = still_open.withColumn("most", _largest_similar(percent))
+            other = bounded.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "group", "size", "most")])
+            pairs = bounded.join(other, "key").where("group < group_b and size_b <= most and size <= most_b")
             pairs = pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
         else:
             order = F.struct(*[-F.col("listed")] * (turn == 0), F.xxhash64("set_id", F.lit(turn)).alias("any"), "set_id", "group")
@@ -350,10 +396,10 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT, text: s
             groups = connected_components(links, scratch)
         if last:
             break
-        grouped = still_open.drop("group", "most").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        grouped = still_open.drop("group").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "key", "set_id", "listed", "size", "at", F.coalesce("component", "set_id").alias("group")
         )
-        still_open = scratch.land(_promising(grouped, "group", percent), "open_lists")
+        still_open = scratch.land(_merged(_promising(grouped, "group", percent)), "open_lists")
         scratch.remove_old("open_lists", keep=1)
         scratch.remove_old("shared_lists")
         members = still_open.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
@@ -382,14 +428,20 @@ def keep_one_of_each(documents: DataFrame, percent: int = SIMILAR_PERCENT, text:
     """
     groups = similar_groups(documents, percent, text, doc_id)
     dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key")
+    repeated = groups.groupBy("doc_id", "text_key").count().where("count > 1").drop("count")
+    flags = _flag_texts(dropped.unionByName(repeated))
+    key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+    @F.arrow_udf("boolean")
+    def flagged(keys: pa.Array) -> pa.Array:
+        return pa.array(flags.value[keys.to_numpy() & (SKETCH_CELLS - 1)] > 0)
 
     def rows_of(keys: DataFrame, how: str, rows: DataFrame) -> DataFrame:
         keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
         return rows.join(keys, F.col(doc_id).eqNullSafe(F.col("_id")) & (key == F.col("_key")), how)
 
-    left = rows_of(dropped, "left_anti", documents)
-    repeated = groups.groupBy("doc_id", "text_key").count().where("count > 1")
-    if repeated.isEmpty():
-        return left
-    return rows_of(repeated, "left_anti", left).unionByName(rows_of(repeated, "left_semi", left).dropDuplicates([doc_id, text]))
+    # Most documents are in no group and stay where they are; only the others meet the keys.
+    alone, left = documents.where(~flagged(key)), rows_of(dropped, "left_anti", documents.where(flagged(key)))
+    if not repeated.isEmpty():
+        left = rows_of(repeated, "left_anti", left).unionByName(rows_of(repeated, "left_semi", left).dropDuplicates([doc_id, text]))
+    return alone.unionByName(left)

@@ -100,6 +100,21 @@ def test_sets_are_matched_on_a_share_of_the_keys_at_a_time(documents, monkeypatc
     assert max(map(len, shares)) < 0.4 * len(every)
 
 
+def test_sets_that_share_many_keys_are_listed_together_once(documents, monkeypatch):
+    shared_lists, members = jaccard_join.shared_lists, {}
+
+    def kept(*given):
+        lists = shared_lists(*given)
+        for r in lists.collect():
+            members.setdefault(r["key"], set()).add(r["set_id"])
+        return lists
+
+    monkeypatch.setattr(jaccard_join, "shared_lists", kept)
+    jaccard_join.similar_groups(documents)
+    assert max(map(len, members.values())) > 10
+    assert len({frozenset(x) for x in members.values()}) == len(members)
+
+
 @pytest.mark.parametrize("n", range(7))
 def test_shingles_of_a_single_short_text(n):
     text = " ".join("abcdefg"[:n])
