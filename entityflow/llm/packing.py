@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from entityflow.llm.tables import land
+from entityflow.llm.tables import Scratch, land
 from entityflow.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
@@ -34,6 +35,7 @@ END_OF_DOCUMENT = 2
 WORST_EXCESS = 0.002
 MOST_PATTERNS = 4000
 UNPACKED_TOGETHER = 500
+PLACING_PASSES = 6
 
 
 def _best_pattern(prices: np.ndarray, classes: np.ndarray, capacity: int) -> tuple[float, Counter]:
@@ -228,8 +230,13 @@ def pack_documents(
     sequence from offset 0 without gaps. A null or empty text is a document of
     one token, its end. Repeated rows are documents of their own. An empty table
     gives no sequences; other columns are ignored.
+
+    Token ids are the bulk of the pieces. They meet their places one share at a
+    time, and each share is removed once it is placed.
     """
-    pieces = land(tokenised_pieces(documents, tokenizer, text, doc_id, with_ids), "token_pieces")
+    scratch = Scratch(documents.sparkSession, "packing")
+    share = F.pmod(F.xxhash64("class", "task", "rank"), F.lit(PLACING_PASSES if with_ids else 1)).cast("int")
+    pieces = scratch.land(tokenised_pieces(documents, tokenizer, text, doc_id, with_ids).withColumn("share", share), "token_pieces", by="share")
     counts = pieces.groupBy("class", "task").agg(F.count("*").alias("n"))
     demand = {r["class"]: r["n"] for r in counts.groupBy("class").agg(F.sum("n").alias("n")).collect()}
     segments, ranked, sequences = [], Counter(), 0
@@ -241,7 +248,7 @@ def pack_documents(
     plan = documents.sparkSession.createDataFrame(segments, "class long, first long, last long, each long, sequence long")
 
     before = F.sum("n").over(Window.partitionBy("class").orderBy("task")) - F.col("n")
-    # Places are found on narrow rows; the ids then move once.
+    # Places are found on narrow rows; the rest then moves once.
     narrow = pieces.select("class", "task", "rank", "length").join(counts.select("class", "task", before.alias("before")), ["class", "task"])
     narrow = narrow.withColumn("in_class", F.col("rank") + F.col("before"))
     # The plan has a few rows per length class, whatever the number of documents.
@@ -249,6 +256,13 @@ def pack_documents(
     placed = placed.withColumn("sequence_id", F.col("sequence") + F.floor((F.col("in_class") - F.col("first")) / F.col("each")))
     in_order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "in_class").rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.select("class", "task", "rank", "sequence_id", (F.sum("length").over(in_order) - F.col("length")).alias("offset"))
-    found = pieces.join(placed, ["class", "task", "rank"]).drop("class", "task", "rank")
+    placed = scratch.land(placed.withColumn("share", share), "places")
+    found = []
+    for i in range(PLACING_PASSES if with_ids else 1):
+        some = pieces.where(F.col("share") == i).drop("share").join(placed.where(F.col("share") == i).drop("share"), ["class", "task", "rank"])
+        found.append(land(some.drop("class", "task", "rank"), "placed_pieces"))
+        scratch.remove_part("token_pieces", f"share={i}")
+    scratch.remove()
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return _unpack_ids(found).select(*columns, "ids") if with_ids else found.select(columns)
+    whole = reduce(DataFrame.unionByName, found)
+    return _unpack_ids(whole).select(*columns, "ids") if with_ids else whole.select(columns)

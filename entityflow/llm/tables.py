@@ -30,9 +30,10 @@ class Scratch:
         self.spark, self.folder = spark, run_folder(spark, name)
         self.paths: dict[str, list[str]] = {}
 
-    def land(self, df: DataFrame, name: str) -> DataFrame:
+    def land(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """``df`` written and read back; with a folder for each value of the column ``by``, if given."""
         path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").parquet(path, partitionBy=by)
         release_shuffles(self.spark)
         self.paths.setdefault(name, []).append(path)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -47,6 +48,10 @@ class Scratch:
         while len(landed) > keep:
             self._delete(landed.pop(0))
 
+    def remove_part(self, name: str, part: str) -> None:
+        """Removes the folder ``part`` of the table last landed under ``name``."""
+        self._delete(f"{self.paths[name][-1]}/{part}")
+
     def _delete(self, folder: str) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -263,6 +263,19 @@ def test_packing_is_a_round_trip(documents, tokenizer):
         assert sum(n for _, n in place) <= packing.SEQUENCE_TOKENS
 
 
+def test_token_ids_meet_their_places_a_share_at_a_time(documents, tokenizer, monkeypatch):
+    land, shares = packing.land, []
+
+    def counted(rows, name):
+        landed = land(rows, name)
+        shares.append(landed.count())
+        return landed
+
+    monkeypatch.setattr(packing, "land", counted)
+    pieces = packing.pack_documents(documents, tokenizer).count()
+    assert sum(shares) == pieces and max(shares) < 0.5 * pieces
+
+
 def test_column_generation_beats_the_greedy_start():
     demand = {44: 300, 40: 200, 33: 400, 30: 500, 20: 300, 12: 700}
     plan = packing.plan_patterns(demand, 100)
