@@ -36,6 +36,7 @@ WORST_EXCESS = 0.002
 MOST_PATTERNS = 4000
 UNPACKED_TOGETHER = 500
 PLACING_PASSES = 6
+BUNDLED_PIECES = 64
 
 
 def _best_pattern(prices: np.ndarray, classes: np.ndarray, capacity: int) -> tuple[float, Counter]:
@@ -170,30 +171,40 @@ def tokenised_pieces(
     Each document ends with ``END_OF_DOCUMENT``. Columns: ``doc_id``, ``start``
     (tokens of the document before the piece), ``length``, ``ids_crc32`` (of the
     ids as unsigned 32-bit integers), ``doc_tokens``, the length class, the
-    task, the piece's rank in both, and the compressed ``packed_ids`` if asked for.
+    task, the piece's rank in both, and its ``number`` in a ``bundle`` of up to
+    ``BUNDLED_PIECES`` neighbours. If asked for, ``packed_ids`` has the
+    compressed ids of a whole bundle on its first piece, and is null on others.
     """
     kind = documents.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, class long, task long, rank long"
-    schema += ", packed_ids binary" * with_ids
+    schema += ", bundle long, number long" + ", packed_ids array<binary>" * with_ids
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), Counter()
+        task, seen, bundles = TaskContext.get().partitionId(), Counter(), 0
         words = encoder(tokenizer)
         for batch in batches:
             rows: list[tuple] = []
-            packed: list[bytes] = []
+            packed: list[list[bytes]] = []
             for row, ids in enumerate(words.encode(batch.column("text"))):
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), SEQUENCE_TOKENS):
                     piece = ids[start : start + SEQUENCE_TOKENS]
                     size = length_class(len(piece))
-                    rows.append((row, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), size, task, seen[size]))
+                    bundle, number = divmod(len(rows), BUNDLED_PIECES)
+                    place = (size, task, seen[size], bundles + bundle, number)
+                    rows.append((row, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), *place))
                     seen[size] += 1
                     if with_ids:
-                        packed.append(_pack_ids(piece))
-            numbers = np.array(rows, np.int64).reshape(-1, 8)
+                        if number == 0:
+                            packed.append([])
+                        packed[-1].append(_pack_ids(piece))
+            bundles += -(-len(rows) // BUNDLED_PIECES)
+            numbers = np.array(rows, np.int64).reshape(-1, 10)
             columns = [batch.column("doc_id").take(pa.array(numbers[:, 0])), *(pa.array(x) for x in numbers[:, 1:].T)]
-            columns += [pa.array(packed, pa.binary())] * with_ids
+            if with_ids:
+                on_first: list[list[bytes] | None] = [None] * len(rows)
+                on_first[::BUNDLED_PIECES] = packed
+                columns.append(pa.array(on_first, pa.list_(pa.binary())))
             yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in schema.split(", ")])
 
     return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(pieces, schema)
@@ -232,11 +243,13 @@ def pack_documents(
     gives no sequences; other columns are ignored.
 
     Token ids are the bulk of the pieces. They meet their places one share at a
-    time, and each share is removed once it is placed.
+    time, and each share is removed once it is placed. Neighbours stay together
+    on the way, so documents that a mix repeats compress to little more than one.
     """
     scratch = Scratch(documents.sparkSession, "packing")
-    share = F.pmod(F.xxhash64("class", "task", "rank"), F.lit(PLACING_PASSES if with_ids else 1)).cast("int")
-    pieces = scratch.land(tokenised_pieces(documents, tokenizer, text, doc_id, with_ids).withColumn("share", share), "token_pieces", by="share")
+    share = F.pmod(F.col("task") + F.col("bundle"), F.lit(PLACING_PASSES)).cast("int")
+    pieces = tokenised_pieces(documents, tokenizer, text, doc_id, with_ids).withColumn("share", share)
+    pieces = scratch.land(pieces, "token_pieces", by="share" if with_ids else None)
     counts = pieces.groupBy("class", "task").agg(F.count("*").alias("n"))
     demand = {r["class"]: r["n"] for r in counts.groupBy("class").agg(F.sum("n").alias("n")).collect()}
     segments, ranked, sequences = [], Counter(), 0
@@ -248,21 +261,27 @@ def pack_documents(
     plan = documents.sparkSession.createDataFrame(segments, "class long, first long, last long, each long, sequence long")
 
     before = F.sum("n").over(Window.partitionBy("class").orderBy("task")) - F.col("n")
-    # Places are found on narrow rows; the rest then moves once.
-    narrow = pieces.select("class", "task", "rank", "length").join(counts.select("class", "task", before.alias("before")), ["class", "task"])
+    # Places are found without the ids.
+    narrow = pieces.drop("packed_ids").join(counts.select("class", "task", before.alias("before")), ["class", "task"])
     narrow = narrow.withColumn("in_class", F.col("rank") + F.col("before"))
     # The plan has a few rows per length class, whatever the number of documents.
     placed = narrow.join(F.broadcast(plan.withColumnRenamed("class", "_class")), F.expr("class = _class and in_class between first and last - 1"))
     placed = placed.withColumn("sequence_id", F.col("sequence") + F.floor((F.col("in_class") - F.col("first")) / F.col("each")))
     in_order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "in_class").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.select("class", "task", "rank", "sequence_id", (F.sum("length").over(in_order) - F.col("length")).alias("offset"))
-    placed = scratch.land(placed.withColumn("share", share), "places")
+    placed = placed.withColumn("offset", F.sum("length").over(in_order) - F.col("length"))
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    if not with_ids:
+        placed = land(placed.select(columns), "placed_pieces")
+        scratch.remove()
+        return placed
+    placed = scratch.land(placed.select("share", "task", "bundle", "number", *columns), "places")
     found = []
-    for i in range(PLACING_PASSES if with_ids else 1):
-        some = pieces.where(F.col("share") == i).drop("share").join(placed.where(F.col("share") == i).drop("share"), ["class", "task", "rank"])
-        found.append(land(some.drop("class", "task", "rank"), "placed_pieces"))
+    for i in range(PLACING_PASSES):
+        ids = pieces.where((F.col("share") == i) & F.col("packed_ids").isNotNull()).select("task", "bundle", "packed_ids")
+        places = placed.where(F.col("share") == i).groupBy("task", "bundle")
+        places = places.agg(F.sort_array(F.collect_list(F.struct("number", *columns))).alias("place"))
+        some = ids.join(places, ["task", "bundle"]).select(F.inline(F.arrays_zip("place", "packed_ids")))
+        found.append(land(some.select(*(f"place.{c}" for c in columns), "packed_ids"), "placed_pieces"))
         scratch.remove_part("token_pieces", f"share={i}")
     scratch.remove()
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    whole = reduce(DataFrame.unionByName, found)
-    return _unpack_ids(whole).select(*columns, "ids") if with_ids else whole.select(columns)
+    return _unpack_ids(reduce(DataFrame.unionByName, found)).select(*columns, "ids")

@@ -276,6 +276,23 @@ def test_token_ids_meet_their_places_a_share_at_a_time(documents, tokenizer, mon
     assert sum(shares) == pieces and max(shares) < 0.5 * pieces
 
 
+def test_repeated_documents_stay_neighbours_while_they_are_placed(spark, tokenizer, monkeypatch):
+    land, order = packing.land, []
+
+    def seen(rows, name):
+        landed = land(rows, name)
+        order.extend(r["doc_id"] for r in landed.select("doc_id").collect())
+        return landed
+
+    monkeypatch.setattr(packing, "land", seen)
+    # Made-up texts of one piece, each three times in a row as in a mix.
+    mix = spark.range(300).selectExpr("id as doc_id", "concat('text ', id * 7919) as text", "explode(sequence(1, 3)) as use")
+    packing.pack_documents(mix, tokenizer)
+    assert Counter(order) == {i: 3 for i in range(300)}
+    bundles = spark.sparkContext.defaultParallelism + 900 // packing.BUNDLED_PIECES
+    assert sum(1 for _ in itertools.groupby(order)) <= 300 + bundles
+
+
 def test_column_generation_beats_the_greedy_start():
     demand = {44: 300, 40: 200, 33: 400, 30: 500, 20: 300, 12: 700}
     plan = packing.plan_patterns(demand, 100)
